@@ -47,13 +47,14 @@ EMA_LONG_SERIES = f"""
     SELECT event_type, seq_no, price, ema_12, ema_26, macd, macd_signal
     FROM ({averaged(_EVENT_SERIES, "event_type", "price")})"""
 
+_FETCHED_EARLIER = f"{ALL_BARS} WHERE fetched_at < '2025-06-23'"
+
 FEATURE_STORE_REFRESH = f"""
-    SELECT ticker, bar_date, stored IS NULL AS is_new, daily_return, {FEATURES}, {CALENDAR}
-    FROM ({FEATURE_PANEL})
-    LEFT JOIN (
-        SELECT ticker, bar_date, true AS stored
-        FROM ({featured(clean(f"{ALL_BARS} WHERE fetched_at < '2025-06-23'"))})
-    ) USING (ticker, bar_date)"""
+    WITH refreshed AS MATERIALIZED ({FEATURE_PANEL}),
+    at_start AS MATERIALIZED (
+        SELECT ticker, bar_date, true AS was_stored FROM ({featured(clean(_FETCHED_EARLIER))}))
+    SELECT ticker, bar_date, was_stored IS NULL AS is_new, daily_return, {FEATURES}, {CALENDAR}
+    FROM refreshed LEFT JOIN at_start USING (ticker, bar_date)"""
 
 SERVING_FEATURE_SKEW = f"""
     WITH served AS (

@@ -44,10 +44,10 @@ def usable(bars: str, by: str = "ticker") -> str:
 def clean(bars: str, by: str = "ticker") -> str:
     """The usable bars that have a return."""
     return f"""
-        SELECT *, close_price / nullif(lag(close_price) OVER series, 0) - 1 AS daily_return
-        FROM ({usable(bars, by)})
-        WINDOW series AS (PARTITION BY {by} ORDER BY bar_date)
-        QUALIFY daily_return IS NOT NULL"""
+        FROM (
+            SELECT *, close_price / nullif(lag(close_price) OVER series, 0) - 1 AS daily_return
+            FROM ({usable(bars, by)}) WINDOW series AS (PARTITION BY {by} ORDER BY bar_date))
+        WHERE daily_return IS NOT NULL"""
 
 
 def averaged(numbered: str, by: str, price: str) -> str:
@@ -75,7 +75,8 @@ def indicators(clean_rows: str, by: str = "ticker") -> str:
     return f"""
         SELECT *, macd - macd_signal AS macd_hist,
             bb_middle + 2 * bb_std AS bb_upper, bb_middle - 2 * bb_std AS bb_lower,
-            (bb_upper - bb_lower) / nullif(bb_middle, 0) AS bb_width,
+            ((bb_middle + 2 * bb_std) - (bb_middle - 2 * bb_std)) / nullif(bb_middle, 0)
+                AS bb_width,
             if(seq_no > 14, 100 * rises / nullif(rises + falls, 0), NULL) AS rsi_14,
             {CALENDAR_TERMS}
         FROM (
@@ -104,10 +105,12 @@ def supervised(clean_rows: str, by: str = "ticker") -> str:
     """The feature rows with five targets, and the date and close of the last target's row."""
     targets = ", ".join(f"lead(daily_return, {k}) OVER series AS y_step_{k + 1}" for k in range(5))
     return f"""
-        SELECT *, {targets}, lead(bar_date, 4) OVER series AS later_date,
-            lead(close_price, 4) OVER series AS later_close
-        FROM ({featured(clean_rows, by)}) WINDOW series AS (PARTITION BY {by} ORDER BY bar_date)
-        QUALIFY y_step_5 IS NOT NULL"""
+        FROM (
+            SELECT *, {targets}, lead(bar_date, 4) OVER series AS later_date,
+                lead(close_price, 4) OVER series AS later_close
+            FROM ({featured(clean_rows, by)})
+            WINDOW series AS (PARTITION BY {by} ORDER BY bar_date))
+        WHERE y_step_5 IS NOT NULL"""
 
 
 def predicted(rows: str, model_id: str = "'default'", steps: int = 5) -> str:

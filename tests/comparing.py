@@ -7,11 +7,13 @@ import pyarrow as pa
 from barloom.sources.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
+# A statement that runs away should fail and not fill the disk.
+_NO_SPILLING = {"memory_limit": "8GB", "temp_directory": ""}
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement that reads the input tables under their names."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config=_NO_SPILLING) as connection:
         for name in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
