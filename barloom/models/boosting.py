@@ -79,7 +79,7 @@ def fit_nodes(
         vectors = VectorAssembler(inputCols=seen, outputCol="features").transform(rows)
         # The lineage travels with each of the many jobs of a fit, so it is kept short.
         examples = cut_lineage(vectors.select("features", F.col(targets[step - 1]).alias("label")))
-        return _nodes_of(spark, boosting.regressor().fit(examples), step, seen)
+        return tree_nodes(spark, boosting.regressor().fit(examples), step, seen)
 
     fitted = map_concurrently(spark, fit_step, range(1, steps + 1))
     return cut_lineage(reduce(DataFrame.unionByName, fitted))
@@ -91,19 +91,7 @@ def fit_bundle(train: DataFrame, boosting: Boosting = REGULARIZED, steps: int =
     return as_bundle(fit_nodes(train, inputs, boosting, steps), DEFAULT_MODEL, inputs)
 
 
-def _laid_out(rows: DataFrame, steps: int) -> DataFrame:
-    """Spread the rows evenly and in a fixed order, so that the seed decides the row samples."""
-    count = rows.count()
-    if count == 0:
-        raise NoTrainingRows(steps)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(count / _LEAST_ROWS_PER_TASK))
-    tasks = max(2, busy, math.ceil(count / _MOST_ROWS_PER_TASK))
-    key = ("ticker", "bar_date")
-    return cut_lineage(rows.repartition(tasks, *key).sortWithinPartitions(*key))
-
-
-def _nodes_of(
+def tree_nodes(
     spark: SparkSession, model: GBTRegressionModel, step: int, inputs: Sequence[str]
 ) -> DataFrame:
     """The trees of a fitted model as bundle nodes, taken from the tables that it saves."""
@@ -127,3 +115,15 @@ def _nodes_of(
         F.when(splits, F.col("rightChild")).alias("missing_node"),
         F.when(~splits, F.col("prediction") * F.get(weights, "treeID")).alias("leaf"),
     )
+
+
+def _laid_out(rows: DataFrame, steps: int) -> DataFrame:
+    """Spread the rows evenly and in a fixed order, so that the seed decides the row samples."""
+    count = rows.count()
+    if count == 0:
+        raise NoTrainingRows(steps)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    busy = min(cores, math.ceil(count / _LEAST_ROWS_PER_TASK))
+    tasks = max(2, busy, math.ceil(count / _MOST_ROWS_PER_TASK))
+    key = ("ticker", "bar_date")
+    return cut_lineage(rows.repartition(tasks, *key).sortWithinPartitions(*key))

@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.models.trees import Ensemble, link_chain, predict_chain
+from barloom.models.trees import Ensemble, leaf_values, link_chain, predict_chain
 from barloom.operators.features import features_in
 from barloom.operators.targets import prediction_names
 from barloom.session import cut_lineage
 from barloom.settings import DEFAULT_MODEL, STEPS
 
-# A node takes 48 bytes. The deepest preset gives at most 5.2 million nodes per bundle.
+# A node takes about 22 bytes. The deepest preset gives at most 5.2 million nodes per bundle.
 MAX_BROADCAST_NODES = 8_000_000
 
 
@@ -52,14 +52,13 @@ def predict_by_row(
 def predict_by_tree_count(rows: DataFrame, bundles: DataFrame, model_id: str) -> DataFrame:
     """Add ``staged``: the first step's prediction after one tree, two trees and so on."""
     (chains,) = _load_chains(bundles, [model_id], MAX_BROADCAST_NODES)
-    shared = rows.sparkSession.sparkContext.broadcast(vars(chains[model_id][0]))
+    shared = rows.sparkSession.sparkContext.broadcast(chains[model_id][0])
     names = features_in(rows)
 
     @F.arrow_udf("array<double>")
     def staged(*features: pa.Array) -> pa.Array:
-        all_rows = slice(0, len(features[0]))
-        leaves = Ensemble(**shared.value).leaves(_as_numpy(names, features), all_rows)
-        return _as_lists(leaves.cumsum(axis=0).T)
+        leaves = leaf_values(shared.value, _as_numpy(names, features), len(features[0]))
+        return _as_lists(np.column_stack(list(leaves)).cumsum(axis=1))
 
     return rows.withColumn("staged", staged(*names))
 
@@ -96,8 +95,7 @@ def _predictions(
     """An array of ``steps`` predictions, or null for rows whose model is not in ``chains``."""
     if short := [name for name, chain in chains.items() if len(chain) < steps]:
         raise ValueError(f"model {short[0]} predicts fewer than {steps} steps")
-    arrays = [[vars(ensemble) for ensemble in chain[:steps]] for chain in chains.values()]
-    shared = rows.sparkSession.sparkContext.broadcast(arrays)
+    shared = rows.sparkSession.sparkContext.broadcast([chain[:steps] for chain in chains.values()])
     names = features_in(rows)
 
     @F.arrow_udf("array<double>")
@@ -107,8 +105,8 @@ def _predictions(
         for number in np.unique(model_of_row[model_of_row > 0]):
             own = np.flatnonzero(model_of_row == number)
             own_columns = {name: values[own] for name, values in columns.items()}
-            chain = [Ensemble(**fields) for fields in shared.value[number - 1]]
-            result[own] = np.stack(predict_chain(chain, own_columns, len(own)), axis=1)
+            chain = shared.value[number - 1]
+            result[own] = np.column_stack(predict_chain(chain, own_columns, len(own)))
         return _as_lists(result, absent=model_of_row == 0)
 
     return walk_trees(F.zeroifnull(F.array_position(F.lit(list(chains)), model_id)), *names)

@@ -1,90 +1,33 @@
-"""A chain of tree ensembles as flat arrays, the form in which scoring tasks receive it."""
+"""A bundle's trees as plain arrays, and their evaluation on one batch of feature columns."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
 
-# Trees times rows that descend together: large enough to vectorize, small enough for the cache.
-_PATHS_AT_ONCE = 1 << 15
 
+class Tree(TypedDict):
+    """One tree, its nodes renumbered from 0 without gaps."""
 
-@dataclass(frozen=True)
-class Ensemble:
-    """The trees of one step. ``children`` holds three nodes per node: yes, no and missing."""
+    # One line per split, children before parents: node, input, yes node, no node, missing node.
+    splits: np.ndarray
+    thresholds: np.ndarray
+    # The value of every node; only those of the leaves are ever read.
+    values: np.ndarray
+
+
+class Ensemble(TypedDict):
+    """The trees of one step, and the names of the inputs that their splits refer to."""
 
     inputs: list[str]
-    roots: np.ndarray
-    tested: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    leaf: np.ndarray
-    depth: int
-
-    @classmethod
-    def from_nodes(cls, nodes: pa.Table) -> "Ensemble":
-        """Link the node rows of one step. A leaf becomes its own child, so paths rest there."""
-        nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
-        tree = nodes["tree"].to_numpy().astype(np.int64)
-        feature = nodes["feature"].combine_chunks().dictionary_encode()
-        is_leaf = feature.is_null().to_numpy(zero_copy_only=False)
-
-        def key(column: str) -> np.ndarray:
-            return (tree << 32) + nodes[column].fill_null(0).to_numpy()
-
-        links = np.stack([key("yes_node"), key("no_node"), key("missing_node")], axis=1)
-        children = np.searchsorted(key("node"), links)
-        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
-        roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
-
-        depth, level = 0, roots[~is_leaf[roots]]
-        while level.size:
-            level = np.unique(children[level])
-            depth, level = depth + 1, level[~is_leaf[level]]
-            if depth > len(tree):
-                raise ValueError("a tree of the model contains a cycle")
-        return cls(
-            inputs=feature.dictionary.to_pylist(),
-            roots=roots,
-            tested=feature.indices.fill_null(0).to_numpy().astype(np.intp),
-            threshold=nodes["threshold"].fill_null(0.0).to_numpy(),
-            children=children.ravel(),
-            leaf=nodes["leaf"].fill_null(0.0).to_numpy(),
-            depth=depth,
-        )
-
-    def leaves(self, columns: Mapping[str, np.ndarray], rows: slice) -> np.ndarray:
-        """The leaf values that some rows reach, one line per tree. Absent inputs are missing."""
-        count = rows.stop - rows.start
-        values = np.full((count, len(self.inputs)), np.nan)
-        for place, name in enumerate(self.inputs):
-            if name in columns:
-                values[:, place] = columns[name][rows]
-        has_gaps = np.isnan(values).any()
-        row_starts = np.arange(count) * len(self.inputs)
-
-        node = np.repeat(self.roots[:, None], count, axis=1)
-        for _ in range(self.depth):
-            value = values.take(self.tested.take(node) + row_starts)
-            branch = 3 * node + (value >= self.threshold.take(node))
-            node = self.children.take(branch + 2 * np.isnan(value) if has_gaps else branch)
-        return self.leaf.take(node)
-
-    def predict(self, columns: Mapping[str, np.ndarray], count: int) -> np.ndarray:
-        """The sum of the leaves that each of ``count`` rows reaches."""
-        result = np.empty(count)
-        stride = max(16, _PATHS_AT_ONCE // len(self.roots))
-        for start in range(0, count, stride):
-            rows = slice(start, min(start + stride, count))
-            result[rows] = self.leaves(columns, rows).sum(axis=0)
-        return result
+    trees: list[Tree]
 
 
 def link_chain(nodes: pa.Table) -> list[Ensemble]:
-    """The ensembles of a bundle's nodes, in step order."""
+    """The ensembles of a bundle's node rows, in step order."""
     step = nodes["step"].to_numpy()
-    return [Ensemble.from_nodes(nodes.filter(step == number)) for number in np.unique(step)]
+    return [_link_ensemble(nodes.filter(step == number)) for number in np.unique(step)]
 
 
 def predict_chain(
@@ -93,6 +36,66 @@ def predict_chain(
     """Predict step after step; later steps see the earlier predictions as ``y_step_K``."""
     known, predictions = dict(columns), []
     for step, ensemble in enumerate(chain, start=1):
-        predictions.append(ensemble.predict(known, count))
+        predictions.append(sum(leaf_values(ensemble, known, count)))
         known[f"y_step_{step}"] = predictions[-1]
     return predictions
+
+
+def leaf_values(
+    ensemble: Ensemble, columns: Mapping[str, np.ndarray], count: int
+) -> Iterator[np.ndarray]:
+    """Per tree, the value of the leaf that each row reaches. Absent inputs and NaN are missing.
+
+    Rows don't descend one by one. Each split chooses, for the whole batch, between the leaves
+    that its children lead to: one comparison and some arithmetic on bytes, without a branch.
+    """
+    inputs = [columns.get(name, np.full(count, np.nan)) for name in ensemble["inputs"]]
+    gaps = [gap if gap.any() else None for gap in map(np.isnan, inputs)]
+    for tree in ensemble["trees"]:
+        size = len(tree["values"])
+        leads_to = list(np.arange(size, dtype=np.min_scalar_type(size)))
+        for split, threshold in zip(tree["splits"].tolist(), tree["thresholds"], strict=True):
+            node, tested, yes, no, missing = split
+            below = (inputs[tested] < threshold).view(np.uint8)
+            leads_to[node] = leads_to[no] ^ (below * (leads_to[yes] ^ leads_to[no]))
+            if gaps[tested] is not None:
+                leads_to[node] = np.where(gaps[tested], leads_to[missing], leads_to[node])
+        yield np.broadcast_to(tree["values"].take(leads_to[0]), count)
+
+
+def _link_ensemble(nodes: pa.Table) -> Ensemble:
+    feature = nodes["feature"].combine_chunks().dictionary_encode()
+    names = ("tree", "node", "threshold", "yes_node", "no_node", "missing_node", "leaf")
+    columns = {name: nodes[name].fill_null(0).to_numpy() for name in names}
+    columns["input"] = feature.indices.fill_null(-1).to_numpy()
+
+    order = np.lexsort((columns["node"], columns["tree"]))
+    borders = np.flatnonzero(np.diff(columns["tree"][order])) + 1
+    trees = [
+        _link_tree({name: column[rows] for name, column in columns.items()})
+        for rows in np.split(order, borders)
+    ]
+    return Ensemble(inputs=feature.dictionary.to_pylist(), trees=trees)
+
+
+def _link_tree(nodes: Mapping[str, np.ndarray]) -> Tree:
+    links = np.column_stack([nodes["yes_node"], nodes["no_node"], nodes["missing_node"]])
+    splits = np.flatnonzero(nodes["input"] >= 0)
+    if nodes["node"][0] != 0 or not np.isin(links[splits], nodes["node"]).all():
+        raise ValueError("a tree of the model lacks a node")
+    children = np.searchsorted(nodes["node"], links)
+
+    depth, level = np.zeros(len(children), dtype=int), np.array([0])
+    while (level := level[nodes["input"][level] >= 0]).size:
+        below = depth[level[0]] + 1
+        if below > len(splits):
+            raise ValueError("a tree of the model contains a cycle")
+        level = np.unique(children[level])
+        depth[level] = below
+
+    splits = splits[np.argsort(-depth[splits])]
+    return Tree(
+        splits=np.column_stack([splits, nodes["input"][splits], children[splits]]).astype(np.int32),
+        thresholds=nodes["threshold"][splits],
+        values=nodes["leaf"],
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import finite, relative_change
 from barloom.operators.ordering import highest, slice_rows, with_preceding
+from barloom.session import spread
 from barloom.sources.tables import SchemaError
 
 BY_TICKER = ("ticker",)
@@ -54,7 +55,8 @@ def latest_priced_copies(bars: DataFrame, *columns: str) -> DataFrame:
 def with_returns(usable: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     """Add ``daily_return`` over the previous usable bar, and drop the bars that have none."""
     previous = F.lag("close_price").over(by_day(by))
-    returns = usable.withColumn("daily_return", relative_change(F.col("close_price"), previous))
+    daily_return = relative_change(F.col("close_price"), previous)
+    returns = spread(usable, *by).withColumn("daily_return", daily_return)
     return returns.where(F.col("daily_return").isNotNull())
 
 

@@ -5,13 +5,12 @@ cost a single shuffle.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import seasonal_terms
-from barloom.functions.numbers import relative_change
 from barloom.operators.cleaning import BY_TICKER, by_day
 from barloom.operators.smoothing import with_averages
 from barloom.settings import LAGS
@@ -59,47 +58,55 @@ def with_trailing_indicators(
 ) -> DataFrame:
     """Add all that follows from the last rows alone, given the exponential averages."""
     series = by_day(by)
-    close = F.col("close_price")
-    looked_back = averaged.withColumns(
+
+    def last(rows: int) -> WindowSpec:
+        return series.rowsBetween(1 - rows, 0)
+
+    def back(column: str, rows: int) -> Column:
+        return F.lag(column, rows).over(series)
+
+    stepped = averaged.withColumns(
         {
             "_row": F.row_number().over(series),
-            "_move": close - F.lag(close).over(series),
-            "roc_10": relative_change(close, F.lag(close, 10).over(series)),
-            **{
-                name: F.lag("daily_return", lag).over(series)
-                for lag, name in enumerate(lag_names(lags), start=1)
-            },
+            "_previous": back("close_price", 1),
+            "_ten": F.sum("close_price").over(last(10)),
         }
     )
-    move, zero = F.col("_move"), F.lit(0.0)
-    rolled = looked_back.withColumns(
+    # Spark aggregates a sliding frame anew for every row, so the long means are not frames of
+    # their own but are put together from earlier sums of ten closes.
+    rolled = stepped.withColumns(
         {
-            "sma_10": _trailing(F.avg, close, series, 10),
-            "sma_50": _trailing(F.avg, close, series, LONGEST_WINDOW),
-            "bb_middle": _trailing(F.avg, close, series, 20),
-            "bb_std": _trailing(F.stddev_samp, close, series, 20),
-            "_rises": _trailing(F.sum, F.greatest(move, zero), series, 14, first_row=2),
-            "_falls": _trailing(F.sum, F.greatest(-move, zero), series, 14, first_row=2),
+            **{f"_ten_{number}": back("_ten", 10 * number) for number in range(1, 5)},
+            "_deviation": F.stddev_samp("close_price").over(last(20)),
+            "_rises": F.expr("sum(greatest(close_price - _previous, 0))").over(last(14)),
+            "_falls": F.expr("sum(greatest(_previous - close_price, 0))").over(last(14)),
+            "_tenth_last": back("close_price", 10),
+            **{name: back("daily_return", lag) for lag, name in enumerate(lag_names(lags), 1)},
         }
     )
-    middle, spread, rises = F.col("bb_middle"), 2 * F.col("bb_std"), F.col("_rises")
-    derived = rolled.withColumns(
-        {
-            "macd_hist": F.col("macd") - F.col("macd_signal"),
-            "bb_upper": middle + spread,
-            "bb_lower": middle - spread,
-            "bb_width": F.try_divide(2 * spread, middle),
-            "rsi_14": F.try_divide(100 * rises, rises + F.col("_falls")),
-        }
+    derived = rolled.selectExpr(
+        "*",
+        "if(_row >= 10, _ten / 10, NULL) AS sma_10",
+        "if(_row >= 50, (_ten + _ten_1 + _ten_2 + _ten_3 + _ten_4) / 50, NULL) AS sma_50",
+        "macd - macd_signal AS macd_hist",
+        "if(_row >= 20, (_ten + _ten_1) / 20, NULL) AS bb_middle",
+        "if(_row >= 20, _deviation, NULL) AS bb_std",
+        "if(_row > 14, try_divide(100 * _rises, _rises + _falls), NULL) AS rsi_14",
+        "try_divide(close_price, _tenth_last) - 1 AS roc_10",
+    ).selectExpr(
+        "*",
+        "bb_middle + 2 * bb_std AS bb_upper",
+        "bb_middle - 2 * bb_std AS bb_lower",
+        "try_divide(4 * bb_std, bb_middle) AS bb_width",
     )
-    return derived.drop("_row", "_move", "_rises", "_falls")
+    return derived.select(*dict.fromkeys([*averaged.columns, *feature_names(lags)]))
 
 
 def complete_rows(indicators: DataFrame, lags: int = LAGS, calendar: bool = True) -> DataFrame:
     """Keep the rows whose features are all defined, and add the calendar terms if wanted."""
-    # Where these are defined, so is every other feature.
-    decisive = ["sma_50", "bb_width", *MOMENTUM, *lag_names(lags)[-1:]]
-    complete = indicators.dropna(subset=decisive)
+    # This implies all other features, whose windows can then be left out if nobody reads them.
+    decisive = ["sma_50", *MOMENTUM, *lag_names(lags)[-1:]]
+    complete = indicators.dropna(subset=decisive).where("bb_middle != 0")
     return complete.withColumns(seasonal_terms(F.col("bar_date"))) if calendar else complete
 
 
@@ -108,15 +115,3 @@ def build_features(
 ) -> DataFrame:
     """The feature panel: the clean rows that have all features. Other columns ride along."""
     return complete_rows(with_indicators(clean, by, lags), lags, calendar)
-
-
-def _trailing(
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    series: WindowSpec,
-    rows: int,
-    first_row: int = 1,
-) -> Column:
-    """Aggregate the last ``rows`` values, which exist from ``first_row`` on; null until full."""
-    full = F.col("_row") >= first_row + rows - 1
-    return F.when(full, aggregate(value).over(series.rowsBetween(1 - rows, 0)))

@@ -42,6 +42,12 @@ def build_matrices(
     return Matrices(rows, caps)
 
 
+def unclipped_rows(bars: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
+    """The matrices of a forecaster that doesn't winsorize."""
+    clean = clean_panel(split_by_date(bars, ratio), BY_TICKER_AND_SIDE)
+    return build_supervised(clean, BY_TICKER_AND_SIDE)
+
+
 def learn_scales(train: DataFrame) -> DataFrame:
     """The mean and population deviation of each feature that needs scaling, one row each."""
 

@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import cut_lineage, map_concurrently
+from barloom.session import cut_lineage
 
 _BRACKET_ACCURACY = 1000
 _MAX_COLLECTED = 100_000
@@ -21,18 +23,19 @@ def exact_quantiles(
     wanted rank, counts locate it exactly, and the search goes on inside the bracket, which is
     some hundred times smaller each time. ``rows`` is read several times.
     """
-    values = rows.select(F.col(column).alias("value")).dropna()
+    values = rows.select((F.col(column) + 0.0).alias("value")).dropna()
     count = values.count()
     if count == 0:
         return 0, [None] * len(shares)
+    positions = [share * (count - 1) for share in shares]
+    ranks = {neighbour(position) for position in positions for neighbour in (math.floor, math.ceil)}
+    found = _values_at(values, count, ranks, max_collected)
 
-    def quantile(share: float) -> float:
-        position = share * (count - 1)
-        below, above = math.floor(position), math.ceil(position)
-        found = _values_at(values, count, {below, above}, max_collected)
-        return found[below] + (position - below) * (found[above] - found[below])
+    def interpolated(position: float) -> float:
+        below, above = found[math.floor(position)], found[math.ceil(position)]
+        return below + position % 1 * (above - below)
 
-    return count, map_concurrently(rows.sparkSession, quantile, shares)
+    return count, [interpolated(position) for position in positions]
 
 
 def percentile_table(rows: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
@@ -58,28 +61,28 @@ def sketch_accuracy(rank_error: float) -> int:
 
 
 def _values_at(values: DataFrame, count: int, ranks: set[int], limit: int) -> dict[int, float]:
-    """The values at some neighbouring ranks, counted from 0."""
-    margin = 2 / _BRACKET_ACCURACY + 1 / count
-    shares = [max(0.0, min(ranks) / count - margin), min(1.0, max(ranks) / count + margin)]
-    low, high = values.agg(F.percentile_approx("value", shares, _BRACKET_ACCURACY)).first()[0]
-
-    # The ends of the bracket are zones of their own, so a value that fills much of the column
-    # is only counted, and every other zone is smaller than the whole.
+    """The values at some ranks, counted from 0."""
+    slack = 2 * count / _BRACKET_ACCURACY + 1
+    shares = [min(1.0, max(0.0, (rank + side) / count)) for rank in ranks for side in (-slack, slack)]
+    (ends,) = values.agg(F.percentile_approx("value", shares, _BRACKET_ACCURACY)).first()
+
+    # The ends of the brackets divide the values into zones. Each end is a zone of its own, so a
+    # value that fills much of the column is only counted, and all other zones are smaller than
+    # the whole. The values inside the brackets are listed if there can only be few.
     value = F.col("value")
-    zone = F.when(value < low, 0).when(value == low, 1).when(value < high, 2).when(value == high, 3)
-    zoned = values.withColumn("zone", zone.otherwise(4))
-    ends = {1: low, 3: high}
+    zone = sum((value >= end).cast("int") + (value > end).cast("int") for end in set(ends))
+    listed = value.isin(ends)
+    if 4 * slack * len(ranks) <= limit:
+        listed = reduce(or_, map(value.between, ends[::2], ends[1::2]))
+    groups = values.groupBy(zone, F.when(listed, value)).count().collect()
 
     found, start = {}, 0
-    for number, size in sorted(zoned.groupBy("zone").count().collect()):
+    for number, known, size in sorted(groups):
         wanted = {rank - start for rank in ranks if start <= rank < start + size}
-        inside = zoned.where(F.col("zone") == number).select("value")
-        if not wanted or number in ends:
-            local = dict.fromkeys(wanted, ends.get(number))
-        elif size <= limit:
-            local = sorted(row.value for row in inside.collect())
+        if wanted and known is None:
+            inside = _values_at(cut_lineage(values.where(zone == number)), size, wanted, limit)
         else:
-            local = _values_at(cut_lineage(inside), size, wanted, limit)
-        found |= {start + rank: local[rank] for rank in wanted}
+            inside = dict.fromkeys(wanted, known)
+        found |= {start + rank: inside[rank] for rank in wanted}
         start += size
     return found

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import finite
 from barloom.operators.cleaning import BY_TICKER, by_day
 from barloom.operators.ordering import number_rows
+from barloom.session import spread
 
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 _DECAY = {span: 1 - 2 / (span + 1) for span in (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)}
@@ -29,7 +30,7 @@ def with_averages(clean: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     """Add ``ema_12``, ``ema_26``, ``macd`` and ``macd_signal`` of the close to daily series."""
     series = by_day(by)
     close = F.col("close_price")
-    numbered = clean.withColumns(
+    numbered = spread(clean, *by).withColumns(
         _block_position(F.row_number().over(series))
         | {"_change": F.zeroifnull(close - F.lag(close).over(series))}
     )
@@ -74,8 +75,8 @@ def _with_changes(blocks: DataFrame, series: str) -> DataFrame:
     lent = blocks.withColumn("_shift", F.explode(shifts))
     lent = lent.withColumn("_block", F.col("_block") + F.col("_shift"))
     previous = F.lag("price").over(Window.partitionBy(series, "_block").orderBy("seq_no"))
-    changes = lent.withColumn("_change", F.zeroifnull(F.col("price") - previous))
-    return changes.where(F.col("_shift") == 0)
+    change = F.zeroifnull(F.col("price") - previous)
+    return spread(lent, series, "_block").withColumn("_change", change).where(F.col("_shift") == 0)
 
 
 def _gaps_within_blocks(rows: DataFrame, by: Sequence[str]) -> DataFrame:

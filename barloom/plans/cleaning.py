@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.operators.cleaning import clean_observations, clean_panel, first_copies
+from barloom.operators.cleaning import clean_observations, clean_panel, first_copies, usable_bars
 from barloom.operators.matrices import clean_sides
-from barloom.operators.quality import stage_counts, unusable_tickers
+from barloom.operators.quality import last_closes, stage_counts, unusable_tickers
 from barloom.operators.sampling import train_bars
 from barloom.operators.winsorizing import Caps, estimate_caps, learn_caps
 from barloom.plans import RUN_DATE
@@ -37,6 +37,11 @@ def tickers_without_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return unusable_tickers(price_bars(spark, data_dir))
 
 
+def latest_closes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each ticker's last usable close and how old it is, which shows stalled tickers."""
+    return last_closes(usable_bars(price_bars(spark, data_dir)), run_date)
+
+
 def clean_custom_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same cleaning on the events table, with users as series and values as prices."""
     events = read_table(spark, data_dir, "events")

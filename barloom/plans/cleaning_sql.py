@@ -41,6 +41,11 @@ TICKERS_WITHOUT_ROWS = f"""
     {_counted(usable(ALL_BARS), "found")}
     ANTI JOIN ({supervised(CLEAN_RETURNS)}) USING (ticker)"""
 
+LATEST_CLOSES = f"""
+    SELECT ticker, bar_date AS last_date, close_price AS last_close,
+        (DATE '2025-06-30' - bar_date)::INT AS age_days
+    FROM ({usable(ALL_BARS)}) QUALIFY bar_date = max(bar_date) OVER (PARTITION BY ticker)"""
+
 CLEAN_CUSTOM_COLUMNS = f"""
     SELECT *, price / nullif(lag(price) OVER (PARTITION BY user_id ORDER BY ts), 0) - 1
         AS step_return

@@ -10,18 +10,26 @@ from barloom.jobs.stores import FeatureStore
 from barloom.operators import features
 from barloom.operators.cleaning import usable_bars
 from barloom.operators.forecasting import align_to_models, origin_rows, serving_skew
-from barloom.operators.matrices import apply_scales, learn_scales
+from barloom.operators.matrices import apply_scales, learn_scales, unclipped_rows
 from barloom.operators.sampling import on_side
 from barloom.operators.smoothing import long_series_averages
 from barloom.operators.targets import NoTrainingRows, build_supervised, target_names, with_targets
 from barloom.plans import RUN_DATE
-from barloom.plans.inputs import clean_bars, matrix_rows, model_bundles, price_bars, serving_bars
+from barloom.plans.inputs import (
+    clean_bars,
+    history_bars,
+    matrix_rows,
+    model_bundles,
+    price_bars,
+    serving_bars,
+)
 from barloom.session import materialize
 from barloom.settings import LAGS, STEPS
 from barloom.sources.tables import read_table
 from barloom.workspace import Workspace
 
 _KEY = ("ticker", "bar_date")
+_MATRIX_COLUMNS = (*_KEY, "side", *features.feature_names(calendar=True), *target_names())
 
 
 def return_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +118,12 @@ def next_day_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The train and test rows that models are fitted and scored on."""
-    return matrix_rows(spark, data_dir, run_date).select(
-        *_KEY, "side", *features.feature_names(calendar=True), *target_names()
-    )
+    return matrix_rows(spark, data_dir, run_date).select(*_MATRIX_COLUMNS)
+
+
+def unclipped_matrices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The same rows with winsorizing switched off, so lags and targets keep their extremes."""
+    return unclipped_rows(history_bars(spark, data_dir, run_date)).select(*_MATRIX_COLUMNS)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -7,6 +7,7 @@ from barloom.plans.inputs_sql import (
     FEATURES,
     MATRICES,
     SERVING_BARS,
+    SPLIT_BARS,
     TARGETS,
     averaged,
     clean,
@@ -79,6 +80,10 @@ NEXT_DAY_TARGETS = f"""
 TRAINING_MATRICES = f"""
     SELECT ticker, bar_date, side, {FEATURES}, {CALENDAR}, {TARGETS} FROM ({MATRICES})"""
 
+UNCLIPPED_MATRICES = f"""
+    SELECT ticker, bar_date, side, {FEATURES}, {CALENDAR}, {TARGETS}
+    FROM ({supervised(clean(SPLIT_BARS, "ticker, side"), "ticker, side")})"""
+
 
 def _scaled(name: str) -> str:
     if name in ("bb_std", "bb_width", "rsi_14"):

@@ -18,11 +18,21 @@ from barloom.sources.files import FORMAT_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PARTITION_SETTINGS = (
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.shuffle.partitions",
+)
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feature windows alone generate about half as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Boosting sends three small broadcasts per tree level, and each one allocates a block.
+    "spark.broadcast.blockSize": "512k",
 }
 
 
@@ -77,6 +87,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a full-size shuffle has: the configured number, or else one per core."""
+    configured = (spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS)
+    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` ahead of work that is heavy for its size, keeping all cores busy.
+
+    Adaptive execution joins partitions by their bytes and would leave such work to a few tasks,
+    but it respects a stated number. Rows that are spread like this are not shuffled again.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows that the optimizer removes from joins and unions."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

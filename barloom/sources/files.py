@@ -4,13 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from barloom.sources.schemas import UNREADABLE_LINE
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 # With these options, rows come back from each format exactly as they were written.
 FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
-    "json": _MICROSECONDS,
+    "json": {"columnNameOfCorruptRecord": UNREADABLE_LINE, **_MICROSECONDS},
     "csv": {
         "header": "true",
         "escape": '"',

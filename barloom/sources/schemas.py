@@ -17,6 +17,10 @@ FORECAST_REQUESTS = """
     ticker string, series struct<dates: array<string>, closes: array<double>>,
     past_horizon int, model_id string"""
 
+# Requests in JSON files. A line that doesn't fit the schema is kept as text in the last column.
+UNREADABLE_LINE = "unreadable_line"
+REQUEST_FILES = f"{FORECAST_REQUESTS}, {UNREADABLE_LINE} string"
+
 REQUEST_BODIES = """
     call_no bigint, request_id string, received_at timestamp_ntz, endpoint string,
     content_encoding string, body binary"""

@@ -26,6 +26,7 @@ _TOKENS_KEPT = 10_000
 class _Commit:
     number: int = 0
     schema: dict | None = None
+    file_format: str = "parquet"
     folders: dict[str, list[str]] = field(default_factory=dict)
     tokens: list[str] = field(default_factory=list)
     properties: dict = field(default_factory=dict)
@@ -80,7 +81,8 @@ class StoredTable:
         paths = [self.folder / name for part in chosen for name in head.folders.get(part, ())]
         if not paths:
             return empty_frame(self.spark, schema)
-        return self.spark.read.load(paths, self._format, schema, **self._options)
+        options = FORMAT_OPTIONS[head.file_format]
+        return self.spark.read.load(paths, head.file_format, schema, **options)
 
     def read_or_empty(
         self, schema: StructType, partitions: Collection[str] | None = None
@@ -178,6 +180,7 @@ class StoredTable:
             commit = _Commit(
                 number=head.number + 1,
                 schema=schema.jsonValue(),
+                file_format=self._format,
                 folders=folders,
                 tokens=head.tokens if token is None else [*head.tokens, token][-_TOKENS_KEPT:],
                 properties=head.properties if properties is None else properties,

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from barloom.sources.schemas import INPUT_TABLES
+from barloom.sources.files import FORMAT_OPTIONS
+from barloom.sources.schemas import INPUT_TABLES, REQUEST_FILES
 
 _INTERCHANGEABLE = (T.IntegralType, T.FractionalType, (T.TimestampType, T.TimestampNTZType))
 
@@ -17,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), INPUT_TABLES[name], name)
 
 
+def read_request_files(spark: SparkSession, path: str) -> DataFrame:
+    """Forecast requests from JSON files, plain or gzipped, with one request per line."""
+    return spark.read.schema(REQUEST_FILES).options(**FORMAT_OPTIONS["json"]).json(path)
+
+
 def conform(rows: DataFrame, ddl: str, what: str) -> DataFrame:
     """Select the declared columns with their declared types, or say what is wrong."""
     found = {field.name: field.dataType for field in rows.schema}

@@ -18,7 +18,7 @@ from barloom.workspace import Workspace
 
 
 class RequestScorer(StreamJob):
-    """Answers requests as they arrive. Of those that share an id, only the first is answered.
+    """Answers the lines of request files. Of requests that share an id, only the first counts.
 
     A retry may come at any time, so the ids are kept in a table and not in expiring state.
     """
@@ -32,6 +32,7 @@ class RequestScorer(StreamJob):
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         """Answer the requests without an id and the first request of each new id."""
+        batch = self.ledger.set_unreadable_aside(batch, token)
         taken = self.own_table("taken_ids")
         has_id = F.ifnull(F.col("request_id"), F.lit("")) != ""
         first_number = F.min("request_no").alias("request_no")

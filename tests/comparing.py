@@ -40,3 +40,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             f"{name} differs in {wrong.size} rows, first in "
             f"{actual.slice(wrong[0], 1).to_pylist()} against {other[wrong[0]]}"
         )
+
+
+def assert_within_rank_error(values: np.ndarray, share: float, found: float, error: float) -> None:
+    """``found`` is the ``share`` quantile, give or take ``error`` of the rows and two more."""
+    rank, slack = share * len(values), error * len(values) + 2
+    assert np.sum(values <= found + TOLERANCE) >= rank - slack
+    assert np.sum(values < found - TOLERANCE) <= rank + slack
