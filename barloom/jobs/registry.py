@@ -33,10 +33,13 @@ _STATUS_COPY = "registry_name string, body string"
 
 
 class Registry:
-    """The registry of all model lines in a workspace."""
+    """The registry of all model lines in a workspace.
 
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
+    ``other_runs`` are runs that were logged elsewhere. They are read beside the workspace's own.
+    """
+
+    def __init__(self, workspace: Workspace, other_runs: DataFrame | None = None):
+        self._workspace, self._other_runs = workspace, other_runs
         self.runs = workspace.table("registry/runs")
         self.versions = workspace.table("registry/versions")
         self.decisions = workspace.table("registry/last_promotion")
@@ -77,7 +80,7 @@ class Registry:
 
         The runs of ``run_date`` compete, or all runs if ``only_latest`` is off.
         """
-        runs = _of_line(_rows(self.runs, EXPERIMENT_RUNS), registry_name)
+        runs = _of_line(self._all_runs(), registry_name)
         winners = winning_runs(runs, run_date if only_latest else None)
         registered = register_runs(_rows(self.versions, MODEL_VERSIONS), winners, run_date, now)
         return self.versions.replace(registered).read()
@@ -125,7 +128,7 @@ class Registry:
         self._carry_out_decisions()
         decided = decide_promotions(
             _of_line(_rows(self.versions, MODEL_VERSIONS), registry_name),
-            _rows(self.runs, EXPERIMENT_RUNS),
+            self._all_runs(),
             rules or PromotionRules(),
         )
         stamp = as_utc(now).isoformat()
@@ -143,6 +146,10 @@ class Registry:
         bundle = StoredTable(self._workspace.spark, served.bundle_uri).read()
         return bundle.withColumn("model_id", F.lit(DEFAULT_MODEL))
 
+    def _all_runs(self) -> DataFrame:
+        own = _rows(self.runs, EXPERIMENT_RUNS)
+        return own if self._other_runs is None else own.unionByName(self._other_runs)
+
     def _carry_out_decisions(self) -> None:
         if not self.decisions.exists():
             return

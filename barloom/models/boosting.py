@@ -23,7 +23,7 @@ from barloom.settings import DEFAULT_MODEL, STEPS
 # Every tree level is one pass over the rows, so tasks must be large enough to be worth starting.
 _LEAST_ROWS_PER_TASK = 50_000
 _MOST_ROWS_PER_TASK = 1_000_000
-_TREES_PER_CHECKPOINT = 4
+_TREES_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)

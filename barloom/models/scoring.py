@@ -5,12 +5,14 @@ walks its Arrow batches through them.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.documents import text_map
 from barloom.models.trees import Ensemble, leaf_values, link_chain, predict_chain
 from barloom.operators.features import features_in
 from barloom.operators.targets import prediction_names
@@ -49,6 +51,22 @@ def predict_by_row(
     return _spread_steps(scored, steps)
 
 
+def predict_with_each(rows: DataFrame, bundles: DataFrame, model_ids: Sequence[str]) -> DataFrame:
+    """Every row once per bundle, with ``model_id`` and that bundle's predictions.
+
+    The features travel to Python once for all bundles that fit into one broadcast.
+    """
+    turns = []
+    for chains in _load_chains(bundles, model_ids, MAX_BROADCAST_NODES):
+        predicted = {
+            model_id: _predictions(rows, {model_id: chain}, STEPS, F.lit(model_id))
+            for model_id, chain in chains.items()
+        }
+        by_model = F.explode(text_map(**predicted)).alias("model_id", "_predicted")
+        turns.append(rows.select("*", by_model))
+    return _spread_steps(reduce(DataFrame.union, turns), STEPS)
+
+
 def predict_by_tree_count(rows: DataFrame, bundles: DataFrame, model_id: str) -> DataFrame:
     """Add ``staged``: the first step's prediction after one tree, two trees and so on."""
     (chains,) = _load_chains(bundles, [model_id], MAX_BROADCAST_NODES)

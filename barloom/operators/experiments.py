@@ -35,7 +35,7 @@ def parse_configs(configs: DataFrame) -> DataFrame:
 
 
 def expand_grids(parsed: DataFrame) -> DataFrame:
-    """One row per config and combination, with its names and its ``levels`` by factor.
+    """One row per config and combination, with its names, ``levels`` by factor and ``grid_size``.
 
     A combination is its number written with one digit per factor, so the grid is generated in
     independent stretches rather than by joining the factors.
@@ -67,6 +67,7 @@ def expand_grids(parsed: DataFrame) -> DataFrame:
             F.array_join("chosen.name", "_").alias("experiment_name"),
             F.array_join(pairs, "_").alias("run_name"),
             F.map_from_entries("chosen").alias("levels"),
+            (last + 1).alias("grid_size"),
         )
     )
 
@@ -79,30 +80,20 @@ def pending_combinations(runs: DataFrame, parsed: DataFrame) -> DataFrame:
         & (F.col("lifecycle") == "active")
         & finite(metric(TEST_ERROR)).isNotNull()
     )
+    setting = F.transform("factors.name", lambda factor: F.try_element_at("params", factor))
+    dated = runs.withColumn("training_day", F.to_date("started_at"))
+    tried = dated.where(finished).join(parsed, "config_name").withColumn("setting", setting)
 
-    def level_run(factor: Column) -> Column:
-        return F.try_element_at("params", factor["name"])
-
-    # A level that is written twice makes one run cover several combinations.
-    covered = F.aggregate(
-        "factors",
-        F.lit(1).cast("bigint"),
-        lambda count, factor: count
-        * F.size(F.filter(factor.levels, lambda level: level == level_run(factor))),
-    )
-    tried = (
-        runs.join(parsed.where(F.col("problem").isNull()), "config_name")
-        .withColumn("training_day", F.to_date("started_at"))
-        .groupBy(*training, F.when(finished, F.transform("factors", level_run)).alias("setting"))
-        .agg(F.max(F.when(finished, covered).otherwise(0)).alias("covered"))
-    )
-    trainings = tried.groupBy(*training).agg(F.sum("covered").alias("done_combos"))
     grids = expand_grids(parsed).withColumn("setting", F.map_values("levels"))
-    return (
-        trainings.join(grids, "config_name")
-        .join(tried, [*training, "setting"], "left_anti")
-        .select(*training, "combo_no", "run_name", "done_combos")
+    pending = (
+        dated.select(training)
+        .distinct()
+        .join(grids, "config_name")
+        .join(tried.select(*training, "setting").distinct(), [*training, "setting"], "left_anti")
     )
+    # A training's rows are bounded by its grid, however many runs it has.
+    done = F.col("grid_size") - F.count("*").over(Window.partitionBy(training))
+    return pending.select(*training, "combo_no", "run_name", done.alias("done_combos"))
 
 
 def scope_errors(runs: DataFrame) -> DataFrame:

@@ -72,14 +72,19 @@ def with_trailing_indicators(
             "_ten": F.sum("close_price").over(last(10)),
         }
     )
+    moved = stepped.selectExpr(
+        "*",
+        "greatest(close_price - _previous, 0) AS _rise",
+        "greatest(_previous - close_price, 0) AS _fall",
+    )
     # Spark aggregates a sliding frame anew for every row, so the long means are not frames of
     # their own but are put together from earlier sums of ten closes.
-    rolled = stepped.withColumns(
+    rolled = moved.withColumns(
         {
             **{f"_ten_{number}": back("_ten", 10 * number) for number in range(1, 5)},
             "_deviation": F.stddev_samp("close_price").over(last(20)),
-            "_rises": F.expr("sum(greatest(close_price - _previous, 0))").over(last(14)),
-            "_falls": F.expr("sum(greatest(_previous - close_price, 0))").over(last(14)),
+            "_rises": F.sum("_rise").over(last(14)),
+            "_falls": F.sum("_fall").over(last(14)),
             "_tenth_last": back("close_price", 10),
             **{name: back("daily_return", lag) for lag, name in enumerate(lag_names(lags), 1)},
         }

@@ -19,7 +19,7 @@ def experiment_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     gridless = parsed.where(F.col("problem").isNotNull()).select("config_name", "problem")
     report = Workspace.fresh(spark).table("configs_without_grid").replace(gridless)
     log.info("configs that give no grid are listed in %s", report.folder.path)
-    return experiments.expand_grids(parsed).drop("levels")
+    return experiments.expand_grids(parsed).drop("levels", "grid_size")
 
 
 def pending_grid_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def register_best_run(
     only_latest: bool = True,
 ) -> DataFrame:
     """The registry after each line's best run of a training day has become its Candidate."""
-    registry = Registry(Workspace.fresh(spark)).adopt(*_versions_and_runs(spark, data_dir))
+    versions, runs = _versions_and_runs(spark, data_dir)
+    registry = Registry(Workspace.fresh(spark), runs).adopt(versions)
     return registry.register_best(training_day, RUN_TIME, only_latest).select(
         "registry_name",
         "model_version",
@@ -33,7 +34,8 @@ def register_best_run(
 def promote_models(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
     """Run both gated promotion stages in every registry, and return what was decided."""
     files = read_table(spark, data_dir, "status_files")
-    registry = Registry(Workspace.fresh(spark)).adopt(*_versions_and_runs(spark, data_dir), files)
+    versions, runs = _versions_and_runs(spark, data_dir)
+    registry = Registry(Workspace.fresh(spark), runs).adopt(versions, status_files=files)
     return registry.promote(now).drop("alias", "offered_run_id", "incumbent_run_id")
 
 
