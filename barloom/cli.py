@@ -79,7 +79,8 @@ class Commands:
 
     def archive(self, env: str, source: str, run_date: date, tickers: list | None) -> DataFrame:
         """Archive five years of a source's bars as a named sample."""
-        sample = ingest.Sample(source, run_date, tickers and tuple(tickers), history_start(run_date))
+        chosen = tuple(tickers) if tickers else None
+        sample = ingest.Sample(source, run_date, chosen, history_start(run_date))
         bars = ingest.source_bars(self._spark, self._data_dir, source)
         count = ingest.archive_sample(self._workspace, env, sample, bars).count()
         return small_frame(self._spark, [(sample.name, count)], "sample string, bars bigint")

@@ -33,7 +33,7 @@ def json_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def text_map(**entries: Column) -> Column:
+def map_of(**entries: Column) -> Column:
     """A map column with the given keys."""
     return F.create_map(*[part for key, value in entries.items() for part in (F.lit(key), value)])
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.documents import text_map
+from barloom.functions.documents import map_of
 from barloom.models.trees import Ensemble, leaf_values, link_chain, predict_chain
 from barloom.operators.features import features_in
 from barloom.operators.targets import prediction_names
@@ -62,7 +62,7 @@ def predict_with_each(rows: DataFrame, bundles: DataFrame, model_ids: Sequence[s
             model_id: _predictions(rows, {model_id: chain}, STEPS, F.lit(model_id))
             for model_id, chain in chains.items()
         }
-        by_model = F.explode(text_map(**predicted)).alias("model_id", "_predicted")
+        by_model = F.explode(map_of(**predicted)).alias("model_id", "_predicted")
         turns.append(rows.select("*", by_model))
     return _spread_steps(reduce(DataFrame.union, turns), STEPS)
 

@@ -63,7 +63,8 @@ def sketch_accuracy(rank_error: float) -> int:
 def _values_at(values: DataFrame, count: int, ranks: set[int], limit: int) -> dict[int, float]:
     """The values at some ranks, counted from 0."""
     slack = 2 * count / _BRACKET_ACCURACY + 1
-    shares = [min(1.0, max(0.0, (rank + side) / count)) for rank in ranks for side in (-slack, slack)]
+    brackets = [rank + side for rank in ranks for side in (-slack, slack)]
+    shares = [min(1.0, max(0.0, rank / count)) for rank in brackets]
     (ends,) = values.agg(F.percentile_approx("value", shares, _BRACKET_ACCURACY)).first()
 
     # The ends of the brackets divide the values into zones. Each end is a zone of its own, so a

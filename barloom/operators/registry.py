@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.dates import utc_literal
 from barloom.operators.experiments import best_runs
+from barloom.operators.joins import salted_join
 
 CANDIDATE, CHALLENGER, CHAMPION = "Candidate", "Challenger", "Champion"
 ALIASES = (CANDIDATE, CHALLENGER, CHAMPION)
@@ -30,7 +31,8 @@ def move_aliases(versions: DataFrame, moves: DataFrame) -> DataFrame:
     kept = F.array_except(F.ifnull(F.col("aliases"), F.array()), "_moves.alias")
     gained = F.filter("_moves", lambda move: move.model_version == F.col("model_version"))["alias"]
     moved = F.coalesce(F.concat(kept, F.sort_array(gained)), "aliases")
-    return versions.join(wanted, "registry_name", "left").withColumn("aliases", moved).drop("_moves")
+    joined = salted_join(versions, wanted, "registry_name", "left", row_id="model_version")
+    return joined.withColumn("aliases", moved).drop("_moves")
 
 
 def winning_runs(runs: DataFrame, run_date: date | None) -> DataFrame:

@@ -12,9 +12,9 @@ from barloom.functions.dates import as_utc, http_day, parse_http_day
 from barloom.functions.documents import (
     json_number,
     json_text,
+    map_of,
     merge_maps,
     parse_object,
-    text_map,
     with_parsed,
 )
 from barloom.models.bundles import LINEAGE_COLUMNS, NOT_AVAILABLE, model_lineage
@@ -35,16 +35,16 @@ def answer_calls(
     decoded: DataFrame, bars: DataFrame, bundles: DataFrame, now: datetime
 ) -> DataFrame:
     """One row per decoded call, with its final status, its shape and the JSON ``response``."""
-    batch = RequestBatch(as_requests(decoded), bars, bundles)
     answers = (
-        batch.with_past(batch.with_forecasts(batch.requests))
+        RequestBatch(as_requests(decoded), bars, bundles)
+        .with_forecasts(and_past=True)
         .join(model_lineage(bundles), "model_id", "left")
         .select(
             F.col("request_no").alias("call_no"),
             F.col("outcome").alias("answer_outcome"),
             "past",
             "forecast",
-            text_map(**{name: F.col(name) for name in LINEAGE_COLUMNS}).alias("model_meta"),
+            map_of(**{name: F.col(name) for name in LINEAGE_COLUMNS}).alias("model_meta"),
         )
     )
     outcome = F.coalesce("answer_outcome", "outcome")
@@ -154,7 +154,7 @@ def _record(record: Column, place: Column, section: str) -> Column:
 
 
 def _document(now: datetime) -> Column:
-    service_meta = text_map(
+    service_meta = map_of(
         generated_at=F.lit(f"{as_utc(now):%Y-%m-%dT%H:%M:%S}Z"),
         service_version=F.lit(SERVICE_VERSION),
         request_id=F.col("request_id"),
@@ -178,11 +178,11 @@ def _document(now: datetime) -> Column:
     problems = {
         outcome: F.lit(_problem(status, detail)) for outcome, (status, detail) in OUTCOMES.items()
     }
-    shape = F.col("shape")
+    shape, data = F.col("shape"), F.struct(past, forecast).alias("data")
     return (
         F.when(shape == "flat", F.to_json(F.struct(past, forecast, meta)))
-        .when(shape == "envelope", F.to_json(F.struct(meta, F.struct(past, forecast).alias("data"))))
-        .otherwise(text_map(**problems)[F.col("outcome")])
+        .when(shape == "envelope", F.to_json(F.struct(meta, data)))
+        .otherwise(map_of(**problems)[F.col("outcome")])
     )
 
 

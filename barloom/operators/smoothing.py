@@ -56,7 +56,7 @@ def long_series_averages(
     # Identical rows are interchangeable; telling them apart lets a large run of them be split.
     points = points.withColumn("_copy", F.monotonically_increasing_id())
     numbered = number_rows(points, [series], [time, arrival, "price", "_copy"], "seq_no")
-    blocks = numbered.select(series, "seq_no", "price").withColumns(_block_position(F.col("seq_no")))
+    blocks = numbered.withColumns(_block_position(F.col("seq_no")))
 
     gaps = _gaps_within_blocks(_with_changes(blocks, series), [series])
     carried = gaps.join(_carried_gaps(gaps, series), [series, "_block"], "left")

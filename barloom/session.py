@@ -3,9 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
-from threading import Event
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -118,21 +117,31 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
 def map_concurrently(spark: SparkSession, work: Callable, items: Iterable, width: int = 8) -> list:
     """Apply ``work`` to each item, letting up to ``width`` of them submit Spark jobs at once.
 
-    The threads inherit the caller's job group, so cancelling it reaches all of them. After a
-    failure no further item is started.
+    The threads inherit the caller's job group. After a failure or an interrupt no further item is
+    started, and the Spark jobs of the running ones are cancelled until they have given up.
     """
-    failed = Event()
+    context, tag = spark.sparkContext, f"barloom-{uuid.uuid4().hex}"
+    failures: list[BaseException] = []
 
     def attempt(item):
+        context.addJobTag(tag)
         try:
-            return None if failed.is_set() else work(item)
-        except BaseException:
-            failed.set()
+            return None if failures else work(item)
+        except BaseException as failure:
+            failures.append(failure)
             raise
 
     with ThreadPoolExecutor(width) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            wait(futures, return_when=FIRST_EXCEPTION)
+        except BaseException as interrupt:
+            failures.append(interrupt)
+        while wait(futures, timeout=0.1).not_done:
+            context.cancelJobsWithTag(tag)
+    if failures:
+        raise failures[0]
+    return [future.result() for future in futures]
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable) -> list:

@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 from barloom.sources.schemas import UNREADABLE_LINE
 
+CSV_NULL = "\\N"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
-# With these options, rows come back from each format exactly as they were written.
+# With these options, rows come back from each format as they were written. The one exception is
+# a text that equals the mark for null in CSV.
 FORMAT_OPTIONS = {
     "parquet": {},
     "text": {},
@@ -19,7 +21,7 @@ FORMAT_OPTIONS = {
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "\\N",
+        "nullValue": CSV_NULL,
         # Files with quoted line breaks can't be split, so none of them may grow large.
         "maxRecordsPerFile": "2000000",
         **_MICROSECONDS,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.session import map_concurrently
 from barloom.settings import SOURCES, require_choice
-from barloom.sources.files import FORMAT_OPTIONS, Folder
+from barloom.sources.files import CSV_NULL, FORMAT_OPTIONS, Folder
 from barloom.sources.schemas import RAW_BARS
 from barloom.sources.tables import conform
 
@@ -66,7 +66,9 @@ class RawCache:
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The bars of a snapshot."""
         reader = self._spark.read.schema(RAW_BARS).options(**FORMAT_OPTIONS["csv"])
-        return reader.csv(self._folder / snapshot.name, mode="FAILFAST")
+        bars = reader.csv(self._folder / snapshot.name, mode="FAILFAST")
+        # Every bar has a ticker, so one that reads as null was spelled like the mark for it.
+        return bars.fillna({"ticker": CSV_NULL})
 
     def row_counts(self) -> Counter[date]:
         """The stored rows per access date, counted in the files."""

@@ -19,7 +19,8 @@ from barloom.sources.files import FORMAT_OPTIONS, Folder
 
 _PART = "part"
 _UNPARTITIONED = ""
-_TOKENS_KEPT = 10_000
+# Only recent changes are ever repeated, so older tokens are forgotten.
+_TOKENS_KEPT = 100
 
 
 @dataclass(frozen=True)
@@ -108,6 +109,11 @@ class StoredTable:
         """Add rows."""
         return self._change(rows, [], token)
 
+    def append_new(self, rows: DataFrame, key: str) -> "StoredTable":
+        """Add the rows whose key is not in the table yet."""
+        stored = self.read_or_empty(rows.schema).select(key)
+        return self.append(rows.join(stored, key, "left_anti").select(*rows.columns))
+
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> "StoredTable":
         """Replace the partitions that ``rows`` fall into, and empty those named in ``also``."""
         written = self._write(rows)

@@ -50,6 +50,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a Spark setting a value other than its default for a block."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 @contextmanager
 def stopped_at(table_name: str) -> Iterator[None]:
     """Expect the block to fail once it has written, but not committed, a change to a table."""

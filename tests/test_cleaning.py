@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barloom.operators import ordering
 from barloom.operators.cleaning import clean_observations, clean_panel
+from barloom.operators.joins import salted_join
 from barloom.operators.matrices import build_matrices
 from barloom.operators.quality import stage_counts, unusable_tickers
 from barloom.operators.quantiles import exact_quantiles, percentile_table
@@ -17,7 +18,7 @@ from barloom.plans.cleaning import winsor_bounds_approx
 from barloom.plans.inputs_sql import TRAIN_BARS, clean
 from barloom.session import small_frame
 from barloom.sources.tables import SchemaError
-from tests.builders import bar, day, feed, panel, random_walk, tuples
+from tests.builders import bar, day, feed, panel, random_walk, setting, tuples
 from tests.comparing import assert_within_rank_error, run_sql
 
 
@@ -86,6 +87,17 @@ def test_a_dominant_group_is_split_yet_folded_as_a_whole(spark):
         assert numbers[row.at] == len(earlier) + 1
 
 
+@pytest.mark.parametrize("how", ["left", "semi"])
+def test_a_salted_join_equals_the_plain_one_and_splits_the_hot_key(spark, how):
+    rows = spark.range(3000).selectExpr("id", "if(id % 2 = 0, 0, nullif(id % 50, 1)) AS key")
+    lookup = spark.range(30).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(rows, lookup.hint("merge"), "key", how, row_id="id")
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        tasks = joined.withColumn("task", F.spark_partition_id()).where("key = 0").select("task")
+        assert tasks.distinct().count() > 3
+
+
 @pytest.mark.parametrize(("size", "max_collected"), [(1, 100), (7, 100), (5000, 1000), (5000, 0)])
 def test_exact_quantiles_agree_with_numpy(spark, size, max_collected):
     values = np.random.default_rng(size).standard_cauchy(size)

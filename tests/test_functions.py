@@ -92,15 +92,17 @@ def test_only_one_complete_object_is_parsed(spark):
 
 def test_json_values_keep_their_types(spark):
     values = ["1.5", "2", "1e2", '"3"', "true", "null", "[1]"]
-    found = evaluate(spark, lambda text: documents.json_number(F.parse_json(text)), "string", values)
-    assert found == [1.5, 2.0, 100.0, None, None, None, None]
-    found = evaluate(spark, lambda text: documents.json_text(F.parse_json(text)), "string", values)
-    assert found == [None, None, None, "3", None, None, None]
+
+    def read_with(typed):
+        return evaluate(spark, lambda text: typed(F.parse_json(text)), "string", values)
+
+    assert read_with(documents.json_number) == [1.5, 2.0, 100.0, None, None, None, None]
+    assert read_with(documents.json_text) == [None, None, None, "3", None, None, None]
 
 
 def test_overrides_win_in_merged_maps(spark):
-    base = documents.text_map(a=F.lit("1"), b=F.lit("2"))
-    merged = documents.merge_maps(base, documents.text_map(b=F.lit("3")))
+    base = documents.map_of(a=F.lit("1"), b=F.lit("2"))
+    merged = documents.merge_maps(base, documents.map_of(b=F.lit("3")))
     assert spark.range(1).select(merged).first()[0] == {"a": "1", "b": "3"}
 
 

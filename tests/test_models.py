@@ -105,7 +105,8 @@ def test_models_without_test_rows_rank_by_id(rows, bundles):
 
 def test_a_bundle_predicts_exactly_like_the_model_it_came_from(spark):
     def examples(values):
-        given = small_frame(spark, [(x, math.sin(x)) for x in values], "rsi_14 double, label double")
+        points = [(value, math.sin(value)) for value in values]
+        given = small_frame(spark, points, "rsi_14 double, label double")
         return VectorAssembler(inputCols=["rsi_14"], outputCol="features").transform(given)
 
     model = replace(UNREGULARIZED, trees=3, depth=2).regressor().fit(examples(np.arange(12.0)))

@@ -74,7 +74,8 @@ def bars(spark):
 
 
 def test_every_body_gets_the_first_outcome_that_applies(spark):
-    decoded = decode_calls(calls(spark, *[body[:2] for body in BODIES])).orderBy("call_no").collect()
+    sent = calls(spark, *[body[:2] for body in BODIES])
+    decoded = decode_calls(sent).orderBy("call_no").collect()
     assert [row.outcome for row in decoded] == [body[2] for body in BODIES]
     fields = [(row.status, row.ticker, row.past_horizon, row.has_series) for row in decoded]
     assert fields[2:5] == [(200, "NA", 1, False), (200, "last", 1, False), (415, None, None, None)]
@@ -145,7 +146,8 @@ def test_unreadable_lines_of_request_files_are_set_aside(spark, workspace, tmp_p
 
 
 def test_payloads_served_and_read_back_equal_the_direct_forecast(spark, workspace, bars, bundles):
-    payloads = dict(tuples(inference.export_payloads(workspace, bars, NOW.date()), "ticker", "payload"))
+    exported = inference.export_payloads(workspace, bars, NOW.date())
+    payloads = dict(tuples(exported, "ticker", "payload"))
     assert json.loads(payloads["SHORT"]) == {
         "ticker": "SHORT",
         "series": {"date": DATES[2:20], "close": random_walk(20)[2:]},

@@ -3,6 +3,7 @@
 import math
 from datetime import datetime
 from pathlib import Path
+from threading import Event
 from unittest import mock
 
 import pytest
@@ -129,3 +130,17 @@ def test_no_further_work_starts_after_a_failure(spark):
     with pytest.raises(KeyError):
         map_concurrently(spark, work, range(5), width=1)
     assert work.call_count == 1
+
+
+def test_a_failure_cancels_the_jobs_of_the_other_items(spark):
+    started = Event()
+
+    def work(item):
+        if item == "failing":
+            started.wait()
+            raise KeyError(item)
+        started.set()
+        return spark.range(0, 10**12, numPartitions=10**4).agg(F.max(F.hash("id"))).first()
+
+    with pytest.raises(KeyError, match="failing"):
+        map_concurrently(spark, work, ["endless", "failing"])
