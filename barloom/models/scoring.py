@@ -4,6 +4,7 @@ Scoring needs no shuffle: the trees are broadcast, after a check of their size,
 walks its Arrow batches through them.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -19,6 +20,8 @@ from barloom.operators.targets import prediction_names
 from barloom.session import cut_lineage
 from barloom.settings import DEFAULT_MODEL, STEPS
 
+log = logging.getLogger(__name__)
+
 # A node takes about 22 bytes. The deepest preset gives at most 5.2 million nodes per bundle.
 MAX_BROADCAST_NODES = 8_000_000
 
@@ -115,6 +118,9 @@ def _predictions(
         raise ValueError(f"model {short[0]} predicts fewer than {steps} steps")
     shared = rows.sparkSession.sparkContext.broadcast([chain[:steps] for chain in chains.values()])
     names = features_in(rows)
+    for name, chain in chains.items():
+        if unbuilt := set(chain[0]["inputs"]).difference(names):
+            log.warning("model %s gets no %s and treats them as missing", name, sorted(unbuilt))
 
     @F.arrow_udf("array<double>")
     def walk_trees(model_no: pa.Array, *features: pa.Array) -> pa.Array:

@@ -99,7 +99,7 @@ def _decode(encoding: str | None, body: bytes | None, schema: T.StructType) -> d
         return {"outcome": "bad_encoding"}
     try:
         content = gzip.decompress(body) if encoding and body else body
-    except (OSError, EOFError, zlib.error):
+    except (OSError, EOFError, MemoryError, zlib.error):
         return {"outcome": "bad_gzip"}
     try:
         document = json.loads(content.decode(), parse_constant=_refuse) if content else {}

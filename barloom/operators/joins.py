@@ -15,7 +15,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id:
     on it. So one pass over the keys finds the frequent ones, of which there are at most as many
     as salts. Their rows are dealt out by ``row_id``, and only their lookup rows are repeated.
     """
-    salts = min(max(task_count(rows.sparkSession), 2), _MOST_SALTS)
+    salts = min(max(task_count(rows), 2), _MOST_SALTS)
     hashed = F.xxhash64(key)
     (frequent,) = rows.select(hashed.alias("hash")).freqItems(["hash"], 1 / salts).first()
     width = F.when(hashed.isin(frequent), salts).otherwise(1)

@@ -17,10 +17,8 @@ from barloom.sources.files import FORMAT_OPTIONS
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_PARTITION_SETTINGS = (
-    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
-    "spark.sql.shuffle.partitions",
-)
+# About half a million bars in Parquet.
+_INPUT_BYTES_PER_TASK = 8 << 20
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -86,10 +84,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a full-size shuffle has: the configured number, or else one per core."""
-    configured = (spark.conf.get(setting, None) for setting in _PARTITION_SETTINGS)
-    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))
+def task_count(rows: DataFrame) -> int:
+    """The tasks for heavy work on ``rows``: one per core, and more as their inputs grow.
+
+    The configured number of shuffle partitions is the upper limit.
+    """
+    spark = rows.sparkSession
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_TASK)
+    limit = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(wanted, int(limit or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -98,7 +103,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution joins partitions by their bytes and would leave such work to a few tasks,
     but it respects a stated number. Rows that are spread like this are not shuffled again.
     """
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
