@@ -21,7 +21,8 @@ from barloom.session import cut_lineage, fresh_folder, map_concurrently
 from barloom.settings import DEFAULT_MODEL, STEPS
 
 # Every tree level is one pass over the rows, so tasks must be large enough to be worth starting.
-_LEAST_ROWS_PER_TASK = 50_000
+# Steps that are fitted side by side share the cores, so their tasks are that much larger.
+_LEAST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 1_000_000
 _TREES_PER_CHECKPOINT = 3
 
@@ -59,6 +60,7 @@ class Boosting:
         )
 
 
+# The two presets that the experiment factor 'regularized' chooses between.
 REGULARIZED = Boosting(
     trees=100, depth=6, rate=0.05, row_share=0.8, input_share=0.8, min_leaf_rows=20
 )
@@ -123,7 +125,7 @@ def _laid_out(rows: DataFrame, steps: int) -> DataFrame:
     if count == 0:
         raise NoTrainingRows(steps)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(count / _LEAST_ROWS_PER_TASK))
+    busy = min(cores, math.ceil(count / (_LEAST_ROWS_PER_TASK * steps)))
     tasks = max(2, busy, math.ceil(count / _MOST_ROWS_PER_TASK))
     key = ("ticker", "bar_date")
     return cut_lineage(rows.repartition(tasks, *key).sortWithinPartitions(*key))

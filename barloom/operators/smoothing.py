@@ -54,6 +54,8 @@ def long_series_averages(
     points = rows.select(series, time, arrival, finite(price).alias("price"))
     points = points.dropna(subset=[series, time, "price"])
     # Identical rows are interchangeable; telling them apart lets a large run of them be split.
+    # The sort makes a repeated task hand out the same marks.
+    points = points.sortWithinPartitions(*points.columns)
     points = points.withColumn("_copy", F.monotonically_increasing_id())
     numbered = number_rows(points, [series], [time, arrival, "price", "_copy"], "seq_no")
     blocks = numbered.withColumns(_block_position(F.col("seq_no")))

@@ -13,7 +13,6 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # a text that equals the mark for null in CSV.
 FORMAT_OPTIONS = {
     "parquet": {},
-    "text": {},
     "json": {"columnNameOfCorruptRecord": UNREADABLE_LINE, **_MICROSECONDS},
     "csv": {
         "header": "true",
