@@ -39,6 +39,28 @@ def test_a_sample_is_archived_and_monitored_by_name(run, workspace):
     assert workspace.table("dev/monitoring/metrics").read().count() == 3
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("ingest-bulk", "bulk/bars"),
+        ("refresh-stores", "stores/features"),
+        ("answer", "requests/forecasts"),
+        ("serve", "service/responses"),
+    ],
+)
+def test_a_second_run_doubles_nothing(run, workspace, command, table):
+    run(command)
+    rows = workspace.table(table).read().count()
+    run(command)
+    assert workspace.table(table).read().count() == rows > 0
+
+
+def test_a_refused_fetch_ends_the_command_with_an_error(run):
+    for command in ("fetch", "weekly-cycle"):
+        with pytest.raises(SystemExit, match="refused"):
+            run(command, "--run-date", "2040-01-01")
+
+
 def test_promotion_switches(run):
     run("adopt-registry")
     shown = run("promote", "--no-candidate", "--no-require-better")

@@ -86,6 +86,13 @@ def test_the_cache_fetches_once_and_remembers_the_day(spark, workspace):
     assert tuples(cache.read(second), "bar_id", "close_price") == [(0, 1.0), (1, None)]
 
 
+def test_a_snapshot_keeps_every_spelling_of_a_ticker(spark, workspace):
+    tickers = ["", "A ", "\\N"]
+    cache = workspace.raw_cache("test", "feed")
+    snapshot = cache.store(panel(spark, dict.fromkeys(tickers, [1.0])), day(0))
+    assert [ticker for (ticker,) in tuples(cache.read(snapshot), "ticker")] == tickers
+
+
 def test_unfinished_snapshots_count_as_absent(spark, workspace):
     half_written = Path(workspace.path("test/raw/feed/2024-01-01-stopped"))
     half_written.mkdir(parents=True)
