@@ -84,15 +84,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of all that ``rows`` are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def task_count(rows: DataFrame) -> int:
     """The tasks for heavy work on ``rows``: one per core, and more as their inputs grow.
 
     The configured number of shuffle partitions is the upper limit.
     """
     spark = rows.sparkSession
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-    wanted = max(spark.sparkContext.defaultParallelism, input_bytes // _INPUT_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // _INPUT_BYTES_PER_TASK)
     limit = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return min(wanted, int(limit or spark.conf.get("spark.sql.shuffle.partitions")))
 
