@@ -2,6 +2,8 @@
 
 import os
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +22,7 @@ _MOST_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 2000
 _BLOCK_BYTES = 4 << 20
 # A tokenizer that gives these words the same ids alone and in one text ignores white space.
-_PROBE = "It's  one of\tthe 12 3 (odd) ;\n\n? cafés ́in\r\nNew York . "
+_PROBE = "It's  one of\tthe 12 3 (odd) ;\n\n? cafés \u0301in\r\nNew York . "
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -71,31 +73,32 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = [b"".join(self._ids(_PROBE.split()))] == self._ids([_PROBE])
-        self._known: dict[str, bytes] = {}
+        together, *apart = self._ids([_PROBE, *_PROBE.split()]).to_pylist()
+        self._by_word = b"".join(apart) == together
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": self._ids([])})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets between the texts."""
         if not self._by_word:
-            return unpack_arrays(pa.array(self._ids(texts.to_pylist()), pa.binary()), TOKEN)
+            return unpack_arrays(self._ids(texts.to_pylist()), TOKEN)
 
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.fromiter(self._ids(distinct[new].tolist()), object, len(new))
-        if len(self._known) < _MOST_REMEMBERED_WORDS:
-            self._known.update(zip(distinct[new], encoded[new], strict=True))
-
-        ids, offsets = unpack_arrays(pa.array(encoded, pa.binary()).take(words.indices), TOKEN)
+        ids, offsets = unpack_arrays(self._recall(words.dictionary).take(words.indices), TOKEN)
         return ids, offsets[split.offsets.to_numpy()]
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN).tobytes()
-            for start in range(0, len(texts), _WORDS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _WORDS_PER_CALL], add_special_tokens=False
-            )
-        ]
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are met for the first time are remembered."""
+        places = pc.index_in(self._known["word"], words)
+        met = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(words)), met, assume_unique=True)
+        learned = pa.table({"word": words.take(new), "ids": self._ids(words.take(new).to_pylist())})
+        both = pa.concat_tables([self._known.filter(places.is_valid()), learned])
+        if len(self._known) < _MOST_REMEMBERED_WORDS:
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        return both["ids"].combine_chunks().take(np.argsort(np.concatenate([met, new])))
+
+    def _ids(self, texts: list[str]) -> pa.Array:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = (one for some in batched(texts, _WORDS_PER_CALL) for one in encode(some))
+        return pa.array([np.array(one.ids, TOKEN).tobytes() for one in encodings], pa.binary())
