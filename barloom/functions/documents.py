@@ -1,5 +1,9 @@
 """Expressions for JSON documents that may be cut off or hold values of the wrong type."""
 
+import json
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,11 +13,19 @@ _END_MARK = "barloom:end-of-document"
 def parse_object(text: Column, ddl: str) -> Column:
     """Parse one complete JSON object into a struct; any other text gives null.
 
-    A field that doesn't fit its declared type becomes null without harming its neighbours.
-    Spark's parser stops after the first value, so the text is read as the first element of a
-    list: the closing mark is only reached if nothing trails the object.
+    A field that doesn't fit its declared type becomes null without harming its neighbours, and of
+    a repeated key the last value counts. Spark's parser refuses repeated keys, so the texts that it
+    refuses, and only those, get a second reading in Python.
+
+    The parser also stops after the first value. So the text is read as the first element of a
+    list, whose closing mark is only reached if nothing trails the object.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"body":'), text, F.lit(f'}},"{_END_MARK}"]')))
+
+    def in_list(body: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit('[{"body":'), body, F.lit(f'}},"{_END_MARK}"]')))
+
+    rewritten = F.arrow_udf(_without_repeated_keys, "string")(F.when(in_list(text).isNull(), text))
+    wrapped = in_list(F.coalesce(rewritten, text))
 
     def unwrap(pair: Column) -> Column:
         members = F.try_variant_get(pair, "$[0]", f"map<string, struct<{ddl}>>")
@@ -53,6 +65,17 @@ def with_parsed(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(parsed)))
 
 
+def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    def rewrite(text: bytes) -> str | None:
+        try:
+            return json.dumps(json.loads(text.decode()), allow_nan=False)
+        except (ValueError, RecursionError):
+            return None
+
+    given = texts.drop_null().cast(pa.binary()).to_pylist()
+    return pc.replace_with_mask(texts, texts.is_valid(), pa.array(map(rewrite, given), texts.type))
+
+
 def _bind(value: Column, use) -> Column:
     """Evaluate ``value`` once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -7,7 +7,9 @@ are parsed there too, since the service is stricter about JSON types than Spark'
 import gzip
 import json
 import zlib
+from types import NoneType
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -124,14 +126,23 @@ def _typed(value, wanted: T.DataType):
     if kind is T.StringType:
         # Half of a surrogate pair is valid JSON but no text; encoding refuses it.
         return value if value.isascii() else value.encode().decode()
-    if kind is T.DoubleType:
-        return float(value)
     if kind is T.IntegerType:
         return value if -(2**31) <= value < 2**31 else _refuse(value)
     if kind is T.ArrayType:
-        return [_typed(element, wanted.elementType) for element in value]
+        return _typed_list(value, type(wanted.elementType))
     return {field.name: _typed(value.get(field.name), field.dataType) for field in wanted}
 
 
+def _typed_list(values: list, kind: type) -> list | pa.Array:
+    """A list of strings or of numbers, checked as a whole and not element by element."""
+    found = set(map(type, values)) - {NoneType}
+    if not found <= _JSON_TYPES[kind]:
+        _refuse(values)
+    if kind is T.StringType:
+        _typed("".join(filter(None, values)), T.StringType())
+    # Arrow takes only integers that a double holds exactly, so numpy rounds them first.
+    return pa.array(np.array(values, float), from_pandas=True) if int in found else values
+
+
 def _refuse(value):
     raise ValueError(f"unexpected JSON value of type {type(value).__name__}")

@@ -82,6 +82,7 @@ def test_only_one_complete_object_is_parsed(spark):
     broken = ['{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1}, "b": 2', '{"a": 1}}]']
     others = ['[{"a": 1}]', "{'a': 1}", '{"a": NaN}', '"text"', "null", "", None]
     expected = {' {"a": 1, "z": []}\n': (1, None), '{"a": [], "b": "x"}': (None, "x")}
+    expected |= {'{"a": 1, "z": {"é": 1, "é": 2}, "a": 2}': (2, None), '{"a": 1, "a": 2} x': None}
     assert_maps(
         spark,
         lambda text: documents.parse_object(text, "a int, b string"),
