@@ -45,7 +45,7 @@ _OPTIONS = {
     "challenger": {**_SWITCHED_ON, "help": "offer each Challenger as Champion"},
     "require_better": {**_SWITCHED_ON, "help": "promote only with a lower test error"},
     "model_id": {"default": DEFAULT_MODEL},
-    "served_by": {"metavar": "LINE", "help": "use the model that this line serves in the env"},
+    "served_by": {"metavar": "LINE", "help": "offer the exported runs; this line sets 'default'"},
     "sample": {"required": True, "help": "the name of an archived sample"},
     "tickers": {"nargs": "+", "help": "default: all"},
     "horizon": {"type": int, "default": MONITORED_DAYS, "help": "the number of days to monitor"},
@@ -117,8 +117,12 @@ class Commands:
         rules = PromotionRules(candidate, challenger, require_better)
         return Registry(self._workspace).promote(datetime.now(UTC), rules)
 
+    def export_lineage(self) -> DataFrame:
+        """Write the lineage document of every alias in the registry."""
+        return Registry(self._workspace).export_lineage()
+
     def forecast(self, run_date: date, model_id: str, served_by: str | None, env: str) -> DataFrame:
-        """Forecast five business days for every ticker."""
+        """Forecast the model's horizon for every ticker."""
         bars, bundles = self._read("price_bars"), self._bundles(served_by, env)
         return inference.forecast_universe(self._workspace, bars, bundles, run_date, model_id)
 
@@ -200,7 +204,7 @@ class Commands:
 
     def _bundles(self, served_by: str | None, env: str) -> DataFrame:
         if served_by:
-            return Registry(self._workspace).serving_bundle(served_by, env)
+            return Registry(self._workspace).bundles_on_offer(served_by, env)
         return self._read("model_bundles")
 
 

@@ -75,5 +75,5 @@ def seasonal_terms(day: Column) -> dict[str, Column]:
 
 
 def quarter_of(day: str) -> Column:
-    """The first day of the quarter: the unit in which dated tables are stored and rewritten."""
+    """The first day of the quarter: the unit in which dated tables are stored and read."""
     return F.trunc(day, "quarter")

@@ -21,7 +21,7 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-def clip(value: Column, low: float | None, high: float | None) -> Column:
+def clip(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
     """Limit the value to a range. A null stays null, and a missing bound limits nothing."""
     return F.when(value < F.lit(low), low).when(value > F.lit(high), high).otherwise(value)
 

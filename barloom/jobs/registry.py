@@ -1,9 +1,9 @@
 """The stored model registry: runs, versions, exported bundles and promotion status."""
 
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,7 @@ from barloom.models.forecaster import ForecasterModel
 from barloom.operators.promotion import PromotionRules, decide_promotions
 from barloom.operators.registry import (
     CANDIDATE,
-    alias_holders,
+    alias_lineage,
     move_aliases,
     register_runs,
     winning_runs,
@@ -23,8 +23,9 @@ from barloom.operators.status import (
     record_promotions,
     resolve_environments,
 )
-from barloom.session import map_concurrently
+from barloom.session import cut_lineage, map_concurrently, small_frame
 from barloom.settings import DEFAULT_MODEL
+from barloom.sources.files import Folder
 from barloom.sources.schemas import EXPERIMENT_RUNS, MODEL_VERSIONS
 from barloom.sources.store import StoredTable
 from barloom.workspace import Workspace
@@ -85,28 +86,44 @@ class Registry:
         registered = register_runs(_rows(self.versions, MODEL_VERSIONS), winners, run_date, now)
         return self.versions.replace(registered).read()
 
+    def publish(self, model: ForecasterModel, run_id: str, registry_name: str, now: datetime) -> None:
+        """Log a model that was fitted outside a grid, make it the Candidate, and export it."""
+        spark, day, recipe = self._workspace.spark, now.date(), model.recipe
+        model.save(self.model_path(run_id))
+        params = [(name, str(getattr(recipe, name))) for name in ("lags", "steps", "calendar")]
+        started = as_utc(now).replace(tzinfo=None)
+        run = (run_id, registry_name, "published", day, started, "FINISHED", "active", params, [])
+        logged = small_frame(spark, [run], EXPERIMENT_RUNS)
+        self.runs.append(logged, token=run_id)
+        winner = logged.select("registry_name", "run_id")
+        self.versions.replace(register_runs(_rows(self.versions, MODEL_VERSIONS), winner, day, now))
+        self.export_candidate(registry_name)
+
     def export_candidate(self, registry_name: str) -> str:
         """Export the bundle of a line's Candidate, unless that was done; returns its run id."""
-        holders = alias_holders(_of_line(self.versions.read(), registry_name))
-        held = holders.where(F.col("alias") == CANDIDATE)
-        run = held.select("run_id", "model_version").join(self.runs.read(), "run_id").first()
-        if run is None:
+        held = self._lineage(registry_name).where(F.col("model_alias") == CANDIDATE).first()
+        if held is None or held.metadata is None:
             raise LookupError(f"{registry_name} has no Candidate; no run has a test error")
-        exported = self._workspace.table(f"runs/{run.run_id}")
-        if not exported.exists():
-            metadata = {
-                "run_id": run.run_id,
-                "run_info": {"_artifact_uri": exported.folder.path, "_status": run.run_status},
-                "tags": {"run_date": run.run_date and run.run_date.isoformat()},
-                "version": str(run.model_version),
-                "params": run.params,
-                "metrics": run.metrics,
-                "registry_name": registry_name,
-                "model_alias": CANDIDATE,
-            }
-            model = ForecasterModel.load(self._workspace.spark, self.model_path(run.run_id))
-            exported.replace(model.to_bundle(run.run_id, metadata))
-        return run.run_id
+        if not self.exported(held.run_id).exists():
+            model = ForecasterModel.load(self._workspace.spark, self.model_path(held.run_id))
+            model.export(self.exported(held.run_id), held.run_id, held.metadata)
+        return held.run_id
+
+    def exported(self, run_id: str) -> StoredTable:
+        """The table of a run's bundle, which need not exist."""
+        return self._workspace.table(f"runs/{run_id}")
+
+    def exported_runs(self) -> list[str]:
+        """The ids of all runs whose bundles were exported."""
+        names = Folder(self._workspace.spark, self._workspace.path("runs")).names()
+        return [run_id for run_id in names if self.exported(run_id).exists()]
+
+    def export_lineage(self) -> DataFrame:
+        """Write one line of JSON per registry and alias whose run is known, and report on all."""
+        lineage = cut_lineage(self._lineage())
+        documents = lineage.select(F.col("metadata").alias("value")).dropna()
+        self._workspace.table("registry/lineage", file_format="text").replace(documents)
+        return lineage
 
     def documents(self) -> DataFrame:
         """Every registry's status document, from the most trusted place that has a usable one."""
@@ -137,15 +154,40 @@ class Registry:
         self._carry_out_decisions()
         return self.decisions.read()
 
-    def serving_bundle(self, registry_name: str, env: str) -> DataFrame:
-        """The bundle that a line serves in an environment, under the id 'default'."""
+    def served_run(self, registry_name: str, env: str) -> Row:
+        """The ``run_id`` and ``bundle_uri`` that a line serves in an environment."""
         served = resolve_environments(_of_line(self.documents(), registry_name), [env]).first()
         if served is None or served.outcome != "ok":
             reason = served.outcome if served else "no_status"
             raise LookupError(f"{registry_name} serves no model in {env}: {reason}")
-        bundle = StoredTable(self._workspace.spark, served.bundle_uri).read()
+        return served
+
+    def serving_bundle(self, registry_name: str, env: str) -> DataFrame:
+        """The bundle that a line serves in an environment, under the id 'default'."""
+        location = self.served_run(registry_name, env).bundle_uri
+        bundle = StoredTable(self._workspace.spark, location).read()
         return bundle.withColumn("model_id", F.lit(DEFAULT_MODEL))
 
+    def bundles_on_offer(
+        self, registry_name: str, env: str, others: DataFrame | None = None
+    ) -> DataFrame:
+        """All that requests may name: 'default', every exported run, and some other bundles.
+
+        Paths come from the listing of exported runs and never from a request. Only the trees of the
+        bundles that a batch names are read.
+        """
+        offered = [self.serving_bundle(registry_name, env)]
+        if run_ids := self.exported_runs():
+            paths = [path for run_id in run_ids for path in self.exported(run_id).paths()]
+            offered.append(self._workspace.spark.read.parquet(*paths))
+        if others is not None:
+            offered.append(others.where(~F.col("model_id").isin(DEFAULT_MODEL, *run_ids)))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offered)
+
+    def _lineage(self, registry_name: str | None = None) -> DataFrame:
+        versions = _of_line(_rows(self.versions, MODEL_VERSIONS), registry_name)
+        return alias_lineage(versions, self._all_runs(), self._workspace.path("runs"))
+
     def _all_runs(self) -> DataFrame:
         own = _rows(self.runs, EXPERIMENT_RUNS)
         return own if self._other_runs is None else own.unionByName(self._other_runs)

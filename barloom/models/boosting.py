@@ -1,90 +1,98 @@
-"""Fitting the chain of boosted-tree regressors with Spark ML.
+"""Distributed histogram boosting of a chain of regressors.
 
-Step K learns from the features and the true returns of the steps before it. The steps therefore
-don't wait for each other and are fitted side by side.
+Step K learns from the features and the true targets of the steps before it. So no step waits for
+another: the rows are binned once, and every pass over them serves all steps.
+
+Trees don't wait for each other either. Each pass starts a new tree and adds one level to all that
+are still growing, which takes ``trees + depth`` passes in place of ``trees * depth``. A split is
+thus chosen before the deepest levels of the last few trees are known. Leaves are not affected:
+they are set from the exact residuals, once all earlier trees are finished.
+
+Samples follow from hashes of the rows' keys, and all sums are exact, so the same rows give the same
+model in any order and partitioning. The driver sees only sums by node and bin.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.functions.numbers import finite
 from barloom.models.bundles import as_bundle
+from barloom.models.growth import REGULARIZED, Boosting, GrowingTree
+from barloom.models.histograms import BINS, BLOCK_ROWS, UNIT, Block, Pass, added, advanced, measured
 from barloom.operators.features import feature_names
 from barloom.operators.targets import NoTrainingRows, target_names
-from barloom.session import cut_lineage, fresh_folder, map_concurrently
+from barloom.session import cut_lineage
 from barloom.settings import DEFAULT_MODEL, STEPS
 
-# Every tree level is one pass over the rows, so tasks must be large enough to be worth starting.
-# Steps that are fitted side by side share the cores, so their tasks are that much larger.
-_LEAST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 1_000_000
-_TREES_PER_CHECKPOINT = 3
+# A task's load is its rows times the steps. It must be worth starting once per pass.
+_LEAST_LOAD_PER_TASK = 30_000
+_MOST_LOAD_PER_TASK = 2_000_000
+_SUMS_MERGED_AT_ONCE = 16
+# Between two kept states, tasks catch up on the trees since the last one.
+_PASSES_PER_STATE = 6
+_PASSES_PER_CHECKPOINT = 4 * _PASSES_PER_STATE
+# Bin edges are chosen on a logarithmic grid, which bounds the counts that are collected.
+_GRID_PER_DOUBLING = 64
 
+_FIGURES = ("train_rows", "sampled_rows", "residual_sum")
 
-@dataclass(frozen=True)
-class Boosting:
-    """How one step is boosted on squared error.
 
-    Spark ML has no L1 or L2 penalty on leaf values. ``min_leaf_rows`` stands in for them: it
-    rules out the small leaves that those penalties would shrink. Spark ML also takes the first
-    tree at full weight instead of starting from the mean.
-    """
+def fit_trees(
+    train: DataFrame, inputs: Sequence[str], boosting: Boosting, steps: int = STEPS
+) -> DataFrame:
+    """Fit a chain on supervised rows, and return its nodes with the figures behind them.
 
-    trees: int
-    depth: int
-    rate: float
-    row_share: float
-    input_share: float
-    min_leaf_rows: int
-    seed: int = 42
-
-    def regressor(self) -> GBTRegressor:
-        """The Spark ML estimator with these settings."""
-        return GBTRegressor(
-            lossType="squared",
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            # Spark ML fits each tree to twice the residual, so half the step gives the rate.
-            stepSize=self.rate / 2,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(self.input_share) if self.input_share < 1 else "all",
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
-
-
-# The two presets that the experiment factor 'regularized' chooses between.
-REGULARIZED = Boosting(
-    trees=100, depth=6, rate=0.05, row_share=0.8, input_share=0.8, min_leaf_rows=20
-)
-UNREGULARIZED = Boosting(
-    trees=500, depth=10, rate=0.05, row_share=1.0, input_share=1.0, min_leaf_rows=1
-)
+    A step predicts its ``base_value`` plus the leaves reached. ``train_rows`` counts the rows that
+    reach a node, ``sampled_rows`` those that its tree drew, and ``residual_sum`` is theirs.
+    """
+    targets = target_names(steps)
+    columns = [*inputs, *targets[:-1]]
+    rows = cut_lineage(train.select(F.xxhash64("ticker", "bar_date").alias("key"), *inputs, *targets))
+    scales = _Scales.of(rows, targets)
+    edges = _bin_edges(rows, columns)
+    blocks = _blocks(rows, dict(zip(columns, edges, strict=True)), targets, scales)
+
+    trees = []
+    for (number, step), routes, figures in _grow(blocks, boosting, len(inputs), scales.units):
+        splits = {name: routes[name] for name in ("inputs", "lefts", "values")}
+        thresholds = edges[routes["inputs"], np.minimum(routes["cuts"], BINS - 2)]
+        trees.append({"step": step + 1, "tree": number, "below": thresholds, **splits, **figures})
+    table = train.sparkSession.createDataFrame(pa.Table.from_pylist(trees))
+
+    nodes = F.posexplode(F.arrays_zip(*table.columns[2:])).alias("node", "own")
+    step, left = F.col("step").cast("int"), F.col("own.lefts")
+    is_split = left != F.col("node")
+    return cut_lineage(table).select("step", "tree", nodes).select(
+        step,
+        F.col("tree").cast("int"),
+        "node",
+        F.when(is_split, F.get(F.lit(columns), "own.inputs")).alias("feature"),
+        F.when(is_split, F.col("own.below")).alias("threshold"),
+        F.when(is_split, left).alias("yes_node"),
+        F.when(is_split, left + 1).alias("no_node"),
+        F.when(is_split, left + 1).alias("missing_node"),
+        F.when(~is_split, F.col("own.values")).alias("leaf"),
+        *[F.col("own")[name].alias(name) for name in _FIGURES],
+        F.get(F.lit(scales.means), step - 1).alias("base_value"),
+    )
 
 
 def fit_nodes(
     train: DataFrame, inputs: Sequence[str], boosting: Boosting, steps: int = STEPS
 ) -> DataFrame:
-    """Fit a chain on supervised rows and return the nodes of all its trees."""
-    spark, targets = train.sparkSession, target_names(steps)
-    rows = _laid_out(train.select("ticker", "bar_date", *inputs, *targets), steps)
-
-    def fit_step(step: int) -> DataFrame:
-        seen = [*inputs, *targets[: step - 1]]
-        vectors = VectorAssembler(inputCols=seen, outputCol="features").transform(rows)
-        # The lineage travels with each of the many jobs of a fit, so it is kept short.
-        examples = cut_lineage(vectors.select("features", F.col(targets[step - 1]).alias("label")))
-        return tree_nodes(spark, boosting.regressor().fit(examples), step, seen)
-
-    fitted = map_concurrently(spark, fit_step, range(1, steps + 1))
-    return cut_lineage(reduce(DataFrame.unionByName, fitted))
+    """Fit a chain and return its nodes for a bundle: the first tree's leaves hold the base value."""
+    leaf = F.col("leaf") + F.when(F.col("tree") == 0, F.col("base_value")).otherwise(0.0)
+    fitted = fit_trees(train, inputs, boosting, steps)
+    return fitted.withColumn("leaf", leaf).drop(*_FIGURES, "base_value")
 
 
 def fit_bundle(train: DataFrame, boosting: Boosting = REGULARIZED, steps: int = STEPS) -> DataFrame:
@@ -93,39 +101,116 @@ def fit_bundle(train: DataFrame, boosting: Boosting = REGULARIZED, steps: int =
     return as_bundle(fit_nodes(train, inputs, boosting, steps), DEFAULT_MODEL, inputs)
 
 
-def tree_nodes(
-    spark: SparkSession, model: GBTRegressionModel, step: int, inputs: Sequence[str]
-) -> DataFrame:
-    """The trees of a fitted model as bundle nodes, taken from the tables that it saves."""
-    folder = fresh_folder(spark, "trees")
-    model.write().session(spark).save(folder)
-    saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-
-    splits = F.col("leftChild") >= 0
-    # Spark ML goes left at or below its threshold, a bundle strictly below: take the next double.
-    at_most = F.get("split.leftCategoriesOrThreshold", 0)
-    below = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), at_most).cast("double")
-    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in model.treeWeights)})")
-    return saved.select(
-        F.lit(step).alias("step"),
-        F.col("treeID").alias("tree"),
-        F.col("id").alias("node"),
-        F.get(F.lit(list(inputs)), "split.featureIndex").alias("feature"),
-        F.when(splits, below).alias("threshold"),
-        F.when(splits, F.col("leftChild")).alias("yes_node"),
-        F.when(splits, F.col("rightChild")).alias("no_node"),
-        F.when(splits, F.col("rightChild")).alias("missing_node"),
-        F.when(~splits, F.col("prediction") * F.get(weights, "treeID")).alias("leaf"),
+class _Scales(NamedTuple):
+    """The number of rows, and per step the target's mean and the unit of its residuals."""
+
+    rows: int
+    means: list[float]
+    units: list[float]
+
+    @classmethod
+    def of(cls, rows: DataFrame, targets: Sequence[str]) -> "_Scales":
+        moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in targets]
+        count, *moments = rows.agg(F.count("*"), *moments).first()
+        if count == 0:
+            raise NoTrainingRows(len(targets))
+        mean, deviation = np.array(moments, float).T
+        if not np.isfinite(deviation).all():
+            raise ValueError("the targets must be finite")
+        units = np.ldexp(UNIT, np.frexp(deviation)[1])
+        # The last digits of a mean depend on the order of its sum, so they are rounded off.
+        grain = units * 2.0**-30
+        return cls(count, (np.rint(mean / grain) * grain).tolist(), units.tolist())
+
+
+def _bin_edges(rows: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """Per column, the ascending values at which bins of about equally many rows start."""
+    value = F.col("value")
+    exponent = F.floor(F.signum(value) * F.log2(F.abs(value)) * _GRID_PER_DOUBLING)
+    rounded_down = F.signum(value) * F.pow(2, F.signum(value) * exponent / _GRID_PER_DOUBLING)
+    cells = (
+        rows.select(F.posexplode(F.array(*map(finite, columns))).alias("column", "value"))
+        .dropna()
+        .groupBy("column", F.zeroifnull(rounded_down).alias("start"))
+        .count()
+        .toArrow()
+        .sort_by("start")
     )
-
-
-def _laid_out(rows: DataFrame, steps: int) -> DataFrame:
-    """Spread the rows evenly and in a fixed order, so that the seed decides the row samples."""
-    count = rows.count()
-    if count == 0:
-        raise NoTrainingRows(steps)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    busy = min(cores, math.ceil(count / (_LEAST_ROWS_PER_TASK * steps)))
-    tasks = max(2, busy, math.ceil(count / _MOST_ROWS_PER_TASK))
-    key = ("ticker", "bar_date")
-    return cut_lineage(rows.repartition(tasks, *key).sortWithinPartitions(*key))
+    edges = np.full((len(columns), BINS - 1), np.inf)
+    for number, own_edges in enumerate(edges):
+        own = cells.filter(cells["column"].to_numpy() == number)
+        starts, passed = own["start"].to_numpy(), np.cumsum(own["count"].to_numpy())
+        if len(starts) > BINS:
+            ends = np.unique(np.searchsorted(passed, np.arange(1, BINS) / BINS * passed[-1]))
+            starts = starts[np.unique([0, *np.minimum(ends + 1, len(starts) - 1)])]
+        own_edges[: len(starts[1:])] = starts[1:]
+    return edges
+
+
+def _blocks(
+    rows: DataFrame, edges: dict[str, np.ndarray], targets: Sequence[str], scales: _Scales
+) -> RDD:
+    """The binned rows. They are an RDD because planning a query would cost more than a pass."""
+    means = dict(zip(targets, scales.means, strict=True))
+
+    def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        bins = [np.searchsorted(own, table[name].to_numpy(), "right") for name, own in edges.items()]
+        residuals = np.array([table[name].to_numpy() - mean for name, mean in means.items()])
+        keys = table["key"].to_numpy().view(np.uint64)
+        made = Block(keys=keys, bins=np.array(bins, np.uint8), residuals=residuals, places={}, now=0)
+        return pa.record_batch({"block": [pickle.dumps(made)]})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            for part in pa.Table.from_batches([batch]).to_batches(BLOCK_ROWS):
+                if sum(map(len, held)) + len(part) > BLOCK_ROWS:
+                    yield block(held)
+                    held = []
+                held.append(part)
+        if held:
+            yield block(held)
+
+    load, cores = scales.rows * len(targets), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(2, min(cores, load // _LEAST_LOAD_PER_TASK), load // _MOST_LOAD_PER_TASK)
+    packed = rows.repartition(tasks, "key").mapInArrow(gather, "block binary")
+    return packed.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _grow(blocks: RDD, boosting: Boosting, inputs: int, units: list[float]) -> Iterator[tuple]:
+    """Run all passes, and yield the key, routes and figures of each tree as it is finished."""
+    merge_depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _SUMS_MERGED_AT_ONCE))
+    trees: dict[tuple[int, int], GrowingTree] = {}
+    try:
+        for now in range(boosting.trees + boosting.depth):
+            if now < boosting.trees:
+                for step, unit in enumerate(units):
+                    trees[now, step] = GrowingTree(boosting, now, step, inputs + step, unit)
+            routes = {key: tree.routes for key, tree in trees.items()}
+            plan, earlier = Pass(now, boosting.depth, boosting.row_share, units, routes), blocks
+
+            if now % _PASSES_PER_STATE == 0:
+                blocks = blocks.map(partial(advanced, plan=plan)).persist(StorageLevel.MEMORY_AND_DISK)
+                if now % _PASSES_PER_CHECKPOINT == 0:
+                    blocks.checkpoint()
+                trees = {key: tree for key, tree in trees.items() if now - key[0] <= boosting.depth}
+                plan = plan._replace(trees={key: routes[key] for key in trees})
+            sums = blocks.mapPartitions(partial(_sums, plan=plan)).treeReduce(added, merge_depth)
+            if blocks is not earlier:
+                earlier.unpersist()
+
+            for key, parts in sums.items():
+                if now - key[0] < boosting.depth:
+                    trees[key].split(*parts)
+                else:
+                    figures = trees[key].finish(*parts)
+                    yield key, trees[key].routes, figures
+    finally:
+        blocks.unpersist()
+
+
+def _sums(blocks: Iterator[Block], plan: Pass) -> Iterator[dict]:
+    each = (measured(advanced(block, plan), plan) for block in blocks)
+    if (first := next(each, None)) is not None:
+        yield reduce(added, each, first)

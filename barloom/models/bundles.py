@@ -1,12 +1,15 @@
-"""Model bundles: one row with a chain's inputs, its trees and a JSON note on where it came from."""
+"""Model bundles: a chain's inputs, trees and recipe, and a JSON note on where it came from.
+
+A bundle may be one row, or several with the same ``model_id`` that each hold a part of its nodes.
+"""
 
-import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.documents import parse_object, with_parsed
+from barloom.models.recipe import Recipe
 
 NOT_AVAILABLE = "NA"
 
@@ -27,20 +30,53 @@ LINEAGE_COLUMNS = (*_LINEAGE_PATHS, "params")
 
 
 def as_bundle(
-    nodes: DataFrame, model_id: str, inputs: Sequence[str], metadata: dict | None = None
+    nodes: DataFrame,
+    model_id: str,
+    inputs: Sequence[str],
+    metadata: str | None = None,
+    recipe: Recipe = Recipe(),
 ) -> DataFrame:
-    """Pack a chain's nodes into a bundle. Its tree count and depth bound their number."""
-    return nodes.agg(F.collect_list(F.struct("*")).alias("nodes")).select(
+    """Pack a chain's nodes into a bundle with one row per tree."""
+    trees = nodes.groupBy("step", "tree").agg(F.collect_list(F.struct("*")).alias("nodes"))
+    return trees.select(
         F.lit(model_id).alias("model_id"),
         F.lit(list(inputs)).alias("feature_names"),
-        F.lit(metadata and json.dumps(metadata)).cast("string").alias("metadata"),
+        F.lit(metadata).cast("string").alias("metadata"),
         "nodes",
+        F.lit(recipe.to_json()).alias("recipe"),
     )
 
 
+def catalog(bundles: DataFrame, *columns: str) -> DataFrame:
+    """One row per bundle, with its id and some columns other than its nodes."""
+    return bundles.select("model_id", *columns).distinct()
+
+
+def recipes_of(bundles: DataFrame, model_ids: Sequence[str]) -> dict[str, Recipe]:
+    """The recipe of each named bundle; the default one where it states none."""
+    stated = {}
+    if "recipe" in bundles.columns:
+        wanted = bundles.where(F.col("model_id").isin(list(model_ids)))
+        stated = dict(catalog(wanted, "recipe").collect())
+    return {model_id: Recipe.from_json(stated.get(model_id)) for model_id in model_ids}
+
+
+def recipe_of(bundles: DataFrame, model_id: str) -> Recipe:
+    """The recipe of one bundle."""
+    return recipes_of(bundles, [model_id])[model_id]
+
+
+def predicts_returns(bundles: DataFrame) -> Column:
+    """Whether a bundle's target is the return, so that prices follow from its predictions."""
+    if "recipe" not in bundles.columns:
+        return F.lit(True)
+    return F.ifnull(F.get_json_object("recipe", "$.target") == Recipe.target, F.lit(True))
+
+
 def model_lineage(bundles: DataFrame) -> DataFrame:
     """Per bundle, the text fields that responses carry about it; 'NA' for what is unknown."""
-    parsed = with_parsed(bundles, "note", parse_object(F.col("metadata"), _METADATA))
+    note = parse_object(F.col("metadata"), _METADATA)
+    parsed = with_parsed(catalog(bundles, "metadata"), "note", note)
     pairs = F.transform(
         F.sort_array(F.map_entries("note.params")),
         lambda entry: F.concat(entry.key, F.lit("="), F.ifnull(entry.value, F.lit(NOT_AVAILABLE))),

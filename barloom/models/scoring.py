@@ -10,10 +10,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.documents import map_of
+from barloom.functions.numbers import nan_to_null
 from barloom.models.trees import Ensemble, leaf_values, link_chain, predict_chain
 from barloom.operators.features import features_in
 from barloom.operators.targets import prediction_names
@@ -27,11 +29,17 @@ MAX_BROADCAST_NODES = 8_000_000
 
 
 def predict(
-    rows: DataFrame, bundles: DataFrame, model_id: str = DEFAULT_MODEL, steps: int = STEPS
+    rows: DataFrame,
+    bundles: DataFrame,
+    model_id: str = DEFAULT_MODEL,
+    steps: int = STEPS,
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``pred_step_1`` to ``pred_step_<steps>`` as predicted by one bundle."""
+    """Add ``pred_step_1`` to ``pred_step_<steps>`` by one bundle, from features and ``also``."""
     (chains,) = _load_chains(bundles, [model_id], MAX_BROADCAST_NODES)
-    predicted = _predictions(rows, chains, steps, F.lit(model_id))
+    if len(chains[model_id]) < steps:
+        raise ValueError(f"model {model_id} predicts fewer than {steps} steps")
+    predicted = _predictions(rows, chains, steps, F.lit(model_id), also)
     return _spread_steps(rows.withColumn("_predicted", predicted), steps)
 
 
@@ -44,7 +52,8 @@ def predict_by_row(
 ) -> DataFrame:
     """Add the predictions of the bundle that each row names in ``model_id``.
 
-    Bundles that are too large for one broadcast together are applied in turns.
+    Steps beyond a bundle's last are null. Bundles that are too large for one broadcast together are
+    applied in turns.
     """
     scored = rows.withColumn("_predicted", F.lit(None).cast("array<double>"))
     for turn, chains in enumerate(_load_chains(bundles, model_ids, max_nodes)):
@@ -89,7 +98,7 @@ def _load_chains(
 ) -> Iterator[dict[str, list[Ensemble]]]:
     """Load the named bundles in groups of at most ``max_nodes`` nodes."""
     wanted = bundles.where(F.col("model_id").isin(list(model_ids)))
-    sizes = dict(wanted.select("model_id", F.size(F.col("nodes.node"))).collect())
+    sizes = dict(wanted.groupBy("model_id").agg(F.sum(F.size("nodes.node"))).collect())
     if unknown := set(model_ids).difference(sizes):
         raise LookupError(f"no model bundle named {', '.join(sorted(unknown))}")
 
@@ -104,20 +113,23 @@ def _load_chains(
 
     for group in groups:
         table = wanted.where(F.col("model_id").isin(group)).select("model_id", "nodes").toArrow()
+        parts = {name: table.filter(pc.equal(table["model_id"], name))["nodes"] for name in group}
         yield {
-            model_id.as_py(): link_chain(pa.Table.from_struct_array(nodes.values))
-            for model_id, nodes in zip(table["model_id"], table["nodes"], strict=True)
+            name: link_chain(pa.Table.from_struct_array(pc.list_flatten(nodes)))
+            for name, nodes in parts.items()
         }
 
 
 def _predictions(
-    rows: DataFrame, chains: dict[str, list[Ensemble]], steps: int, model_id: Column
+    rows: DataFrame,
+    chains: dict[str, list[Ensemble]],
+    steps: int,
+    model_id: Column,
+    also: Sequence[str] = (),
 ) -> Column:
     """An array of ``steps`` predictions, or null for rows whose model is not in ``chains``."""
-    if short := [name for name, chain in chains.items() if len(chain) < steps]:
-        raise ValueError(f"model {short[0]} predicts fewer than {steps} steps")
     shared = rows.sparkSession.sparkContext.broadcast([chain[:steps] for chain in chains.values()])
-    names = features_in(rows)
+    names = list(dict.fromkeys([*features_in(rows), *also]))
     for name, chain in chains.items():
         if unbuilt := set(chain[0]["inputs"]).difference(names):
             log.warning("model %s gets no %s and treats them as missing", name, sorted(unbuilt))
@@ -125,19 +137,20 @@ def _predictions(
     @F.arrow_udf("array<double>")
     def walk_trees(model_no: pa.Array, *features: pa.Array) -> pa.Array:
         columns, model_of_row = _as_numpy(names, features), model_no.to_numpy()
-        result = np.zeros((len(model_no), steps))
+        result = np.full((len(model_no), steps), np.nan)
         for number in np.unique(model_of_row[model_of_row > 0]):
             own = np.flatnonzero(model_of_row == number)
             own_columns = {name: values[own] for name, values in columns.items()}
             chain = shared.value[number - 1]
-            result[own] = np.column_stack(predict_chain(chain, own_columns, len(own)))
+            result[own, : len(chain)] = np.column_stack(predict_chain(chain, own_columns, len(own)))
         return _as_lists(result, absent=model_of_row == 0)
 
     return walk_trees(F.zeroifnull(F.array_position(F.lit(list(chains)), model_id)), *names)
 
 
 def _spread_steps(scored: DataFrame, steps: int) -> DataFrame:
-    columns = {name: F.col("_predicted")[i] for i, name in enumerate(prediction_names(steps))}
+    places = enumerate(prediction_names(steps))
+    columns = {name: nan_to_null(F.col("_predicted")[place]) for place, name in places}
     return scored.withColumns(columns).drop("_predicted")
 
 

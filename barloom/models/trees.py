@@ -6,6 +6,9 @@ from typing import TypedDict
 import numpy as np
 import pyarrow as pa
 
+# Deciding a split for all rows costs about a twelfth of moving all rows down one level.
+_SPLITS_PER_LEVEL = 12
+
 
 class Tree(TypedDict):
     """One tree, its nodes renumbered from 0 without gaps."""
@@ -15,6 +18,7 @@ class Tree(TypedDict):
     thresholds: np.ndarray
     # The value of every node; only those of the leaves are ever read.
     values: np.ndarray
+    depth: int
 
 
 class Ensemble(TypedDict):
@@ -44,23 +48,47 @@ def predict_chain(
 def leaf_values(
     ensemble: Ensemble, columns: Mapping[str, np.ndarray], count: int
 ) -> Iterator[np.ndarray]:
-    """Per tree, the value of the leaf that each row reaches. Absent inputs and NaN are missing.
+    """Per tree, the value of the leaf that each row reaches. Absent inputs and NaN are missing."""
+    inputs = np.array([columns.get(name, np.full(count, np.nan)) for name in ensemble["inputs"]])
+    gaps = [gap if gap.any() else None for gap in np.isnan(inputs)]
+    has_gaps = any(gap is not None for gap in gaps)
+    for tree in ensemble["trees"]:
+        is_bushy = len(tree["splits"]) > _SPLITS_PER_LEVEL * tree["depth"]
+        leaves = _descend(tree, inputs, has_gaps) if is_bushy else _choose(tree, inputs, gaps)
+        yield np.broadcast_to(tree["values"].take(leaves), count)
+
 
-    Rows don't descend one by one. Each split chooses, for the whole batch, between the leaves
-    that its children lead to: one comparison and some arithmetic on bytes, without a branch.
+def _choose(tree: Tree, inputs: np.ndarray, gaps: list) -> np.ndarray:
+    """Let each split choose, for the whole batch, between the leaves that its children lead to.
+
+    That is one comparison and some arithmetic on bytes per split, without a branch.
     """
-    inputs = [columns.get(name, np.full(count, np.nan)) for name in ensemble["inputs"]]
-    gaps = [gap if gap.any() else None for gap in map(np.isnan, inputs)]
-    for tree in ensemble["trees"]:
-        size = len(tree["values"])
-        leads_to = list(np.arange(size, dtype=np.min_scalar_type(size)))
-        for split, threshold in zip(tree["splits"].tolist(), tree["thresholds"], strict=True):
-            node, tested, yes, no, missing = split
-            below = (inputs[tested] < threshold).view(np.uint8)
-            leads_to[node] = leads_to[no] ^ (below * (leads_to[yes] ^ leads_to[no]))
-            if gaps[tested] is not None:
-                leads_to[node] = np.where(gaps[tested], leads_to[missing], leads_to[node])
-        yield np.broadcast_to(tree["values"].take(leads_to[0]), count)
+    size = len(tree["values"])
+    leads_to = list(np.arange(size, dtype=np.min_scalar_type(size)))
+    for split, threshold in zip(tree["splits"].tolist(), tree["thresholds"], strict=True):
+        node, tested, yes, no, missing = split
+        below = (inputs[tested] < threshold).view(np.uint8)
+        leads_to[node] = leads_to[no] ^ (below * (leads_to[yes] ^ leads_to[no]))
+        if gaps[tested] is not None:
+            leads_to[node] = np.where(gaps[tested], leads_to[missing], leads_to[node])
+    return leads_to[0]
+
+
+def _descend(tree: Tree, inputs: np.ndarray, has_gaps: bool) -> np.ndarray:
+    """Move all rows down level by level; a leaf leads to itself."""
+    size, count, nodes = len(tree["values"]), inputs.shape[1], tree["splits"][:, 0]
+    starts, thresholds = np.zeros(size, np.intp), np.zeros(size)
+    starts[nodes], thresholds[nodes] = tree["splits"][:, 1] * count, tree["thresholds"]
+    # Three ways on from every node: no, yes and missing.
+    ways = np.repeat(np.arange(size), 3).reshape(size, 3)
+    ways[nodes] = tree["splits"][:, [3, 2, 4]]
+
+    rows, at = np.arange(count), np.zeros(count, np.intp)
+    for _ in range(tree["depth"]):
+        values = inputs.take(starts.take(at) + rows)
+        way = at * 3 + (values < thresholds.take(at))
+        at = ways.take(way + 2 * np.isnan(values) if has_gaps else way)
+    return at
 
 
 def _link_ensemble(nodes: pa.Table) -> Ensemble:
@@ -98,4 +126,5 @@ def _link_tree(nodes: Mapping[str, np.ndarray]) -> Tree:
         splits=np.column_stack([splits, nodes["input"][splits], children[splits]]).astype(np.int32),
         thresholds=nodes["threshold"][splits],
         values=nodes["leaf"],
+        depth=int(depth.max()),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.documents import with_parsed
 from barloom.functions.numbers import finite
+from barloom.operators.joins import lookup_table
 
 try:
     import yaml
@@ -82,9 +83,10 @@ def pending_combinations(runs: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     setting = F.transform("factors.name", lambda factor: F.try_element_at("params", factor))
     dated = runs.withColumn("training_day", F.to_date("started_at"))
-    tried = dated.where(finished).join(parsed, "config_name").withColumn("setting", setting)
+    configs = lookup_table(parsed)
+    tried = dated.where(finished).join(configs, "config_name").withColumn("setting", setting)
 
-    grids = expand_grids(parsed).withColumn("setting", F.map_values("levels"))
+    grids = lookup_table(expand_grids(parsed).withColumn("setting", F.map_values("levels")))
     pending = (
         dated.select(training)
         .distinct()

@@ -122,13 +122,16 @@ def build_features(
     return complete_rows(with_indicators(clean, by, lags), lags, calendar)
 
 
-def build_features_since(clean: DataFrame, first_day: Column, by: Sequence[str]) -> DataFrame:
+def build_features_since(
+    clean: DataFrame, first_day: Column, by: Sequence[str] = BY_TICKER, lags: int = LAGS
+) -> DataFrame:
     """The feature panel from each series' ``first_day`` on.
 
     Only the exponential averages go through the whole history. The windows, which cost more, get
     just the rows that can reach that day.
     """
-    reach = F.lead("bar_date", LONGEST_WINDOW - 1).over(by_day(by))
+    reach = F.lead("bar_date", max(LONGEST_WINDOW - 1, lags)).over(by_day(by))
     averaged = with_averages(clean, by).withColumn("_too_early", reach < first_day)
     needed = averaged.where("_too_early IS NOT TRUE").drop("_too_early")
-    return complete_rows(with_trailing_indicators(needed, by)).where(F.col("bar_date") >= first_day)
+    features = complete_rows(with_trailing_indicators(needed, by, lags), lags)
+    return features.where(F.col("bar_date") >= first_day)

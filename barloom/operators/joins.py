@@ -1,25 +1,46 @@
-"""A join that stays balanced when one key holds much of the table."""
+"""Joins that stay balanced when one key holds much of the table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.session import task_count
+from barloom.session import cut_lineage, task_count
+
+MAX_BROADCAST_BYTES = 32 << 20
 
+_BYTES_BESIDE_A_ROW = 32
 _MOST_SALTS = 1000
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, row_id: str) -> DataFrame:
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, and mark it for broadcast if its measured size allows.
+
+    A larger one is joined by a shuffle. As a stored table it lets adaptive execution split the
+    hot keys of the other side, which an aggregation on the join key would prevent.
+    """
+    stored = cut_lineage(rows)
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_BESIDE_A_ROW
+    (size,) = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored.hint("merge")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str, row_id: str
+) -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``; ``how`` is 'inner', 'left' or 'semi'.
 
     Adaptive execution can't split a hot key if the other side comes straight from an aggregation
     on it. So one pass over the keys finds the frequent ones, of which there are at most as many
     as salts. Their rows are dealt out by ``row_id``, and only their lookup rows are repeated.
+    Keys with nulls are dealt out in the same way.
     """
     salts = min(max(task_count(rows), 2), _MOST_SALTS)
-    hashed = F.xxhash64(key)
+    keys = [key] if isinstance(key, str) else list(key)
+    hashed = F.xxhash64(*keys)
     (frequent,) = rows.select(hashed.alias("hash")).freqItems(["hash"], 1 / salts).first()
     width = F.when(hashed.isin(frequent), salts).otherwise(1)
 
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), width))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -34,20 +34,21 @@ def clean_sides(bars: DataFrame, ratio: float = TRAIN_RATIO) -> tuple[DataFrame,
 
 
 def build_matrices(
-    bars: DataFrame, ratio: float = TRAIN_RATIO, lags: int = LAGS, steps: int = STEPS
+    bars: DataFrame,
+    ratio: float = TRAIN_RATIO,
+    lags: int = LAGS,
+    steps: int = STEPS,
+    winsorize: bool = True,
 ) -> Matrices:
     """Split, clean and clip raw bars, then build features and targets on each side."""
-    clean, caps = clean_sides(bars, ratio)
+    if winsorize:
+        clean, caps = clean_sides(bars, ratio)
+    else:
+        clean, caps = clean_panel(split_by_date(bars, ratio), BY_TICKER_AND_SIDE), Caps()
     rows = build_supervised(caps.apply(clean), BY_TICKER_AND_SIDE, lags=lags, steps=steps)
     return Matrices(rows, caps)
 
 
-def unclipped_rows(bars: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
-    """The matrices of a forecaster that doesn't winsorize."""
-    clean = clean_panel(split_by_date(bars, ratio), BY_TICKER_AND_SIDE)
-    return build_supervised(clean, BY_TICKER_AND_SIDE)
-
-
 def learn_scales(train: DataFrame) -> DataFrame:
     """The mean and population deviation of each feature that needs scaling, one row each."""
 

@@ -1,12 +1,14 @@
 """The model registry as a table: versions per model line, and the aliases that they hold."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import utc_literal
-from barloom.operators.experiments import best_runs
+from barloom.functions.numbers import finite
+from barloom.operators.experiments import TEST_ERROR, best_runs, metric
 from barloom.operators.joins import salted_join
 
 CANDIDATE, CHALLENGER, CHAMPION = "Candidate", "Challenger", "Champion"
@@ -14,15 +16,62 @@ ALIASES = (CANDIDATE, CHALLENGER, CHAMPION)
 APPROVED = "approved"
 
 
-def alias_holders(versions: DataFrame) -> DataFrame:
-    """Per registry and ``alias``, the highest version that lists it, with its run."""
-    listed = versions.withColumn("alias", F.explode("aliases")).where(F.col("alias").isin(*ALIASES))
+def alias_holders(versions: DataFrame, aliases: Sequence[str] | None = ALIASES) -> DataFrame:
+    """Per registry and ``alias``, the highest version that lists it, with its run. None is all."""
+    wanted = F.isnotnull("alias") if aliases is None else F.col("alias").isin(*aliases)
+    listed = versions.withColumn("alias", F.explode("aliases")).where(wanted)
     return listed.groupBy("registry_name", "alias").agg(
         F.max("model_version").alias("model_version"),
         F.max_by("run_id", "model_version").alias("run_id"),
     )
 
 
+def alias_lineage(versions: DataFrame, runs: DataFrame, bundle_root: str) -> DataFrame:
+    """Per registry and held alias, the JSON ``metadata`` that ships with its version's model.
+
+    A version whose run is unknown has the outcome 'no_run' and no document.
+    """
+    held = (
+        alias_holders(versions, aliases=None)
+        .groupBy("registry_name", "model_version", "run_id")
+        .agg(F.collect_list("alias").alias("aliases"))
+        .withColumn("alias_text", alias_text())
+    )
+    logged = runs.drop("registry_name").withColumn("known", F.lit(True))
+    rows = held.join(logged, "run_id", "left").withColumn("model_alias", F.explode("aliases"))
+
+    run_info = F.struct(
+        F.concat(F.lit(f"{bundle_root}/"), "run_id").alias("_artifact_uri"),
+        F.col("run_status").alias("_status"),
+        "lifecycle",
+        "config_name",
+        "started_at",
+    )
+    finite_metrics = F.transform_values("metrics", lambda _, value: finite(value))
+    document = F.struct(
+        "registry_name",
+        "model_alias",
+        F.col("model_version").cast("string").alias("version"),
+        F.col("alias_text").alias("aliases"),
+        "run_id",
+        run_info.alias("run_info"),
+        F.struct(F.col("run_date").cast("string").alias("run_date")).alias("tags"),
+        F.ifnull(F.col("params"), F.create_map()).alias("params"),
+        F.ifnull(finite_metrics, F.create_map()).alias("metrics"),
+    )
+    return rows.select(
+        "registry_name",
+        "model_alias",
+        "model_version",
+        "run_id",
+        "alias_text",
+        F.when(F.col("known"), "ok").otherwise("no_run").alias("outcome"),
+        F.col("run_date").alias("trained_on"),
+        finite(metric(TEST_ERROR)).alias("test_rmse"),
+        F.when(F.col("known"), F.to_json(document, {"ignoreNullFields": "true"})).alias("metadata"),
+    )
+
+
 def move_aliases(versions: DataFrame, moves: DataFrame) -> DataFrame:
     """Give each ``alias`` in ``moves`` to its ``model_version`` and take it from all others."""
     wanted = moves.groupBy("registry_name").agg(

@@ -20,7 +20,9 @@ from barloom.functions.documents import (
 from barloom.models.bundles import LINEAGE_COLUMNS, NOT_AVAILABLE, model_lineage
 from barloom.operators.decoding import LEGACY_PREFIX, as_requests
 from barloom.operators.evaluation import rmse
+from barloom.operators.joins import lookup_table, salted_join
 from barloom.operators.requests import OK, OUTCOMES, RequestBatch, status_of, with_request_ids
+from barloom.session import cut_lineage
 
 SERVICE_VERSION = f"barloom@{__version__}"
 
@@ -38,7 +40,7 @@ def answer_calls(
     answers = (
         RequestBatch(as_requests(decoded), bars, bundles)
         .with_forecasts(and_past=True)
-        .join(model_lineage(bundles), "model_id", "left")
+        .join(lookup_table(model_lineage(bundles)), "model_id", "left")
         .select(
             F.col("request_no").alias("call_no"),
             F.col("outcome").alias("answer_outcome"),
@@ -120,7 +122,7 @@ def unusable_responses(parsed: DataFrame) -> DataFrame:
 
 def realized_errors(parsed: DataFrame, clean: DataFrame) -> DataFrame:
     """Per model and step, the errors of the sent forecasts against the bars that followed."""
-    sent = logged_records(parsed, "forecast").fillna({"model_run_id": NOT_AVAILABLE})
+    sent = cut_lineage(logged_records(parsed, "forecast").fillna({"model_run_id": NOT_AVAILABLE}))
     actuals = clean.where(F.col("close_price") > 0).select(
         "ticker",
         F.col("bar_date").alias("record_date"),
@@ -130,7 +132,7 @@ def realized_errors(parsed: DataFrame, clean: DataFrame) -> DataFrame:
     complete = F.col("close_price").isNotNull() & F.col("predicted_return").isNotNull()
     actual = F.when(complete, F.col("actual_close"))
     return (
-        sent.join(actuals, ["ticker", "record_date"], "left")
+        salted_join(sent, actuals, ["ticker", "record_date"], "left", row_id="response_no")
         .groupBy("model_run_id", F.col("record_no").alias("step"))
         .agg(
             F.count("*").alias("forecasts"),

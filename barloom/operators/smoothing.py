@@ -44,6 +44,33 @@ def with_averages(clean: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     return _averages(_gaps_within_blocks(numbered, by).withColumns(carried), close, clean.columns)
 
 
+def continue_averages(averaged: DataFrame, known: Column, by: Sequence[str] = BY_TICKER) -> DataFrame:
+    """Correct averages that started in mid-series, from a day on whose true values are ``known``.
+
+    ``known`` is a struct of ``bar_date`` and the three averages, or null if a series is whole.
+    The filters are linear, so that day's errors fade by themselves, whatever prices follow.
+    """
+    series = by_day(by)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = {"ema_12": FAST_SPAN, "ema_26": SLOW_SPAN, "macd_signal": SIGNAL_SPAN}
+    errors = F.struct("_row", *[(known[name] - F.col(name)).alias(name) for name in spans])
+    marked = averaged.withColumn("_row", F.row_number().over(series)).withColumn(
+        "_off", F.last(F.when(F.col("bar_date") == known["bar_date"], errors), True).over(so_far)
+    )
+
+    def faded(name: str, span: int) -> Column:
+        return F.zeroifnull(F.col("_off")[name] * F.pow(_DECAY[span], F.expr("_row - _off._row")))
+
+    def in_signal(name: str) -> Column:
+        return (faded(name, spans[name]) - faded(name, SIGNAL_SPAN)) * _signal_weight(spans[name])
+
+    fixes = {name: faded(name, span) for name, span in spans.items()}
+    fixes["macd"] = fixes["ema_12"] - fixes["ema_26"]
+    fixes["macd_signal"] += in_signal("ema_12") - in_signal("ema_26")
+    corrected = marked.withColumns({name: F.col(name) + fix for name, fix in fixes.items()})
+    return corrected.drop("_row", "_off")
+
+
 def long_series_averages(
     rows: DataFrame, series: str, time: str, price: str, arrival: str
 ) -> DataFrame:
@@ -117,10 +144,7 @@ def _averages(rows: DataFrame, price: Column, keep: Sequence[str]) -> DataFrame:
     }
 
     def smoothed_gap(span: int) -> Column:
-        # Two exponential filters in a row equal a weighted difference of the single ones.
-        decay, signal_decay = _DECAY[span], _DECAY[SIGNAL_SPAN]
-        weight = (1 - signal_decay) * decay / (decay - signal_decay)
-        return (gap[span] - gap[SIGNAL_SPAN]) * weight
+        return (gap[span] - gap[SIGNAL_SPAN]) * _signal_weight(span)
 
     return rows.select(
         *keep,
@@ -129,3 +153,9 @@ def _averages(rows: DataFrame, price: Column, keep: Sequence[str]) -> DataFrame:
         (gap[SLOW_SPAN] - gap[FAST_SPAN]).alias("macd"),
         (smoothed_gap(SLOW_SPAN) - smoothed_gap(FAST_SPAN)).alias("macd_signal"),
     )
+
+
+def _signal_weight(span: int) -> float:
+    """Two exponential filters in a row equal this multiple of the single ones' difference."""
+    decay, signal_decay = _DECAY[span], _DECAY[SIGNAL_SPAN]
+    return (1 - signal_decay) * decay / (decay - signal_decay)

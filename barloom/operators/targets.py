@@ -9,6 +9,8 @@ from barloom.operators.cleaning import BY_TICKER, by_day
 from barloom.operators.features import LONGEST_WINDOW, build_features
 from barloom.settings import LAGS, STEPS
 
+RETURN = "daily_return"
+
 
 class NoTrainingRows(ValueError):
     """No series is long enough to give a row with all features and targets."""
@@ -33,18 +35,22 @@ def prediction_names(steps: int = STEPS) -> list[str]:
 
 
 def with_targets(
-    rows: DataFrame, by: Sequence[str] = BY_TICKER, steps: int = STEPS, first_lead: int = 0
+    rows: DataFrame,
+    by: Sequence[str] = BY_TICKER,
+    steps: int = STEPS,
+    first_lead: int = 0,
+    target: str = RETURN,
 ) -> DataFrame:
     """Add the targets and ``last_target_date``, and drop the rows that lack one.
 
-    With ``first_lead`` 0 the first target is the row's own return, which the features partly
+    With ``first_lead`` 0 the first target is the row's own value, which the features partly
     give away. With 1 the targets start on the next row.
     """
     if steps < 1:
         raise ValueError(f"steps must be at least 1, not {steps}")
     series = by_day(by)
     leads = {
-        name: F.lead("daily_return", lead).over(series)
+        name: F.lead(target, lead).over(series)
         for lead, name in enumerate(target_names(steps), start=first_lead)
     }
     leads["last_target_date"] = F.lead("bar_date", first_lead + steps - 1).over(series)
@@ -57,6 +63,7 @@ def build_supervised(
     lags: int = LAGS,
     calendar: bool = True,
     steps: int = STEPS,
+    target: str = RETURN,
 ) -> DataFrame:
     """The supervised panel: feature rows with their targets, as models are trained on them."""
-    return with_targets(build_features(clean, by, lags, calendar), by, steps)
+    return with_targets(build_features(clean, by, lags, calendar), by, steps, target=target)

@@ -10,7 +10,7 @@ from barloom.jobs.stores import FeatureStore
 from barloom.operators import features
 from barloom.operators.cleaning import usable_bars
 from barloom.operators.forecasting import align_to_models, origin_rows, serving_skew
-from barloom.operators.matrices import apply_scales, learn_scales, unclipped_rows
+from barloom.operators.matrices import apply_scales, build_matrices, learn_scales
 from barloom.operators.sampling import on_side
 from barloom.operators.smoothing import long_series_averages
 from barloom.operators.targets import NoTrainingRows, build_supervised, target_names, with_targets
@@ -104,10 +104,11 @@ def serving_feature_skew(
 
 def supervised_panel(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """The feature rows with their targets. Fails if no ticker is long enough for one."""
-    panel = build_supervised(clean_bars(spark, data_dir), steps=steps)
+    columns = (*_KEY, *features.feature_names(calendar=True), *target_names(steps))
+    panel = materialize(build_supervised(clean_bars(spark, data_dir), steps=steps).select(*columns))
     if panel.isEmpty():
         raise NoTrainingRows(steps)
-    return panel.select(*_KEY, *features.feature_names(calendar=True), *target_names(steps))
+    return panel
 
 
 def next_day_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,8 @@ def training_matrices(spark: SparkSession, data_dir: str, run_date: date = RUN_D
 
 def unclipped_matrices(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The same rows with winsorizing switched off, so lags and targets keep their extremes."""
-    return unclipped_rows(history_bars(spark, data_dir, run_date)).select(*_MATRIX_COLUMNS)
+    matrices = build_matrices(history_bars(spark, data_dir, run_date), winsorize=False)
+    return matrices.rows.select(*_MATRIX_COLUMNS)
 
 
 def scaled_features(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

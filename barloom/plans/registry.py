@@ -51,6 +51,12 @@ def force_promotion_status(
     return status.role_entries(registry.documents())
 
 
+def export_model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lineage document of every alias of every registry, and list them."""
+    versions, runs = _versions_and_runs(spark, data_dir)
+    return Registry(Workspace.fresh(spark), runs).adopt(versions).export_lineage()
+
+
 def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the gate would say under every metric, direction and tie rule."""
     return preview_gate(*_versions_and_runs(spark, data_dir))

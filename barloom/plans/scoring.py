@@ -10,7 +10,8 @@ from barloom.models.scoring import predict
 from barloom.operators.cleaning import usable_bars
 from barloom.operators.evaluation import errors_by_ticker, naive_errors, rank_models
 from barloom.operators.forecasting import backtest_prices, forecast_tickers, roll_forward
-from barloom.operators.sampling import on_side
+from barloom.operators.restatements import restated_closes, restatement_effects
+from barloom.operators.sampling import days_before, on_side
 from barloom.operators.targets import build_supervised, prediction_names
 from barloom.plans import RUN_DATE
 from barloom.plans.inputs import clean_bars, matrix_rows, model_bundles, price_bars, serving_bars
@@ -59,7 +60,9 @@ def forecast_all_tickers(
 ) -> DataFrame:
     """Five business days of forecast returns and prices for every ticker."""
     bars, bundles = price_bars(spark, data_dir), model_bundles(spark, data_dir)
-    return forecast_universe(Workspace.fresh(spark), bars, bundles, run_date)
+    return forecast_universe(Workspace.fresh(spark), bars, bundles, run_date).select(
+        "ticker", "step", "origin_date", "forecast_date", "predicted_return", "predicted_close"
+    )
 
 
 def forecast_latest_origin(
@@ -86,3 +89,9 @@ def forecast_rolled_forward(
     return roll_forward(usable, model_bundles(spark, data_dir), weeks).select(
         "ticker", "day_no", "round_no", "forecast_date", "predicted_return", "predicted_close"
     )
+
+
+def restatement_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The tickers whose closes were changed later, and how far returns and forecasts move."""
+    closes = restated_closes(price_bars(spark, data_dir))
+    return restatement_effects(closes, days_before(closes, run_date), model_bundles(spark, data_dir))

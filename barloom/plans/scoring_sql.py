@@ -97,3 +97,32 @@ FORECAST_ROLLED_FORWARD = f"""
     WITH bars_1 AS (SELECT bar_id, ticker, bar_date, close_price FROM ({SERVING_BARS}))
     {_WEEKS_AHEAD}
     FROM week_1 UNION ALL FROM week_2 UNION ALL FROM week_3 UNION ALL FROM week_4"""
+
+_BOTH_HISTORIES = f"""
+    SELECT *, 0 AS bar_id, 'first' AS history FROM ({usable(ALL_BARS)})
+    UNION ALL
+    SELECT ticker, bar_date, arg_max(close_price, bar_id), 0, 'current'
+    FROM price_bars WHERE isfinite(close_price) GROUP BY ticker, bar_date"""
+_RECENT_HISTORIES = "FROM histories WHERE bar_date BETWEEN '2025-03-24' AND '2025-06-29'"
+
+RESTATEMENT_IMPACT = f"""
+    WITH histories AS MATERIALIZED ({_BOTH_HISTORIES}),
+    changes AS (
+        SELECT ticker, count(*) FILTER (versions = 2) AS restated_bars,
+            count(*) FILTER (versions = 1) AS filled_bars,
+            min(bar_date) AS first_date, max(bar_date) AS last_date
+        FROM (
+            SELECT ticker, bar_date, count(*) AS versions FROM histories
+            GROUP BY ALL HAVING count(DISTINCT close_price) = versions)
+        GROUP BY ticker),
+    gaps AS (
+        SELECT ticker, max(gap) AS max_return_gap
+        FROM (
+            SELECT ticker, bar_date, max(daily_return) - min(daily_return) AS gap
+            FROM ({clean("FROM histories", "ticker, history")}) GROUP BY ALL HAVING count(*) = 2)
+        GROUP BY ticker),
+    forecasts AS (
+        SELECT ticker, max(predicted_close) FILTER (history = 'first') AS first_forecast,
+            max(predicted_close) FILTER (history = 'current') AS current_forecast
+        FROM ({forecast(_RECENT_HISTORIES, "ticker, history")}) WHERE step = 5 GROUP BY ticker)
+    FROM changes LEFT JOIN gaps USING (ticker) LEFT JOIN forecasts USING (ticker)"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.jobs import inference
 from barloom.models.bundles import LINEAGE_COLUMNS, model_lineage
 from barloom.operators import presentation, requests, responses
+from barloom.operators.joins import lookup_table
 from barloom.plans import RUN_DATE, RUN_TIME
 from barloom.plans.inputs import clean_bars, model_bundles, price_bars
 from barloom.sources.tables import read_table
@@ -49,7 +50,8 @@ def request_past_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request that names a stored model, its id and where that model came from."""
     identified = requests.with_request_ids(requests.distinct_requests(_queue(spark, data_dir)))
-    return identified.join(model_lineage(model_bundles(spark, data_dir)), "model_id").select(
+    models = lookup_table(model_lineage(model_bundles(spark, data_dir)))
+    return identified.join(models, "model_id").select(
         "request_no", "request_id", "id_generated", "ticker", *LINEAGE_COLUMNS
     )
 
@@ -59,7 +61,7 @@ def forecast_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = inference.RequestLedger(Workspace.fresh(spark))
     bars, bundles = price_bars(spark, data_dir), model_bundles(spark, data_dir)
     ledger.answer(_queue(spark, data_dir), bars, bundles)
-    return ledger.read()
+    return ledger.read().drop("origin_date")
 
 
 def serve_request_bodies(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:

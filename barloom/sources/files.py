@@ -13,6 +13,7 @@ _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 # a text that equals the mark for null in CSV.
 FORMAT_OPTIONS = {
     "parquet": {},
+    "text": {},
     "json": {"columnNameOfCorruptRecord": UNREADABLE_LINE, **_MICROSECONDS},
     "csv": {
         "header": "true",
@@ -53,6 +54,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files under an entry."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._locate(name))

@@ -2,13 +2,15 @@
 
 Spark writes every change into a new data folder. A small commit file, created last, lists the
 folders that make up the table. So readers never see half a change, a stopped job leaves the
-table as it was, and a job may read the table that it is about to change.
+table as it was, and a job may read the table that it is about to change. Small folders are
+joined as they pile up, so their number stays bounded however often rows are added.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from threading import RLock
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +21,23 @@ from barloom.sources.files import FORMAT_OPTIONS, Folder
 
 _PART = "part"
 _UNPARTITIONED = ""
-# Only recent changes are ever repeated, so older tokens are forgotten.
-_TOKENS_KEPT = 100
+MOST_FOLDERS = 12
+
+
+class Batch(NamedTuple):
+    """A batch of a stream job. ``query_id`` is that of the checkpoint which numbered it."""
+
+    job: str
+    query_id: str
+    number: int
+
+
+# What marks a change so that it is made only once.
+Token = str | Batch | None
+
+
+class ForeignCheckpoint(RuntimeError):
+    """A table holds batches of the same job that another checkpoint has numbered."""
 
 
 @dataclass(frozen=True)
@@ -30,6 +47,8 @@ class _Commit:
     file_format: str = "parquet"
     folders: dict[str, list[str]] = field(default_factory=dict)
     tokens: list[str] = field(default_factory=list)
+    # Per stream job, its last committed batch.
+    batches: dict[str, list] = field(default_factory=dict)
     properties: dict = field(default_factory=dict)
 
     def all_folders(self) -> set[str]:
@@ -39,10 +58,9 @@ class _Commit:
 class StoredTable:
     """A table with atomic changes, for one writing job at a time.
 
-    ``partition`` is an expression with few distinct values, such as the quarter of a date;
-    merges then read and rewrite only the partitions that they touch. A change may carry a
-    ``token``: a change whose token was already committed is skipped, which makes reruns and
-    replayed stream batches harmless.
+    ``partition`` is an expression with few distinct values, such as the quarter of a date, by
+    which parts of the table can be read or replaced. A change may carry a ``token``: a change whose
+    token was already committed is skipped, which makes reruns and replayed stream batches harmless.
     """
 
     def __init__(
@@ -51,10 +69,11 @@ class StoredTable:
         path: str,
         partition: Column | None = None,
         file_format: str = "parquet",
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._partition = partition
+        self._partition, self._order = partition, order
         self._format = file_format
         self._options = FORMAT_OPTIONS[file_format]
         self._lock = RLock()
@@ -66,9 +85,19 @@ class StoredTable:
         """Whether anything has been committed."""
         return self._head().number > 0
 
-    def has(self, token: str | None) -> bool:
+    def has(self, token: Token) -> bool:
         """Whether the change with this token has been committed."""
-        return token is not None and token in self._head().tokens
+        if not isinstance(token, Batch):
+            return token is not None and token in self._head().tokens
+        if (committed := self._head().batches.get(token.job)) is None:
+            return False
+        last = Batch(*committed)
+        if last.query_id != token.query_id:
+            raise ForeignCheckpoint(
+                f"{self.folder.path} was written from another checkpoint of {token.job}; "
+                "restore that checkpoint, or start in a new workspace"
+            )
+        return token.number <= last.number
 
     def properties(self) -> dict:
         """The small JSON document that was stored together with the rows."""
@@ -76,14 +105,11 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The present rows, or those of some partitions. Later commits don't alter the frame."""
-        head = self._existing_head()
-        schema = StructType.fromJson(head.schema)
-        chosen = head.folders if partitions is None else partitions
-        paths = [self.folder / name for part in chosen for name in head.folders.get(part, ())]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        options = FORMAT_OPTIONS[head.file_format]
-        return self.spark.read.load(paths, head.file_format, schema, **options)
+        return self._read_folders([name for names in self._folders(partitions) for name in names])
+
+    def paths(self) -> list[str]:
+        """The data folders that the table now consists of."""
+        return [self.folder / name for names in self._folders() for name in names]
 
     def read_or_empty(
         self, schema: StructType, partitions: Collection[str] | None = None
@@ -100,46 +126,33 @@ class StoredTable:
         return [part for (part,) in found if part in stored]
 
     def replace(
-        self, rows: DataFrame, token: str | None = None, properties: dict | None = None
+        self, rows: DataFrame, token: Token = None, properties: dict | None = None
     ) -> "StoredTable":
         """Make ``rows`` the whole table."""
         return self._change(rows, list(self._head().folders), token, properties)
 
-    def append(self, rows: DataFrame, token: str | None = None) -> "StoredTable":
+    def append(self, rows: DataFrame, token: Token = None) -> "StoredTable":
         """Add rows."""
-        return self._change(rows, [], token)
+        return self._change(rows, [], token)._compact()
 
-    def append_new(self, rows: DataFrame, key: str) -> "StoredTable":
-        """Add the rows whose key is not in the table yet."""
-        stored = self.read_or_empty(rows.schema).select(key)
-        return self.append(rows.join(stored, key, "left_anti").select(*rows.columns))
+    def append_new(self, rows: DataFrame, *key: str, token: Token = None) -> "StoredTable":
+        """Add the rows whose key is not in the table yet. Nulls in a key equal each other."""
+        stored = self.read_or_empty(rows.schema).select(F.struct(*key).alias("_known"))
+        return self.append(rows.join(stored, F.struct(*key) == F.col("_known"), "anti"), token)
 
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> "StoredTable":
         """Replace the partitions that ``rows`` fall into, and empty those named in ``also``."""
         written = self._write(rows)
         return self._commit(rows.schema, written, [*written, *also])
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        token: str | None = None,
-    ) -> "StoredTable":
-        """Rewrite the touched partitions as ``combine`` of their rows together with ``rows``."""
-        if self.has(token):
-            return self
-        touched = self.partitions_of(rows)
-        stored = self.read_or_empty(rows.schema, touched)
-        return self._change(combine(stored.unionByName(rows)), touched, token)
-
     def upsert(
         self,
         rows: DataFrame,
         on: Sequence[str],
         scope: DataFrame | None = None,
-        token: str | None = None,
+        token: Token = None,
     ) -> "StoredTable":
-        """Put ``rows`` in place of the stored rows with the same values of ``on``.
+        """Rewrite the touched partitions with ``rows`` in place of those with the same ``on``.
 
         ``scope`` lists all keys that were recomputed, if some of them may have no row any more.
         """
@@ -161,6 +174,42 @@ class StoredTable:
         for name in filter(self.folder.owns, set().union(*stale)):
             self.folder.discard(name)
 
+    def _folders(self, partitions: Collection[str] | None = None) -> list[list[str]]:
+        """The data folders of each chosen partition, oldest first."""
+        stored = self._existing_head().folders
+        return [names for part, names in stored.items() if partitions is None or part in partitions]
+
+    def _read_folders(self, names: Sequence[str]) -> DataFrame:
+        head = self._existing_head()
+        schema = StructType.fromJson(head.schema).toNullable()
+        if not names:
+            return empty_frame(self.spark, schema)
+        paths = [self.folder / name for name in names]
+        return self.spark.read.load(paths, head.file_format, schema, **FORMAT_OPTIONS[head.file_format])
+
+    def _compact(self) -> "StoredTable":
+        """Join the newest folders of the partitions that have too many.
+
+        A folder is only rewritten once those after it are as large together, or to keep the bound.
+        So large old folders stay, and a row is copied a few times in its life.
+        """
+        with self._lock:
+            kept, joined = {}, []
+            for part, names in self._head().folders.items():
+                if len(names) > MOST_FOLDERS:
+                    sizes = list(map(self.folder.size, names))
+                    small = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
+                    first = next(small, len(names) - 2)
+                    kept[part], joined = names[:first], joined + names[first:]
+            if joined:
+                rows = self._compacted(self._read_folders(joined)).hint("rebalance")
+                self._commit(rows.schema, self._write(rows), dropped=kept, kept=kept)
+        return self
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        """What has to stay of the rows of consecutive folders."""
+        return rows
+
     def _change(self, rows, dropped, token, properties=None) -> "StoredTable":
         if self.has(token):
             return self
@@ -170,17 +219,22 @@ class StoredTable:
         """Write a new data folder and return the folder of each partition in it."""
         name = self.folder.new_name("data")
         if self._partition is None:
-            rows.write.save(self.folder / name, self._format, **self._options)
+            ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+            ordered.write.save(self.folder / name, self._format, **self._options)
             return {_UNPARTITIONED: name}
         # Rebalancing joins small partitions and splits large ones into files of even size.
         clustered = rows.withColumn(_PART, self._partition).hint("rebalance", F.col(_PART))
-        clustered.write.save(self.folder / name, self._format, partitionBy=_PART, **self._options)
+        ordered = clustered.sortWithinPartitions(_PART, *self._order)
+        ordered.write.save(self.folder / name, self._format, partitionBy=_PART, **self._options)
         return {part.partition("=")[2]: f"{name}/{part}" for part in self.folder.names(name)}
 
-    def _commit(self, schema, written, dropped, token=None, properties=None) -> "StoredTable":
+    def _commit(
+        self, schema, written, dropped, token=None, properties=None, kept=None
+    ) -> "StoredTable":
         with self._lock:
             head = self._head()
             folders = {part: names for part, names in head.folders.items() if part not in dropped}
+            folders |= {part: names for part, names in (kept or {}).items() if names}
             for part, name in written.items():
                 folders[part] = [*folders.get(part, ()), name]
             commit = _Commit(
@@ -188,7 +242,8 @@ class StoredTable:
                 schema=schema.jsonValue(),
                 file_format=self._format,
                 folders=folders,
-                tokens=head.tokens if token is None else [*head.tokens, token][-_TOKENS_KEPT:],
+                tokens=[*head.tokens, token] if isinstance(token, str) else head.tokens,
+                batches=head.batches | ({token.job: token} if isinstance(token, Batch) else {}),
                 properties=head.properties if properties is None else properties,
             )
             self.folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))

@@ -1,26 +1,31 @@
 """Stream jobs around forecasts: answering requests, renewing forecasts, and their outcomes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barloom.functions.dates import quarter_of
+from barloom.functions.documents import with_parsed
 from barloom.functions.numbers import finite
-from barloom.jobs.inference import RequestLedger
+from barloom.jobs.inference import RequestLedger, is_readable
 from barloom.operators.cleaning import first_copies
 from barloom.operators.forecasting import forecast_tickers
+from barloom.operators.joins import salted_join
 from barloom.operators.responses import logged_records, parse_logged
-from barloom.session import cached
+from barloom.session import cached, cut_lineage
 from barloom.settings import SERVING_DAYS
-from barloom.sources.store import StoredTable
+from barloom.sources.revised import RevisedTable
+from barloom.sources.store import Batch
 from barloom.streaming.bars import is_timely
 from barloom.streaming.runner import StreamJob
 from barloom.workspace import Workspace
 
+_TICKER_BUCKETS = 8
+
 
 class RequestScorer(StreamJob):
     """Answers the lines of request files. Of requests that share an id, only the first counts.
 
-    A retry may come at any time, so the ids are kept in a table and not in expiring state.
+    A retry may come at any time, so the state that holds the ids never expires.
     """
 
     name = "requests"
@@ -30,17 +35,23 @@ class RequestScorer(StreamJob):
         self._bars, self._bundles = bars, bundles
         self.ledger = RequestLedger(workspace)
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
-        """Answer the requests without an id and the first request of each new id."""
-        batch = self.ledger.set_unreadable_aside(batch, token)
-        taken = self.own_table("taken_ids")
-        has_id = F.ifnull(F.col("request_id"), F.lit("")) != ""
-        first_number = F.min("request_no").alias("request_no")
-        firsts = batch.where(has_id).groupBy("request_id").agg(first_number)
-        new_ids = firsts.join(taken.read_or_empty(firsts.schema), "request_id", "left_anti")
-        due = batch.join(new_ids, "request_no", "semi").unionByName(batch.where(~has_id))
-        self.ledger.answer(due, self._bars, self._bundles)
-        taken.append(new_ids, token)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Beside the lines, give the lowest number so far of every id that they use."""
+        # Spark judges a line only by the fields that are read, so both branches read all of them.
+        lines = with_parsed(stream, "line", F.struct("*")).select("line.*")
+        firsts = lines.where(is_readable() & _has_id()).groupBy("request_id").min("request_no")
+        firsts = firsts.select(F.col("min(request_no)").alias("first_no"))
+        return lines.unionByName(firsts, allowMissingColumns=True)
+
+    def write_batch(self, batch: DataFrame, token: Batch) -> None:
+        """Answer the requests without an id, and those that are the first with theirs."""
+        # Spark saves the state only as its rows are consumed.
+        batch.count()
+        firsts = batch.select(F.col("first_no").alias("request_no")).dropna()
+        lines = batch.where(F.isnull("first_no")).drop("first_no")
+        requests = self.ledger.set_unreadable_aside(lines, token)
+        due = requests.join(firsts, "request_no", "semi").unionByName(requests.where(~_has_id()))
+        self.ledger.answer(due, self._bars, self._bundles, token)
 
 
 class LatestForecasts(StreamJob):
@@ -53,23 +64,25 @@ class LatestForecasts(StreamJob):
         self._bundles = bundles
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> RevisedTable:
         """One row per ticker and step."""
-        return self.own_table("forecasts")
+        return self.own_revised_table("forecasts", ["ticker"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Only the closes matter."""
         return stream.select("ticker", "bar_date", "bar_id", "close_price")
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, token: Batch) -> None:
         """Move the recent bars on, then replace or remove the forecasts of the batch's tickers."""
-        recent = self.own_table("recent_bars").merge(batch, _weeks_up_to_anchor, token).read()
-        tickers = batch.select("ticker").distinct()
-        usable = recent.dropna(subset="close_price").join(tickers, "ticker", "semi")
+        bucket = F.pmod(F.xxhash64("ticker"), _TICKER_BUCKETS)
+        recent = self.own_revised_table("recent_bars", ["ticker"], bucket)
+        moved_on = cut_lineage(_weeks_up_to_anchor(recent.matching(batch).unionByName(batch)))
+        recent.revise(moved_on, token=token)
+        usable = moved_on.dropna(subset="close_price")
         forecasts = forecast_tickers(usable, self._bundles).select(
             "ticker", "step", "anchor_date", "forecast_date", "predicted_return", "predicted_close"
         )
-        self.table.upsert(forecasts, ["ticker"], tickers, token)
+        self.table.revise(forecasts, batch.select("ticker").distinct(), token)
 
 
 class ForecastOutcomes(StreamJob):
@@ -80,13 +93,14 @@ class ForecastOutcomes(StreamJob):
     """
 
     name = "outcomes"
-    _DAY = ("ticker", "forecast_date")
+    _DAY = ("forecast_date", "ticker")
     _FORECAST = ("response_no", "step", "ticker", "forecast_date", "predicted_close")
 
     @property
-    def table(self) -> StoredTable:
+    def table(self) -> RevisedTable:
         """One row per response and step."""
-        return self.own_table("pairs", quarter_of("forecast_date"))
+        key = ["forecast_date", "response_no", "step"]
+        return self.own_revised_table("pairs", key, quarter_of("forecast_date"))
 
     def prepare(self, responses: DataFrame, bars: DataFrame) -> DataFrame:
         """Put both streams into one, so that a single checkpoint covers them."""
@@ -98,20 +112,20 @@ class ForecastOutcomes(StreamJob):
         )
         return responses.unionByName(closes, allowMissingColumns=True)
 
-    def write_batch(self, batch: DataFrame, token: str) -> None:
+    def write_batch(self, batch: DataFrame, token: Batch) -> None:
         """Store the new closes, then pair the new forecasts and those that a new close concerns."""
         closes = batch.dropna(subset="bar_id").select(*self._DAY, "bar_id", "actual_close")
-        actuals = self.own_table("actuals", quarter_of("forecast_date"))
+        actuals = self.own_revised_table("actuals", self._DAY, quarter_of("forecast_date"))
         actuals.merge(closes, self._first_closes, token)
 
         with cached(self._forecasts_to_pair(batch, closes)) as forecasts:
             known = actuals.read(actuals.partitions_of(forecasts))
-            pairs = forecasts.join(known, list(self._DAY), "left").select(
+            pairs = salted_join(forecasts, known, self._DAY, "left", row_id="response_no").select(
                 *self._FORECAST,
                 "actual_close",
                 (F.col("predicted_close") - F.col("actual_close")).alias("close_error"),
             )
-            self.table.upsert(pairs, ["response_no", "step"], forecasts, token)
+            self.table.revise(pairs, token=token)
 
     def _first_closes(self, closes: DataFrame) -> DataFrame:
         return closes.groupBy(*self._DAY).agg(
@@ -128,10 +142,15 @@ class ForecastOutcomes(StreamJob):
             .dropna(subset=list(self._DAY))
         )
         stored = self.table.read_or_empty(sent.schema, self.table.partitions_of(closes))
-        concerned = stored.join(closes.select(*self._DAY).distinct(), list(self._DAY), "semi")
+        days = closes.select(*self._DAY).distinct()
+        concerned = salted_join(stored, days, self._DAY, "semi", row_id="response_no")
         return concerned.select(*self._FORECAST).union(sent).dropDuplicates(["response_no", "step"])
 
 
+def _has_id() -> Column:
+    return F.ifnull(F.col("request_id"), F.lit("")) != ""
+
+
 def _weeks_up_to_anchor(bars: DataFrame) -> DataFrame:
     """The first copies from the serving weeks that end at the latest usable bar, or later."""
     priced_day = F.when(F.col("close_price").isNotNull(), F.col("bar_date"))

@@ -1,12 +1,13 @@
 """The folder in which the jobs keep their tables, snapshots, models and stream checkpoints."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import Column, SparkSession
 
 from barloom.session import fresh_folder
 from barloom.settings import ENVIRONMENTS, require_choice
+from barloom.sources.revised import RevisedTable
 from barloom.sources.snapshots import RawCache
 from barloom.sources.store import StoredTable
 
@@ -34,7 +35,20 @@ class Workspace:
     ) -> StoredTable:
         """The table of that name, which need not have been written yet."""
         path = self.path(name)
-        return self._open(path, lambda: StoredTable(self.spark, path, partition, file_format))
+
+        def as_written() -> StoredTable:
+            table = StoredTable(self.spark, path, partition, file_format)
+            key = RevisedTable.key_of(table)
+            return RevisedTable(self.spark, path, key, partition) if key else table
+
+        return self._open(path, as_written)
+
+    def revised_table(
+        self, name: str, key: Sequence[str], partition: Column | None = None
+    ) -> RevisedTable:
+        """The same for a table whose rows are replaced by key."""
+        path = self.path(name)
+        return self._open(f"{path} by key", lambda: RevisedTable(self.spark, path, key, partition))
 
     def raw_cache(self, env: str, source: str) -> RawCache:
         """The raw snapshots that an environment holds of a source."""

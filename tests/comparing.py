@@ -2,8 +2,10 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
+from barloom.models.growth import Boosting
 from barloom.sources.schemas import INPUT_TABLES
 
 TOLERANCE = 1e-9
@@ -47,3 +49,38 @@ def assert_within_rank_error(values: np.ndarray, share: float, found: float, err
     rank, slack = share * len(values), error * len(values) + 2
     assert np.sum(values <= found + TOLERANCE) >= rank - slack
     assert np.sum(values < found - TOLERANCE) <= rank + slack
+
+
+def normed_distance(baseline: pd.Series, current: pd.Series) -> float:
+    """The area between two distribution functions, over the baseline's deviation."""
+    one, other = (np.sort(values.dropna()) for values in (baseline, current))
+    points = np.sort(np.concatenate([one, other]))
+    shares = [values.searchsorted(points[:-1], "right") / len(values) for values in (one, other)]
+    return np.sum(np.abs(shares[0] - shares[1]) * np.diff(points)) / max(one.std(), 0.001)
+
+
+def replay_trees(nodes: pd.DataFrame, train: pd.DataFrame, boosting: Boosting) -> np.ndarray:
+    """Check a first step's nodes against the rows that reach them, and return its predictions."""
+    columns = {name: train[name].to_numpy() for name in train}
+    predicted = np.full(len(train), nodes.base_value.iloc[0])
+    assert abs(predicted[0] - train.y_step_1.mean()) < TOLERANCE
+    for _, tree in nodes.groupby("tree"):
+        residuals = columns["y_step_1"] - predicted
+        by_number = {node.node: node for node in tree.itertuples()}
+        waiting = [(by_number[0], np.arange(len(train)), 0)]
+        for node, rows, depth in waiting:
+            assert node.train_rows == len(rows) >= node.sampled_rows > 0 and depth <= boosting.depth
+            if node.sampled_rows == len(rows):
+                assert abs(node.residual_sum - residuals[rows].sum()) < TOLERANCE
+            if node.feature is None:
+                shrunk = np.sign(node.residual_sum) * max(abs(node.residual_sum) - boosting.l1, 0)
+                assert np.isclose(node.leaf, boosting.rate * shrunk / (node.sampled_rows + boosting.l2))
+                predicted[rows] += node.leaf
+                continue
+            yes, no = by_number[node.yes_node], by_number[node.no_node]
+            assert node.sampled_rows == yes.sampled_rows + no.sampled_rows
+            assert abs(node.residual_sum - yes.residual_sum - no.residual_sum) < TOLERANCE
+            below = columns[node.feature][rows] < node.threshold
+            waiting += [(yes, rows[below], depth + 1), (no, rows[~below], depth + 1)]
+        assert len(waiting) == len(tree)
+    return predicted

@@ -55,6 +55,13 @@ def test_a_second_run_doubles_nothing(run, workspace, command, table):
     assert workspace.table(table).read().count() == rows > 0
 
 
+def test_unreadable_request_lines_are_set_aside_once(run, workspace, tmp_path):
+    (tmp_path / "requests.json").write_text('{"request_no": 1, "rec\n{"ticker": "A"}\n')
+    for _ in range(2):
+        run("answer", "--files", str(tmp_path / "requests.json"))
+    assert workspace.table("requests/unreadable_lines").read().count() == 2
+
+
 def test_a_refused_fetch_ends_the_command_with_an_error(run):
     for command in ("fetch", "weekly-cycle"):
         with pytest.raises(SystemExit, match="refused"):

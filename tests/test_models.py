@@ -1,15 +1,14 @@
-"""Scoring against a plain tree walk, and fitted models against Spark ML and held-out rows."""
+"""Scoring against a plain tree walk, and fitted models against held-out rows."""
 
 import math
 from dataclasses import replace
+from unittest import mock
 
-import numpy as np
 import pytest
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from barloom.models.boosting import REGULARIZED, UNREGULARIZED, fit_bundle, tree_nodes
+from barloom.models.boosting import fit_bundle
 from barloom.models.bundles import as_bundle
 from barloom.models.forecaster import (
     Forecaster,
@@ -17,6 +16,7 @@ from barloom.models.forecaster import (
     ForecasterSettings,
     NotFittedError,
 )
+from barloom.models.growth import REGULARIZED, UNREGULARIZED
 from barloom.models.scoring import predict, predict_by_row, predict_by_tree_count
 from barloom.models.trees import link_chain
 from barloom.operators.cleaning import clean_panel
@@ -71,13 +71,15 @@ def test_bundles_applied_in_turns_agree_with_a_plain_walk(rows, bundles):
         assert [row[name] for name in prediction_names()] == pytest.approx(expected, abs=1e-15)
 
 
-def test_a_split_is_strict_and_sees_only_features(spark):
+@pytest.mark.parametrize("splits_per_level", [0, 12], ids=["descending", "choosing"])
+def test_a_split_is_strict_and_sees_only_features(spark, splits_per_level):
     values = [(0, 0.5), (1, 1.0), (2, None), (3, math.nan)]
     given = small_frame(spark, values, "place int, rsi_14 double")
     given = given.withColumn("daily_return", F.lit(0.0))
 
     def predictions(feature):
-        scored = predict(given, as_bundle(stump(spark, feature), "default", [feature]), steps=1)
+        with mock.patch("barloom.models.trees._SPLITS_PER_LEVEL", splits_per_level):
+            scored = predict(given, as_bundle(stump(spark, feature), "default", [feature]), steps=1)
         return [value for _, value in tuples(scored, "place", "pred_step_1")]
 
     assert predictions("rsi_14") == [10.5, 20.5, 30.5, 30.5]
@@ -103,20 +105,6 @@ def test_models_without_test_rows_rank_by_id(rows, bundles):
     assert [row[1:] for row in ranked] == [(0, None, n + 1, False) for n in range(len(ranked))]
 
 
-def test_a_bundle_predicts_exactly_like_the_model_it_came_from(spark):
-    def examples(values):
-        points = [(value, math.sin(value)) for value in values]
-        given = small_frame(spark, points, "rsi_14 double, label double")
-        return VectorAssembler(inputCols=["rsi_14"], outputCol="features").transform(given)
-
-    model = replace(UNREGULARIZED, trees=3, depth=2).regressor().fit(examples(np.arange(12.0)))
-    bundle = as_bundle(tree_nodes(spark, model, 1, ["rsi_14"]), "default", ["rsi_14"])
-    # The halves are the thresholds themselves.
-    both = predict(model.transform(examples(np.arange(0, 12, 0.5))), bundle, steps=1)
-    for row in both.collect():
-        assert row.pred_step_1 == pytest.approx(row.prediction, abs=1e-15)
-
-
 def test_a_saved_forecaster_predicts_unchanged_and_beats_the_mean_on_new_bars(spark, tmp_path):
     def callers(bars):
         return bars.withColumnsRenamed({"ticker": "Symbol", "close_price": "Last"})
@@ -163,3 +151,11 @@ def test_grid_levels_choose_the_settings():
     chosen = ForecasterSettings.from_levels({"calendar": "False", "regularized": "False"})
     assert chosen == ForecasterSettings(boosting=UNREGULARIZED)
     assert ForecasterSettings.from_levels({"trees": "4", "depth": "3"}).boosting == QUICK
+    chosen = ForecasterSettings.from_levels({"steps": "2", "winsorize": "False", "loss": "squared"})
+    assert chosen == ForecasterSettings(steps=2, calendar=True, winsorize=False)
+
+
+@pytest.mark.parametrize("levels", [{"loss": "huber"}, {"market": "x"}, {"calendar": "no"}, {"trees": "0"}])
+def test_levels_that_cannot_be_applied_are_refused(levels):
+    with pytest.raises(ValueError, match="unknown|out of range"):
+        ForecasterSettings.from_levels(levels)

@@ -2,7 +2,9 @@
 
 import pytest
 
+from barloom.operators.targets import build_supervised
 from barloom.plans import experiments, features, registry, scoring, serving
+from barloom.plans.inputs import clean_bars
 
 
 def plan_of(rows, capsys) -> str:
@@ -11,7 +13,7 @@ def plan_of(rows, capsys) -> str:
 
 
 def test_the_supervised_panel_takes_two_shuffles_and_no_python(spark, data_dir, capsys):
-    plan = plan_of(features.supervised_panel(spark, data_dir), capsys)
+    plan = plan_of(build_supervised(clean_bars(spark, data_dir)), capsys)
     assert plan.count(") Exchange") == 2
     assert "partial_min_by" in plan
     assert "struct<bar_id:bigint,ticker:string,bar_date:date,close_price:double>" in plan

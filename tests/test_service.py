@@ -19,7 +19,7 @@ from barloom.operators.sampling import days_before
 from barloom.plans import serving
 from barloom.session import small_frame
 from barloom.sources.schemas import FORECAST_REQUESTS, REQUEST_BODIES
-from barloom.sources.tables import read_request_files
+from barloom.sources.tables import read_request_files, read_table
 from tests.builders import day, panel, random_walk, stopped_at, tuples
 
 NOW = datetime(2024, 4, 10, 12)
@@ -47,6 +47,9 @@ BODIES = [
     (None, b'{"ticker": "\\ud800"}', "bad_field"),
     (None, b'{"series": []}', "bad_field"),
     (None, b'{"series": {"close": ["1"]}}', "bad_field"),
+    (None, b'{"series": {"close": [1.5, true]}}', "bad_field"),
+    (None, b'{"series": {"date": [null, "\\ud800"]}}', "bad_field"),
+    (None, b'{"series": {"close": [9007199254740993, null, 0.5]}}', "ok"),
 ]
 
 
@@ -213,3 +216,32 @@ def test_odd_logged_responses(spark):
     records = tuples(logged_records(parsed), "record_no", "ticker", "record_date", "close_price")
     assert records == [(1, None, None, None), (2, None, day(0), None)]
     assert tuples(chart_series(parsed), "line_name", "point_no") == [("forecast", 0), ("past", 2)]
+
+
+def test_the_last_of_a_repeated_key_counts_in_responses_and_metadata(spark):
+    body = '{"meta": {"ticker": "A", "ticker": "B"}, "forecast": [{"Close": 1, "Close": 2.5}]}'
+    records = logged_records(parse_logged(log_of(spark, body)))
+    assert tuples(records, "ticker", "close_price") == [("B", 2.5)]
+    notes = [("m", '{"version": "1", "unread": 1, "unread": 2, "version": "2"}')]
+    lineage = model_lineage(small_frame(spark, notes, "model_id string, metadata string"))
+    assert tuples(lineage, "model_version") == [("2",)]
+
+
+def test_every_given_call_is_decoded_and_answered(spark, data_dir):
+    decoded = dict(tuples(serving.decode_request_bodies(spark, data_dir), "call_no", "status"))
+    served = serving.serve_request_bodies(spark, data_dir).collect()
+    assert len(decoded) == len(served) == read_table(spark, data_dir, "request_bodies").count()
+    assert {row.shape for row in served} == {"envelope", "flat", "problem"}
+    for row in served:
+        document = json.loads(row.response)
+        assert decoded[row.call_no] in (200, row.status) and document.get("status", 200) == row.status
+        if row.status == 200:
+            assert document.get("data", document)["forecast"][-1]["Close"] == row.last_close
+
+
+def test_the_given_tickers_get_payloads_in_date_order(spark, data_dir):
+    payloads = serving.build_request_payloads(spark, data_dir).collect()
+    assert payloads
+    for row in payloads:
+        series = {"date": sorted(set(row.dates)), "close": row.closes}
+        assert json.loads(row.payload)["series"] == series and row.points == len(row.closes)

@@ -6,15 +6,20 @@ from pathlib import Path
 from threading import Event
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.jobs.stores import BarStore, FeatureStore
+from barloom.operators.cleaning import clean_panel
+from barloom.operators.features import PANEL_COLUMNS, build_features
 from barloom.session import map_concurrently, shared_root, small_frame
 from barloom.sources.files import Folder
-from barloom.sources.store import StoredTable
+from barloom.sources.store import MOST_FOLDERS, Batch, StoredTable
 from barloom.sources.tables import SchemaError, conform
 from barloom.workspace import Workspace
-from tests.builders import day, panel, stopped_at, tuples
+from tests.builders import bar, day, feed, panel, random_walk, stopped_at, tuples
+from tests.comparing import assert_same_rows
 
 
 def pairs(spark, *rows):
@@ -50,6 +55,60 @@ def test_a_token_is_committed_once_even_across_runs(spark, workspace):
     assert tuples(reopened.read()) == [(1, "a"), (2, "b")]
 
 
+def test_no_token_is_ever_forgotten(spark, workspace):
+    table = workspace.table("t").append(pairs(spark, (1, "a")), token="first")
+    rows = table.read()
+    with mock.patch.object(StoredTable, "_write", return_value={}):
+        for number in range(120):
+            table.append(rows, f"other {number}").append(rows, Batch("job", "query", number))
+    reopened = StoredTable(spark, workspace.path("t"))
+    reopened.append(rows, "first").append(rows, Batch("job", "query", 0))
+    assert tuples(reopened.read()) == [(1, "a")] and not reopened.has(Batch("job", "query", 120))
+
+
+def test_many_changes_leave_few_folders_and_the_large_first_one(spark, workspace):
+    appended, revised = workspace.table("a"), workspace.revised_table("r", ["key"], F.col("key") % 2)
+    start = spark.range(20_000, numPartitions=1).selectExpr("int(id) key", "md5(string(id)) value")
+    first_folders = [*appended.append(start).paths(), *revised.revise(start).paths()]
+    expected = dict(start.collect())
+    for number in range(MOST_FOLDERS + 3):
+        change, removed = (number % 3 * 2, str(number)), (number % 5 * 2, None)
+        appended.append(pairs(spark, change))
+        revised.revise(pairs(spark, change), scope=pairs(spark, removed))
+        expected = {key: value for key, value in expected.items() if key != removed[0]} | dict([change])
+        assert len(appended.paths()) <= MOST_FOLDERS >= len(revised.paths()) - 1
+    assert appended.read().count() == 20_000 + MOST_FOLDERS + 3
+    assert tuples(Workspace(spark, workspace.root).table("r").read()) == sorted(expected.items())
+    assert set(first_folders) < {*appended.paths(), *revised.paths()}
+
+
+def rows_written(table) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder.path).rglob("*.parquet"))
+
+
+def test_a_merge_writes_only_the_bars_that_it_changes(spark, workspace):
+    store = BarStore(workspace)
+    store.merge(panel(spark, {"A": random_walk(1200), "B": random_walk(1200, 1)}))
+    years_late, new, repeated = bar(5000, "A", 3, 1.0), bar(5001, "A", 1200, 2.0), bar(-1, "B", 700, 3.0)
+    store.merge(feed(spark, [years_late, new, repeated]))
+    assert rows_written(store.table) == 2400 + 2
+    assert store.table.read().count() == 2401
+    assert tuples(store.table.read().where("close_price <= 3"), "bar_id") == [(5000,), (5001,)]
+
+
+def test_a_refresh_continues_from_the_stored_averages(spark, workspace):
+    bars = panel(spark, {"A": random_walk(700), "B": random_walk(700, 1), "young": random_walk(70, 2)})
+    late = F.col("bar_id").isin(690, 699, 1460)
+    store = FeatureStore(workspace)
+    store.refresh(bars.where(~late))
+    before = rows_written(store.table)
+    with mock.patch("barloom.jobs.stores._CONTEXT_DAYS", 51):
+        store.refresh(bars.where(late))
+    expected = build_features(clean_panel(bars)).select(*PANEL_COLUMNS)
+    assert_same_rows(store.table.read().toArrow(), expected.toArrow())
+    assert rows_written(store.table) - before <= 2 * 20
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, workspace):
     table = workspace.table("t", F.col("key") % 2)
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (5, "d")))
