@@ -3,7 +3,6 @@
 from dataclasses import replace
 from unittest import mock
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
