@@ -1,8 +1,8 @@
 """The Chosen Path search for similar sets (Christiani, Pagh and Sivertsen, 2018).
 
 A bucket of sets is split on a few tokens sampled from their MinHash sketches, into one child per
-shared token, and so on until it is small enough to compare all its members. A bucket samples
-1 / threshold places on average, so a similar pair is expected to stay together in one child at every
+shared token, and so on until it is small enough to compare all its members. A bucket samples 1 /
+threshold places on average, so a similar pair is expected to stay together in one child at every
 depth, while others part quickly. Independent runs lift that chance to the wanted recall.
 
 Buckets are split by shuffles while they are too large for a task, and within a task from there on.
@@ -79,7 +79,8 @@ class ChosenPath:
             children = self._split(buckets)
             summary = F.count("*").alias("size"), F.min("set_id").alias("least")
             shared = lookup_table(children.groupBy("path").agg(*summary).where(size > 1))
-            fitting, too_large = shared.agg(F.sum(size * fits.cast("int")), F.count_if(~fits)).first()
+            tallies = F.sum(F.when(fits, size)), F.count_if(~fits)
+            fitting, too_large = shared.agg(*tallies).first()
             members = children.join(shared, "path")
             small = members.where(fits).select("set_id", "path").join(sketches, "set_id")
             links.append(self._finish(small, fitting or 0, depth))
@@ -141,7 +142,6 @@ class ChosenPath:
 
     def _agreement_odds(self) -> np.ndarray:
         """For a pair on the threshold, the probability of each number of equal tokens."""
-        share, total = self.threshold, SKETCH_TOKENS
-        return np.array(
-            [math.comb(total, n) * share**n * (1.0 - share) ** (total - n) for n in range(total + 1)]
-        )
+        equal, share = np.arange(SKETCH_TOKENS + 1), float(self.threshold)
+        ways = np.array([math.comb(SKETCH_TOKENS, count) for count in equal], float)
+        return ways * share**equal * (1 - share) ** (SKETCH_TOKENS - equal)

@@ -87,7 +87,9 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def _tuple_digits(kmers: Column) -> Column:
-    by_place = F.transform(kmers, lambda kmer: F.struct(_tag_of(kmer), _hash_of(kmer).alias("hash")))
+    by_place = F.transform(
+        kmers, lambda kmer: F.struct(_tag_of(kmer), _hash_of(kmer).alias("hash"))
+    )
     digits = F.lpad(F.hex(_hash_of(F.xxhash64(F.sort_array(by_place)["hash"]))), _TUPLE_DIGITS, "0")
     return F.when(F.size(kmers) > 0, digits).otherwise(_NO_TUPLE)
 

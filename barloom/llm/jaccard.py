@@ -125,8 +125,10 @@ def _sketched(texts: DataFrame, width: int, seed: int) -> DataFrame:
     return over_all_cores(texts).mapInArrow(sketch, schema)
 
 
-def _exact_links(texts: DataFrame, candidates: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Per tile and linked set: the ``node``, an ``other`` that spans, and the rows it is linked to."""
+def _exact_links(
+    texts: DataFrame, candidates: DataFrame, threshold: float, width: int
+) -> DataFrame:
+    """Per tile and linked set: the ``node``, an ``other`` that spans, and its ``links``."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -50,10 +50,10 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from a hash sample of at most ``max_documents`` distinct, whole texts per ``lang``.
 
-        Every fifth of them is held back to calibrate: a language's ceiling is the conformal quantile
-        of their cross-entropies, which at most ``false_rejections`` of new texts in it exceed. A
-        language with too few texts for that rejects nothing. Rows without a language or without
-        a letter are ignored.
+        Every fifth of them is held back to calibrate: a language's ceiling is the conformal
+        quantile of their cross-entropies, which at most ``false_rejections`` of new texts in it
+        exceed. A language with too few texts for that rejects nothing. Rows without a language or
+        without a letter are ignored.
         """
         usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
         sample = sample_texts(usable, "lang", max_documents)

@@ -65,7 +65,9 @@ def mix_documents(
     that the mix doesn't reach give no row, and neither do null texts and texts without a word.
     """
     text = F.col("text")
-    sized = docs.select("doc_id", "source", word_count(text).alias("size"), F.struct("*").alias("doc"))
+    sized = docs.select(
+        "doc_id", "source", word_count(text).alias("size"), F.struct("*").alias("doc")
+    )
     planned = plan_mix(sized, weights, share, max_epochs, seed).where(F.col("taken") > 0)
 
     size, epoch, text = F.col("size"), F.col("epoch"), F.col("doc.text")
@@ -105,7 +107,9 @@ def _weight(weights: Weights) -> Column:
         raise ValueError("give at least one weight, and none below 0")
     if named:
         pairs = zip(weights, values, strict=True)
-        return F.coalesce(*[F.when(name.eqNullSafe(key), value) for key, value in pairs], F.lit(0.0))
+        return F.coalesce(
+            *[F.when(name.eqNullSafe(key), value) for key, value in pairs], F.lit(0.0)
+        )
     place = F.row_number().over(Window.orderBy(name.asc_nulls_last())) - 1
     return F.get(F.lit(values), place % len(values))
 

@@ -23,10 +23,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Sets of pieces that provably dominate their alternatives are fixed first, and the rest is packed
-    by best fit. Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal
-    length take their places in a hash order, and repeated rows and null ids get places like all
-    others. No rows give no rows; a length that is null or fits no sequence is refused. Other columns
-    pass through, except that the results replace columns of the same name.
+    by best fit. Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of
+    equal length take their places in a hash order, and repeated rows and null ids get places like
+    all others. No rows give no rows; a length that is null or fits no sequence is refused. Other
+    columns pass through, except that the results replace columns of the same name.
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "piece")
     stored = materialize(boxed(pieces, length=F.col("length").cast("long"), draw=draw))

@@ -36,7 +36,7 @@ _NUMBER_END = r"(?![\p{L}\p{N}_]|[.-]\d)"
 
 
 class Kind(NamedTuple):
-    """A kind of personal data: what it looks like, which matches are real, and their permutation."""
+    """A kind of personal data: its looks, which matches are real, and their permutation."""
 
     pattern: str
     permute: Callable[[Column, Scramble, bool], Column]
@@ -179,7 +179,9 @@ def _ip_address(value: Column, scramble: Scramble, inverse: bool) -> Column:
 
     def permuted(octets: Column) -> Column:
         zero = F.lit(0).cast("long")
-        rank = F.aggregate(octets, zero, lambda high, one: high * one.radix + one.number - one.least)
+        rank = F.aggregate(
+            octets, zero, lambda high, one: high * one.radix + one.number - one.least
+        )
         first, second, third, fourth = (octets[n].radix for n in range(4))
         units = (second * third * fourth, third * fourth, fourth, 1)
 

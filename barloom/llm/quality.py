@@ -255,7 +255,8 @@ def _answers(asked: pa.Table, shard: pa.Table, unigrams: np.ndarray, shards: int
         weight = weight_of(pairs << 16 | firsts) + weight_of(pairs << 16)
         weight += unigrams[lasts] + unigrams[0] * predicts
 
-        docs, counts = _expanded(request["docs"], np.uint16), _expanded(request["counts"], np.uint32)
+        docs = _expanded(request["docs"], np.uint16)
+        counts = _expanded(request["counts"], np.uint32)
         doc_keys.append(_expanded(request["doc_keys"], np.int64))
         figures = (weight * counts, predicts * counts, predicts, ~predicts)
         sums.append([np.bincount(docs, figure, len(doc_keys[-1])) for figure in figures])

@@ -20,7 +20,7 @@ _HASH_RANGES_PER_PARTITION = 4
 
 
 def sorted_ranges(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Sort and store the rows, adding their ``RANGE`` and a unique ``PLACE`` that rises in order."""
+    """Sort and store the rows, adding their ``RANGE`` and a unique, rising ``PLACE``."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     stored = cut_lineage(ordered.withColumn(PLACE, F.monotonically_increasing_id()))
     return stored.withColumn(RANGE, F.shiftright(PLACE, _ROW_BITS).cast("int"))

@@ -151,7 +151,8 @@ def _scores(
     if not offered.num_rows:
         return
     offered = offered.sort_by("id")
-    ids, matrix = offered["id"].to_numpy(), _matrix(offered["vector"].combine_chunks(), width, dtype)
+    ids = offered["id"].to_numpy()
+    matrix = _matrix(offered["vector"].combine_chunks(), width, dtype)
     for batch in asked.to_batches(_SCORES_AT_ONCE // max(len(ids), 1 << _MOST_BIN_BITS) + 1):
         state = {name: batch[name].to_numpy()[:, None] for name in ("id", "floor", "needed")}
         scores = (_matrix(batch["vector"], width, dtype) @ matrix.T).astype(np.int64)

@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from statistics import fmean
 
 from barloom.llm.kneser_ney import END, START
 
@@ -17,7 +18,10 @@ class PlainModel:
         for length in range(order, 0, -1):
             for gram, count in counts.items():
                 self.followers[gram[:-1]][gram[-1]] = count
-            self.discounts[length] = [0, *(_discount(Counter(counts.values()), n) for n in (1, 2, 3))]
+            self.discounts[length] = [
+                0,
+                *(_discount(Counter(counts.values()), n) for n in (1, 2, 3)),
+            ]
             counts = Counter(gram[1:] for gram in counts)
 
     def grams(self, symbols: Sequence[int]) -> list[tuple]:
@@ -36,11 +40,12 @@ class PlainModel:
 
     def cross_entropy(self, symbols: Sequence[int]) -> float:
         """Nats per predicted symbol."""
-        return -sum(math.log(self.probability(gram)) for gram in self.grams(symbols)) / (len(symbols) + 1)
+        return -fmean(math.log(self.probability(gram)) for gram in self.grams(symbols))
 
 
 def _discount(seen: Counter, times: int) -> float:
     if not seen[1] or not seen[times]:
         return times / 2
-    estimate = times - (times + 1) * seen[1] / (seen[1] + 2 * seen[2]) * seen[times + 1] / seen[times]
+    ratio = seen[1] / (seen[1] + 2 * seen[2])
+    estimate = times - (times + 1) * ratio * seen[times + 1] / seen[times]
     return estimate if 0 < estimate < times else times / 2

@@ -13,7 +13,9 @@ from tests.llm.builders import corpus, doc, edited, odd_docs, prose, with_clashi
 
 
 def likenesses(spark, pairs, **settings):
-    rows = small_frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    rows = small_frame(
+        spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string"
+    )
     prints = (order_minhash(F.col(name), **settings) for name in "ab")
     return [near for _, near in tuples(rows.select("n", likeness(*prints).alias("near")))]
 
@@ -27,7 +29,9 @@ def test_tuples_are_the_lowest_numbered_kmers_in_text_order(spark):
         words.withColumn("kmer", F.shiftrightunsigned(F.xxhash64("word", following), 33))
         .withColumn("rank", F.shiftrightunsigned(F.xxhash64(F.lit(0), "kmer", occurrence), 33))
         .withColumn("tuple", F.shiftright("rank", 25))
-        .withColumn("pick", F.row_number().over(Window.partitionBy("doc_id", "tuple").orderBy("rank")))
+        .withColumn(
+            "pick", F.row_number().over(Window.partitionBy("doc_id", "tuple").orderBy("rank"))
+        )
         .where("pick <= 3")
         .groupBy("doc_id", "tuple")
         .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "kmer")))["kmer"]))

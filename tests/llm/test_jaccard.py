@@ -20,7 +20,12 @@ def by_all_pairs(rows):
         return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
 
     sets = [shingles(text) for _, text, *_ in rows]
-    near = np.array([[bool(a) and 5 * len(a & b) >= 4 * (len(a) + len(b) - len(a & b)) for b in sets] for a in sets])
+    near = np.array(
+        [
+            [bool(a) and 5 * len(a & b) >= 4 * (len(a) + len(b) - len(a & b)) for b in sets]
+            for a in sets
+        ]
+    )
     reached = near | np.eye(len(rows), dtype=bool)
     for _ in range(len(rows).bit_length()):
         reached = reached @ reached
@@ -36,7 +41,12 @@ def rows():
         chain.append(edited(chain[-1], 3, step))
     crowd = [edited(prose(300, 2), 1, seed) for seed in range(70)]
     sharing = [f"{prose(60, 3)} {prose(40 + seed, seed)}" for seed in range(10, 70)]
-    copies = [prose(90, 4)] * 30 + [prose(90, 4).upper().replace(" ", "\n"), "ka lo", "Ka  lo", "lo ka"]
+    copies = [prose(90, 4)] * 30 + [
+        prose(90, 4).upper().replace(" ", "\n"),
+        "ka lo",
+        "Ka  lo",
+        "lo ka",
+    ]
     return [doc(*row) for row in enumerate(sharing + crowd + copies + chain)] + odd_docs()
 
 
@@ -57,7 +67,9 @@ def test_pairs_on_the_threshold_reach_the_recall_and_none_below_is_linked(spark)
         return " ".join(f"w{pair}x{n}" for n in range(count))
 
     sizes = [(54, 44)] * 400 + [(54, 43)] * 100
-    rows = [doc(2 * n + side, words(n, both[side])) for n, both in enumerate(sizes) for side in (0, 1)]
+    rows = [
+        doc(2 * n + side, words(n, both[side])) for n, both in enumerate(sizes) for side in (0, 1)
+    ]
     links = [links for _, links in tuples(jaccard_classes(corpus(spark, rows)), "doc_id", "links")]
     assert np.mean(links[:800]) >= ChosenPath.recall and not any(links[800:])
 

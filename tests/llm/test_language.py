@@ -49,7 +49,8 @@ def test_held_out_texts_unknown_languages_and_odd_rows(spark):
 def test_empty_tables(spark):
     model = LanguageModel.fit(corpus(spark, []))
     assert model.identify(corpus(spark, [])).isEmpty()
-    assert tuples(model.identify(corpus(spark, [doc(1, "ka")])), "lang_pred", "score") == [("und", 0)]
+    unknown = model.identify(corpus(spark, [doc(1, "ka")]))
+    assert tuples(unknown, "lang_pred", "score") == [("und", 0)]
 
 
 def test_a_sample_is_bounded_per_group_and_ignores_copies(spark):

@@ -43,7 +43,9 @@ def test_every_source_gets_exactly_its_budget(spark, weights, expected, share):
     assert len(planned) == len(rows)
     for source, target in targets.items():
         own = [row for row in planned if row.source == source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own)
+        assert all(
+            (row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in own
+        )
         assert sum(row.taken for row in own) == int(target + 0.5)
         epochs = [row.taken / row.size for row in own if row.size] or [0]
         assert max(epochs) <= min(3, min(epochs) + 1) and sum(n % 1 > 0 for n in epochs) <= 1

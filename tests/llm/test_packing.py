@@ -38,7 +38,8 @@ def fewest_bins(items: tuple, rooms: tuple = ()) -> int:
 @given(st.lists(st.integers(3, 19) | st.integers(1, CAPACITY), max_size=10).map(sorted))
 def test_the_reduction_never_costs_a_bin(items):
     fixed, rest = reduce_by_dominance(Counter(items), CAPACITY)
-    assert len(bins_of(fixed)) + fewest_bins(tuple(sorted(rest.elements()))) == fewest_bins(tuple(items))
+    for_the_rest = fewest_bins(tuple(sorted(rest.elements())))
+    assert len(bins_of(fixed)) + for_the_rest == fewest_bins(tuple(items))
     bins = bins_of(plan_bins(Counter(items), CAPACITY))
     assert sorted(sum(bins, [])) == items and all(sum(one) <= CAPACITY for one in bins)
 
@@ -68,7 +69,10 @@ def test_sequences_hold_every_document_s_ids(spark, name):
     rows = [doc(n, prose(n, n, "bb")) for n in range(1, 60)] + [doc(0, tricky)] + odd_docs()
     pieces = cut_pieces(with_clashing_columns(corpus(spark, rows), "length"), path, 128, 0)
     packed = pack_pieces(with_clashing_columns(pieces, "offset"), 128)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, TOKEN) for row in assemble_sequences(packed).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, TOKEN)
+        for row in assemble_sequences(packed).collect()
+    }
 
     tokenizer, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text, *_ in rows:

@@ -13,7 +13,11 @@ KEY = "a key made up for the test"
 SAMPLES = {
     "email": ["jo.doe+7@mail.example.com", "JO.DOE+7@MAIL.EXAMPLE.COM", "rené@example.org"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"],
+    "iban": [
+        "DE89370400440532013000",
+        "DE89 3704 0044 0532 0130 00",
+        "GB82 WEST 1234 5698 7654 32",
+    ],
     "ssn": ["123-45-6789", "123-45-6789", "899-99-9999"],
     "ip_address": ["192.0.2.1", "192.0.2.1", "203.0.113.255"],
     "date": ["2024-02-29", "2024/02/29", "29.02.2024", "12/31/1999"],
@@ -26,7 +30,14 @@ LOOK_ALIKES = (
 VALUES = [value for values in SAMPLES.values() for value in values]
 DAYS = [str(date(2099, 12, 31) - timedelta(n)) for n in range(1500)]
 ADDRESSES = [".".join(f"{n:04d}") for n in range(1500)]
-TEXTS = [*VALUES, LOOK_ALIKES, " ".join(VALUES), " ".join(DAYS), " ".join(ADDRESSES), "(192.0.2.1)."]
+TEXTS = [
+    *VALUES,
+    LOOK_ALIKES,
+    " ".join(VALUES),
+    " ".join(DAYS),
+    " ".join(ADDRESSES),
+    "(192.0.2.1).",
+]
 ROWS = [doc(*row) for row in enumerate(TEXTS)] + odd_docs()
 
 
@@ -73,12 +84,15 @@ def test_pseudonyms_are_valid_and_never_collide(result_of):
 def test_look_alikes_and_odd_rows_stay(hidden, result_of):
     for text in [LOOK_ALIKES, *(row[1] for row in odd_docs())]:
         row = result_of[text]
-        assert (row.text, row.found) == (text, "mine") and not any(row[f"n_{kind}"] for kind in KINDS)
+        assert (row.text, row.found) == (text, "mine") and not any(
+            row[f"n_{kind}"] for kind in KINDS
+        )
     assert hidden.count() == len(ROWS)
 
 
 def test_the_key_restores_every_text(hidden):
-    assert {row.doc_id: row.text for row in restore(hidden, KEY).collect()} == dict(row[:2] for row in ROWS)
+    restored = {row.doc_id: row.text for row in restore(hidden, KEY).collect()}
+    assert restored == dict(row[:2] for row in ROWS)
 
 
 def test_another_key_no_key_and_an_empty_table(spark, result_of):

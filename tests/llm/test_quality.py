@@ -26,7 +26,9 @@ ROWS = CLEAN + JUNK + odd_docs()
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return QualityModel.fit(corpus(spark, [doc(0, text) for text in [*TRUSTED, TRUSTED[0], None, ""]]))
+    return QualityModel.fit(
+        corpus(spark, [doc(0, text) for text in [*TRUSTED, TRUSTED[0], None, ""]])
+    )
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +42,8 @@ def test_perplexities_follow_the_definition(model, verdicts):
 
     plain = PlainModel(list(map(symbols, TRUSTED)), 3, len(model.vocabulary) + 2)
     context = tuple(symbols(TRUSTED[0])[:2].tolist())
-    assert sum(plain.probability((*context, n + 2)) for n in range(plain.alphabet)) == pytest.approx(1)
+    total = sum(plain.probability((*context, n + 2)) for n in range(plain.alphabet))
+    assert total == pytest.approx(1)
 
     by_id = {row.doc_id: row for row in verdicts}
     for doc_id, text, *_ in CLEAN[:6] + JUNK:
@@ -68,10 +71,14 @@ def test_odd_rows_get_defined_verdicts(verdicts):
 
 def test_the_filter_keeps_the_same_rows_with_many_shards_and_lanes(spark, model, verdicts):
     docs = with_clashing_columns(corpus(spark, ROWS))
-    with mock.patch.multiple("barloom.llm.quality", _GRAMS_PER_SHARD=900, _TEXT_BYTES_PER_GROUP=2e4):
+    with mock.patch.multiple(
+        "barloom.llm.quality", _GRAMS_PER_SHARD=900, _TEXT_BYTES_PER_GROUP=2e4
+    ):
         kept = model.filter(docs)
     assert kept.columns == docs.columns
-    expected = sorted((row.doc_id for row in verdicts if row.keep), key=lambda n: (n is not None, n))
+    expected = sorted(
+        (row.doc_id for row in verdicts if row.keep), key=lambda n: (n is not None, n)
+    )
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == expected
 
 

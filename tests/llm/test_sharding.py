@@ -24,11 +24,13 @@ def test_cycle_walking_permutes_any_range(spark, size):
 def test_shards_are_even_gapless_and_computable(spark):
     rows = [doc(n * n - 500, "text") for n in range(993)] + odd_docs(10**12)
     assigned = assign_shards(with_clashing_columns(corpus(spark, rows), "slot", "number"), 8)
-    assigned = assigned.withColumn("back", row_number_at(F.col("shard"), F.col("slot"), len(rows), 8))
+    assigned = assigned.withColumn(
+        "back", row_number_at(F.col("shard"), F.col("slot"), len(rows), 8)
+    )
     found = assigned.orderBy("row_number").collect()
 
     assert [row.doc_id for row in found] == [None, *sorted(row[0] for row in rows[:-1])]
-    assert [row.row_number for row in found] == [row.back for row in found] == list(range(len(rows)))
+    assert [(row.row_number, row.back) for row in found] == [(n, n) for n in range(len(rows))]
     positions = [row.slot * 8 + row.shard for row in found]
     assert sorted(positions) == list(range(len(rows))) and found[0].number == "mine"
     assert abs(np.corrcoef(positions, range(len(rows)))[0, 1]) < 0.1
@@ -38,13 +40,17 @@ def test_shards_are_even_gapless_and_computable(spark):
 def test_the_seed_decides_and_the_layout_does_not(spark):
     docs = corpus(spark, [doc(n // 2, f"text {n}") for n in range(200)])
     first = tuples(assign_shards(docs, 3))
-    assert first == tuples(assign_shards(docs.repartition(5), 3)) != tuples(assign_shards(docs, 3, 1))
+    assert first == tuples(assign_shards(docs.repartition(5), 3))
+    assert first != tuples(assign_shards(docs, 3, seed=1))
 
 
 def test_written_shards_are_in_slot_order(spark, tmp_path):
-    write_shards(assign_shards(corpus(spark, [doc(n, "") for n in range(51)]), 2), f"{tmp_path}/out")
+    write_shards(
+        assign_shards(corpus(spark, [doc(n, "") for n in range(51)]), 2), f"{tmp_path}/out"
+    )
     files = sorted(Path(tmp_path, "out/shard=0").glob("*.parquet"))
-    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(26))
+    slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+    assert slots == list(range(26))
 
 
 def test_an_empty_table_and_no_shards(spark):

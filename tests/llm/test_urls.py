@@ -34,27 +34,62 @@ def test_nested_rules_over_many_ranges_equal_trying_each(spark):
     def path():
         return "/" + "".join(rng.choices(["x", "/", "xy", "."], k=rng.randint(0, 4)))
 
-    rules = [(host(), rng.choice([path(), path(), ""]), rng.choice(["allow", "block"])) for _ in range(150)]
+    rules = [
+        (host(), rng.choice([path(), path(), ""]), rng.choice(["allow", "block"]))
+        for _ in range(150)
+    ]
     urls = [f"https://{host()}{path()}" for _ in range(1500)] + ["http://b.a/x"] * 700
-    urls += [None, "", "a/x", "://", "HTTP://AB.A", "x://É.a/X?u=h://b/x", "x://a#/x", "x://u@a:80/x"]
+    urls += [
+        None,
+        "",
+        "a/x",
+        "://",
+        "HTTP://AB.A",
+        "x://É.a/X?u=h://b/x",
+        "x://a#/x",
+        "x://u@a:80/x",
+    ]
     urls += ["x://a/x\ny", "x://" + "a." * 5000 + "b/" + "x" * 100_000]
     pages = [*enumerate(urls), (0, urls[0]), (None, urls[1])]
 
     given = with_clashing_columns(small_frame(spark, pages, PAGES), "host", "stack", "rule")
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        found = judge_urls(given, small_frame(spark, rules, RULES)).select(*JUDGED, "stack").collect()
-    assert Counter(map(tuple, found)) == Counter((*by_every_rule(*page, rules), "mine") for page in pages)
+        judged = judge_urls(given, small_frame(spark, rules, RULES))
+    found = judged.select(*JUDGED, "stack").collect()
+    assert Counter(map(tuple, found)) == Counter(
+        (*by_every_rule(*page, rules), "mine") for page in pages
+    )
 
 
 def test_the_filter_sees_through_ports_logins_and_odd_rules(spark):
-    rules = [("Spam.test", None, "block"), ("spam.test", "/ok", "allow"), ("spam.test", "/tie", "allow")]
-    rules += [("spam.test", "/tie", "block"), (None, "/", "block"), ("", "", "block"), ("test", "", None)]
-    hosts = ["spam.test:8080/", "me@www.spam.test./", "spam.test/tie", "spam.test/ok/1", "nospam.test/"]
+    rules = [
+        ("Spam.test", None, "block"),
+        ("spam.test", "/ok", "allow"),
+        ("spam.test", "/tie", "allow"),
+    ]
+    rules += [
+        ("spam.test", "/tie", "block"),
+        (None, "/", "block"),
+        ("", "", "block"),
+        ("test", "", None),
+    ]
+    hosts = [
+        "spam.test:8080/",
+        "me@www.spam.test./",
+        "spam.test/tie",
+        "spam.test/ok/1",
+        "nospam.test/",
+    ]
     pages = small_frame(spark, enumerate([*(f"http://{rest}" for rest in hosts), None]), PAGES)
-    assert tuples(allowed_pages(pages, small_frame(spark, rules, RULES)), "page_id") == [(3,), (4,), (5,)]
+    allowed = allowed_pages(pages, small_frame(spark, rules, RULES))
+    assert tuples(allowed, "page_id") == [(3,), (4,), (5,)]
 
 
 def test_empty_tables(spark):
-    pages, rules = small_frame(spark, [(1, "x://a/")], PAGES), small_frame(spark, [("a", "", "allow")], RULES)
+    pages, rules = small_frame(spark, [(1, "x://a/")], PAGES), small_frame(
+        spark, [("a", "", "allow")], RULES
+    )
     assert judge_urls(pages.limit(0), rules).isEmpty()
-    assert tuples(judge_urls(pages, rules.limit(0), "block"), *JUDGED) == [(1, "a", "/", None, "block")]
+    assert tuples(judge_urls(pages, rules.limit(0), "block"), *JUDGED) == [
+        (1, "a", "/", None, "block")
+    ]
