@@ -86,7 +86,9 @@ class Registry:
         registered = register_runs(_rows(self.versions, MODEL_VERSIONS), winners, run_date, now)
         return self.versions.replace(registered).read()
 
-    def publish(self, model: ForecasterModel, run_id: str, registry_name: str, now: datetime) -> None:
+    def publish(
+        self, model: ForecasterModel, run_id: str, registry_name: str, now: datetime
+    ) -> None:
         """Log a model that was fitted outside a grid, make it the Candidate, and export it."""
         spark, day, recipe = self._workspace.spark, now.date(), model.recipe
         model.save(self.model_path(run_id))

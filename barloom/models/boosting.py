@@ -56,7 +56,9 @@ def fit_trees(
     """
     targets = target_names(steps)
     columns = [*inputs, *targets[:-1]]
-    rows = cut_lineage(train.select(F.xxhash64("ticker", "bar_date").alias("key"), *inputs, *targets))
+    rows = cut_lineage(
+        train.select(F.xxhash64("ticker", "bar_date").alias("key"), *inputs, *targets)
+    )
     scales = _Scales.of(rows, targets)
     edges = _bin_edges(rows, columns)
     blocks = _blocks(rows, dict(zip(columns, edges, strict=True)), targets, scales)
@@ -89,7 +91,7 @@ def fit_trees(
 def fit_nodes(
     train: DataFrame, inputs: Sequence[str], boosting: Boosting, steps: int = STEPS
 ) -> DataFrame:
-    """Fit a chain and return its nodes for a bundle: the first tree's leaves hold the base value."""
+    """Fit a chain for a bundle, in which the first tree's leaves include the base value."""
     leaf = F.col("leaf") + F.when(F.col("tree") == 0, F.col("base_value")).otherwise(0.0)
     fitted = fit_trees(train, inputs, boosting, steps)
     return fitted.withColumn("leaf", leaf).drop(*_FIGURES, "base_value")
@@ -155,10 +157,14 @@ def _blocks(
 
     def block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        bins = [np.searchsorted(own, table[name].to_numpy(), "right") for name, own in edges.items()]
+        bins = [
+            np.searchsorted(own, table[name].to_numpy(), "right") for name, own in edges.items()
+        ]
         residuals = np.array([table[name].to_numpy() - mean for name, mean in means.items()])
         keys = table["key"].to_numpy().view(np.uint64)
-        made = Block(keys=keys, bins=np.array(bins, np.uint8), residuals=residuals, places={}, now=0)
+        made = Block(
+            keys=keys, bins=np.array(bins, np.uint8), residuals=residuals, places={}, now=0
+        )
         return pa.record_batch({"block": [pickle.dumps(made)]})
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +197,8 @@ def _grow(blocks: RDD, boosting: Boosting, inputs: int, units: list[float]) -> I
             plan, earlier = Pass(now, boosting.depth, boosting.row_share, units, routes), blocks
 
             if now % _PASSES_PER_STATE == 0:
-                blocks = blocks.map(partial(advanced, plan=plan)).persist(StorageLevel.MEMORY_AND_DISK)
+                blocks = blocks.map(partial(advanced, plan=plan))
+                blocks.persist(StorageLevel.MEMORY_AND_DISK)
                 if now % _PASSES_PER_CHECKPOINT == 0:
                     blocks.checkpoint()
                 trees = {key: tree for key, tree in trees.items() if now - key[0] <= boosting.depth}

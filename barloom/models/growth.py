@@ -30,7 +30,8 @@ class Boosting:
 
     def __post_init__(self):
         shares_fit = 0 < self.row_share <= 1 and 0 < self.input_share <= 1
-        if min(self.trees, self.rate) <= 0 or min(self.depth, self.l1, self.l2) < 0 or not shares_fit:
+        signs_fit = min(self.trees, self.rate) > 0 and min(self.depth, self.l1, self.l2) >= 0
+        if not (shares_fit and signs_fit):
             raise ValueError(f"these settings are out of range: {self}")
 
     def shrunk(self, sums: np.ndarray, unit: float = 1.0) -> np.ndarray:

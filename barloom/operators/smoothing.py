@@ -44,7 +44,9 @@ def with_averages(clean: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
     return _averages(_gaps_within_blocks(numbered, by).withColumns(carried), close, clean.columns)
 
 
-def continue_averages(averaged: DataFrame, known: Column, by: Sequence[str] = BY_TICKER) -> DataFrame:
+def continue_averages(
+    averaged: DataFrame, known: Column, by: Sequence[str] = BY_TICKER
+) -> DataFrame:
     """Correct averages that started in mid-series, from a day on whose true values are ``known``.
 
     ``known`` is a struct of ``bar_date`` and the three averages, or null if a series is whole.

@@ -94,4 +94,6 @@ def forecast_rolled_forward(
 def restatement_impact(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The tickers whose closes were changed later, and how far returns and forecasts move."""
     closes = restated_closes(price_bars(spark, data_dir))
-    return restatement_effects(closes, days_before(closes, run_date), model_bundles(spark, data_dir))
+    return restatement_effects(
+        closes, days_before(closes, run_date), model_bundles(spark, data_dir)
+    )

@@ -185,7 +185,9 @@ class StoredTable:
         if not names:
             return empty_frame(self.spark, schema)
         paths = [self.folder / name for name in names]
-        return self.spark.read.load(paths, head.file_format, schema, **FORMAT_OPTIONS[head.file_format])
+        return self.spark.read.load(
+            paths, head.file_format, schema, **FORMAT_OPTIONS[head.file_format]
+        )
 
     def _compact(self) -> "StoredTable":
         """Join the newest folders of the partitions that have too many.

@@ -74,7 +74,9 @@ def replay_trees(nodes: pd.DataFrame, train: pd.DataFrame, boosting: Boosting) -
                 assert abs(node.residual_sum - residuals[rows].sum()) < TOLERANCE
             if node.feature is None:
                 shrunk = np.sign(node.residual_sum) * max(abs(node.residual_sum) - boosting.l1, 0)
-                assert np.isclose(node.leaf, boosting.rate * shrunk / (node.sampled_rows + boosting.l2))
+                assert np.isclose(
+                    node.leaf, boosting.rate * shrunk / (node.sampled_rows + boosting.l2)
+                )
                 predicted[rows] += node.leaf
                 continue
             yes, no = by_number[node.yes_node], by_number[node.no_node]

@@ -155,7 +155,9 @@ def test_grid_levels_choose_the_settings():
     assert chosen == ForecasterSettings(steps=2, calendar=True, winsorize=False)
 
 
-@pytest.mark.parametrize("levels", [{"loss": "huber"}, {"market": "x"}, {"calendar": "no"}, {"trees": "0"}])
+@pytest.mark.parametrize(
+    "levels", [{"loss": "huber"}, {"market": "x"}, {"calendar": "no"}, {"trees": "0"}]
+)
 def test_levels_that_cannot_be_applied_are_refused(levels):
     with pytest.raises(ValueError, match="unknown|out of range"):
         ForecasterSettings.from_levels(levels)

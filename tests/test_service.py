@@ -234,7 +234,8 @@ def test_every_given_call_is_decoded_and_answered(spark, data_dir):
     assert {row.shape for row in served} == {"envelope", "flat", "problem"}
     for row in served:
         document = json.loads(row.response)
-        assert decoded[row.call_no] in (200, row.status) and document.get("status", 200) == row.status
+        assert decoded[row.call_no] in (200, row.status)
+        assert document.get("status", 200) == row.status
         if row.status == 200:
             assert document.get("data", document)["forecast"][-1]["Close"] == row.last_close
 

@@ -67,7 +67,9 @@ def test_no_token_is_ever_forgotten(spark, workspace):
 
 
 def test_many_changes_leave_few_folders_and_the_large_first_one(spark, workspace):
-    appended, revised = workspace.table("a"), workspace.revised_table("r", ["key"], F.col("key") % 2)
+    appended, revised = workspace.table("a"), workspace.revised_table(
+        "r", ["key"], F.col("key") % 2
+    )
     start = spark.range(20_000, numPartitions=1).selectExpr("int(id) key", "md5(string(id)) value")
     first_folders = [*appended.append(start).paths(), *revised.revise(start).paths()]
     expected = dict(start.collect())
@@ -75,7 +77,8 @@ def test_many_changes_leave_few_folders_and_the_large_first_one(spark, workspace
         change, removed = (number % 3 * 2, str(number)), (number % 5 * 2, None)
         appended.append(pairs(spark, change))
         revised.revise(pairs(spark, change), scope=pairs(spark, removed))
-        expected = {key: value for key, value in expected.items() if key != removed[0]} | dict([change])
+        expected.pop(removed[0], None)
+        expected.update([change])
         assert len(appended.paths()) <= MOST_FOLDERS >= len(revised.paths()) - 1
     assert appended.read().count() == 20_000 + MOST_FOLDERS + 3
     assert tuples(Workspace(spark, workspace.root).table("r").read()) == sorted(expected.items())
@@ -83,13 +86,16 @@ def test_many_changes_leave_few_folders_and_the_large_first_one(spark, workspace
 
 
 def rows_written(table) -> int:
-    return sum(pq.read_metadata(file).num_rows for file in Path(table.folder.path).rglob("*.parquet"))
+    return sum(
+        pq.read_metadata(file).num_rows for file in Path(table.folder.path).rglob("*.parquet")
+    )
 
 
 def test_a_merge_writes_only_the_bars_that_it_changes(spark, workspace):
     store = BarStore(workspace)
     store.merge(panel(spark, {"A": random_walk(1200), "B": random_walk(1200, 1)}))
-    years_late, new, repeated = bar(5000, "A", 3, 1.0), bar(5001, "A", 1200, 2.0), bar(-1, "B", 700, 3.0)
+    years_late, new = bar(5000, "A", 3, 1.0), bar(5001, "A", 1200, 2.0)
+    repeated = bar(-1, "B", 700, 3.0)
     store.merge(feed(spark, [years_late, new, repeated]))
     assert rows_written(store.table) == 2400 + 2
     assert store.table.read().count() == 2401
@@ -97,7 +103,9 @@ def test_a_merge_writes_only_the_bars_that_it_changes(spark, workspace):
 
 
 def test_a_refresh_continues_from_the_stored_averages(spark, workspace):
-    bars = panel(spark, {"A": random_walk(700), "B": random_walk(700, 1), "young": random_walk(70, 2)})
+    bars = panel(
+        spark, {"A": random_walk(700), "B": random_walk(700, 1), "young": random_walk(70, 2)}
+    )
     late = F.col("bar_id").isin(690, 699, 1460)
     store = FeatureStore(workspace)
     store.refresh(bars.where(~late))
