@@ -37,10 +37,15 @@ def predict(
 ) -> DataFrame:
     """Add ``pred_step_1`` to ``pred_step_<steps>`` by one bundle, from features and ``also``."""
     (chains,) = _load_chains(bundles, [model_id], MAX_BROADCAST_NODES)
-    if len(chains[model_id]) < steps:
-        raise ValueError(f"model {model_id} predicts fewer than {steps} steps")
-    predicted = _predictions(rows, chains, steps, F.lit(model_id), also)
-    return _spread_steps(rows.withColumn("_predicted", predicted), steps)
+    return _with_predictions(rows, model_id, chains[model_id], steps, also)
+
+
+def predict_from_nodes(
+    rows: DataFrame, nodes: DataFrame, steps: int, also: Sequence[str] = ()
+) -> DataFrame:
+    """The same from a chain's table of nodes, without packing them into a bundle first."""
+    _check_size(DEFAULT_MODEL, nodes.count(), MAX_BROADCAST_NODES)
+    return _with_predictions(rows, DEFAULT_MODEL, link_chain(nodes.toArrow()), steps, also)
 
 
 def predict_by_row(
@@ -104,8 +109,7 @@ def _load_chains(
 
     groups, room = [], -1
     for model_id, size in sorted(sizes.items()):
-        if size > max_nodes:
-            raise ValueError(f"model {model_id} has {size} nodes; the limit is {max_nodes}")
+        _check_size(model_id, size, max_nodes)
         if size > room:
             groups, room = [*groups, []], max_nodes
         groups[-1].append(model_id)
@@ -120,6 +124,20 @@ def _load_chains(
         }
 
 
+def _check_size(model_id: str, nodes: int, max_nodes: int) -> None:
+    if nodes > max_nodes:
+        raise ValueError(f"model {model_id} has {nodes} nodes; the limit is {max_nodes}")
+
+
+def _with_predictions(
+    rows: DataFrame, model_id: str, chain: list[Ensemble], steps: int, also: Sequence[str]
+) -> DataFrame:
+    if len(chain) < steps:
+        raise ValueError(f"model {model_id} predicts fewer than {steps} steps")
+    predicted = _predictions(rows, {model_id: chain}, steps, F.lit(model_id), also)
+    return _spread_steps(rows.withColumn("_predicted", predicted), steps)
+
+
 def _predictions(
     rows: DataFrame,
     chains: dict[str, list[Ensemble]],

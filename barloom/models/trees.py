@@ -109,9 +109,10 @@ def _link_ensemble(nodes: pa.Table) -> Ensemble:
 def _link_tree(nodes: Mapping[str, np.ndarray]) -> Tree:
     links = np.column_stack([nodes["yes_node"], nodes["no_node"], nodes["missing_node"]])
     splits = np.flatnonzero(nodes["input"] >= 0)
-    if nodes["node"][0] != 0 or not np.isin(links[splits], nodes["node"]).all():
-        raise ValueError("a tree of the model lacks a node")
     children = np.searchsorted(nodes["node"], links)
+    found = nodes["node"].take(children[splits], mode="clip") == links[splits]
+    if nodes["node"][0] != 0 or not found.all():
+        raise ValueError("a tree of the model lacks a node")
 
     depth, level = np.zeros(len(children), dtype=int), np.array([0])
     while (level := level[nodes["input"][level] >= 0]).size:
