@@ -37,6 +37,12 @@ def edited(text: str, changes: int, seed: int = 0) -> str:
     return " ".join(words)
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether sixteen digits have the check digit of a card number."""
+    digits = list(map(int, number))
+    return (sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])) % 10 == 0
+
+
 def doc(doc_id: int | None, text: str | None, lang: str | None = "aa", source: str | None = "web"):
     """One row of ``DOCUMENTS``."""
     return doc_id, text, lang, source, text and len(text) or None

@@ -7,7 +7,7 @@ import pytest
 
 from barloom.llm.pii import KINDS, pseudonymize, restore
 from barloom.session import cut_lineage
-from tests.llm.builders import corpus, doc, odd_docs, with_clashing_columns
+from tests.llm.builders import corpus, doc, odd_docs, passes_luhn, with_clashing_columns
 
 KEY = "a key made up for the test"
 SAMPLES = {
@@ -73,8 +73,7 @@ def test_pseudonyms_do_not_depend_on_their_surroundings(result_of):
 
 
 def test_pseudonyms_are_valid_and_never_collide(result_of):
-    digits = [int(digit) for digit in result_of["4111111111111111"].text]
-    assert (sum(digits[1::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[::2])) % 10 == 0
+    assert passes_luhn(result_of["4111111111111111"].text)
     iban = result_of["DE89370400440532013000"].text
     assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert len(set(map(date.fromisoformat, result_of[" ".join(DAYS)].text.split()))) == len(DAYS)

@@ -9,6 +9,7 @@ import pytest
 
 from barloom.llm import queries, queries_sql
 from tests.comparing import assert_same_rows
+from tests.llm.builders import passes_luhn
 
 
 @pytest.fixture(scope="module")
@@ -74,5 +75,7 @@ def test_shards_describe_their_texts(spark, data_dir, documents):
 def test_only_texts_with_personal_data_change(spark, data_dir, documents):
     hidden = by_document(queries.pseudonymized_texts(spark, data_dir))
     found = documents.text.str.findall(r"[\w.]+@[\w.]+\w|\b\d{16}\b|\d+\.\d+\.\d+\.\d+|555-\d{4}")
-    assert (hidden.text != documents.text).tolist() == [bool(values) for values in found]
-    assert not any(value in hidden.text[n] for n, value in found.explode().dropna().items())
+    values = found.explode().dropna()
+    is_real = values.map(lambda value: not value.isdigit() or passes_luhn(value))
+    assert [value not in hidden.text[n] for n, value in values.items()] == is_real.tolist()
+    assert set(hidden.index[hidden.text != documents.text]) == set(values.index[is_real])
