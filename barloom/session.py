@@ -1,5 +1,6 @@
 """Session set-up and the few helpers that deal with Spark itself rather than with prices."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -31,16 +32,22 @@ RECOMMENDED_SETTINGS = {
     # Boosting sends three small broadcasts per tree level, and each one allocates a block.
     "spark.broadcast.blockSize": "512k",
 }
+# Such sockets save about 50 ms per Python job. A cluster's folder names may be too long for them.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them."""
     builder = SparkSession.builder.appName("barloom")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -49,7 +56,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="barloom-")
     if context.getCheckpointDir() is None:
