@@ -1,32 +1,27 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
 Documents with equal shingle sets are first reduced to one. The Chosen Path search then joins the
-sets into groups of candidates, and the exact similarities within each group decide the links. Large
-groups are compared in tiles, and a tile returns a count and one spanning link per set, so pairs are
-never listed. Only the texts of candidates are read a second time and shuffled.
+sets into groups of candidates, and the exact similarities within each group decide the links. Only
+the texts of candidates are read a second time and shuffled.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.chosen_path import ChosenPath
-from barloom.llm.components import connected_components, local_roots
+from barloom.llm.components import connected_components
 from barloom.llm.frames import ROW, boxed, document_key, lookup_table, over_all_cores, unboxed
+from barloom.llm.links import exact_links
 from barloom.llm.shingles import SKETCH_TOKENS, minhash_sketches, set_ids, shingle_sets
-from barloom.llm.words import pack_arrays, text_blocks, unpack_arrays
+from barloom.llm.words import pack_arrays, text_blocks
 from barloom.session import cut_lineage, materialize
 
 SHINGLE_WORDS = 5
 
-_BLOCK_SETS = 1000
-_BLOCK_SHINGLES = 1_000_000
-_COLUMNS_AT_ONCE = 4096
-
 
 def jaccard_classes(
     docs: DataFrame, search: ChosenPath = ChosenPath(), width: int = SHINGLE_WORDS
@@ -84,7 +79,7 @@ def _classes(docs: DataFrame, search: ChosenPath, width: int) -> DataFrame:
 
     groups = connected_components(search.candidate_links(sets)).toDF("set_id", "group")
     candidates = sets.select("set_id", "copies", "size", "leader.doc_key").join(groups, "set_id")
-    found = cut_lineage(_exact_links(texts, cut_lineage(candidates), search.threshold, width))
+    found = cut_lineage(exact_links(texts, cut_lineage(candidates), search.threshold, width))
     roots = connected_components(found).toDF("set_id", "root")
     counts = found.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))
 
@@ -123,73 +118,3 @@ def _sketched(texts: DataFrame, width: int, seed: int) -> DataFrame:
 
     schema = "doc_id long, doc_key long, set_id long, size long, sketch binary"
     return over_all_cores(texts).mapInArrow(sketch, schema)
-
-
-def _exact_links(
-    texts: DataFrame, candidates: DataFrame, threshold: float, width: int
-) -> DataFrame:
-    """Per tile and linked set: the ``node``, an ``other`` that spans, and its ``links``."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            shingles = pack_arrays(*shingle_sets(block["text"], width))
-            yield block.drop_columns("text").append_column("shingles", shingles)
-
-    load = F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
-    blocks = candidates.groupBy("group").agg(F.ceil(F.sum(load) / _BLOCK_SHINGLES).alias("blocks"))
-    wanted = lookup_table(candidates.join(lookup_table(blocks), "group"))
-    sets = (
-        texts.join(wanted, "doc_key")
-        .select("group", "blocks", "set_id", "copies", "text")
-        .dropDuplicates(["set_id"])
-        .mapInArrow(shingle, "group long, blocks long, set_id long, copies long, shingles binary")
-    )
-
-    own, met = F.pmod("set_id", F.col("blocks")), F.col("met")
-    tiles = sets.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = tiles.withColumns({"low": F.least(own, met), "high": F.greatest(own, met), "own": own})
-    return tiles.groupBy("group", "low", "high").applyInArrow(
-        lambda tile: _compare_tile(tile, threshold), "node long, other long, links long"
-    )
-
-
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    """Compare the sets of the lower block with those of the higher, which may be the same."""
-    ids, copies, own = (tile[name].to_numpy() for name in ("set_id", "copies", "own"))
-    in_low, in_high = own == tile["low"][0].as_py(), own == tile["high"][0].as_py()
-    low, high = np.flatnonzero(in_low), np.flatnonzero(in_high)
-    shingles, offsets = unpack_arrays(tile["shingles"].combine_chunks(), np.uint64)
-    sizes = np.diff(offsets)
-
-    common = _common_counts(shingles, sizes, in_low, in_high)
-    similar = common / (sizes[low, None] + sizes[high] - common) >= threshold
-    similar &= low[:, None] != high
-    links = np.zeros(len(ids), np.int64)
-    links[low], links[high] = similar @ copies[high], copies[low] @ similar
-
-    one, other = np.nonzero(similar)
-    by_id = np.argsort(ids)
-    rank = np.argsort(by_id)
-    roots = ids[by_id][local_roots(len(ids), rank[low[one]], rank[high[other]])][rank]
-    return pa.table({"node": ids, "other": roots, "links": links}).filter(links > 0)
-
-
-def _common_counts(
-    shingles: np.ndarray, sizes: np.ndarray, in_low: np.ndarray, in_high: np.ndarray
-) -> np.ndarray:
-    """The sizes of all intersections, as a product of 0/1 matrices over the shared shingles."""
-    owners = np.repeat(np.arange(len(sizes)), sizes)
-    codes, distinct = pd.factorize(shingles)
-    shared = np.bincount(codes) > 1
-    for side in (in_low, in_high):
-        shared &= np.bincount(codes[side[owners]], minlength=len(distinct)) > 0
-    kept = shared[codes]
-    owners, columns = owners[kept], (np.cumsum(shared) - 1)[codes[kept]]
-
-    common, width = np.zeros((in_low.sum(), in_high.sum())), shared.sum()
-    for start in range(0, width, _COLUMNS_AT_ONCE):
-        matrix = np.zeros((len(sizes), min(width - start, _COLUMNS_AT_ONCE)), np.float32)
-        inside = (columns >= start) & (columns < start + _COLUMNS_AT_ONCE)
-        matrix[owners[inside], columns[inside] - start] = 1
-        common += matrix[in_low] @ matrix[in_high].T
-    return common

@@ -9,6 +9,7 @@ import pytest
 from barloom.llm.chosen_path import ChosenPath
 from barloom.llm.components import connected_components
 from barloom.llm.jaccard import drop_near_duplicates, jaccard_classes
+from barloom.llm.links import exact_links
 from barloom.session import small_frame
 from tests.builders import tuples
 from tests.llm.builders import corpus, doc, edited, odd_docs, prose, with_clashing_columns
@@ -40,6 +41,7 @@ def rows():
     for step in range(12):
         chain.append(edited(chain[-1], 3, step))
     crowd = [edited(prose(300, 2), 1, seed) for seed in range(70)]
+    crowd += [edited(prose(300, 2), 2 + seed % 7, seed) for seed in range(70, 115)] + crowd[:3]
     sharing = [f"{prose(60, 3)} {prose(40 + seed, seed)}" for seed in range(10, 70)]
     copies = [prose(90, 4)] * 30 + [
         prose(90, 4).upper().replace(" ", "\n"),
@@ -57,11 +59,21 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, rows):
 
 def test_buckets_beyond_a_task_and_groups_beyond_a_tile_give_the_same(spark, rows):
     search = ChosenPath(leaf_size=4, task_size=20, max_depth=3)
-    with mock.patch.multiple("barloom.llm.jaccard", _BLOCK_SETS=20, _COLUMNS_AT_ONCE=100):
+    with mock.patch.multiple("barloom.llm.links", _BLOCK_SETS=20, _COLUMNS_AT_ONCE=100):
         found = jaccard_classes(corpus(spark, rows), search).collect()
     assert Counter(map(tuple, found)) == Counter(by_all_pairs(rows))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_any_tile(spark):
+    crowd = [(0, n, n, 296, 2, edited(prose(300, 2), 2, n)) for n in range(200)]
+    strangers = [(1, n, n, 46, 1, prose(50, n)) for n in range(200, 260)]
+    columns = "group long, set_id long, doc_key long, size long, copies long, text string"
+    sets = small_frame(spark, crowd + strangers, columns)
+    with mock.patch("barloom.llm.links._BLOCK_SETS", 20):
+        found = exact_links(sets.select("doc_key", "text"), sets.drop("text"), 0.8, 5)
+    assert tuples(found) == [(n, 0, 2 * 199) for n in range(200)]
+
+
 def test_pairs_on_the_threshold_reach_the_recall_and_none_below_is_linked(spark):
     def words(pair, count):
         return " ".join(f"w{pair}x{n}" for n in range(count))
