@@ -18,7 +18,8 @@ ROUNDS = 10
 Scramble = Callable[[Column, Column], Column]
 
 # The first and the last character of each class within which characters are moved.
-_CHARACTER_CLASSES = ("09", "AZ", "az")
+ALPHANUMERIC = ("09", "AZ", "az")
+KEEPING_HEXADECIMAL = ("09", "AF", "GZ", "af", "gz")
 
 
 def permute_grid(
@@ -63,7 +64,9 @@ def permute_range(value: Column, size: int, scramble: Scramble, inverse: bool =
     return let(step(value), walk)
 
 
-def permute_characters(text: Column, scramble: Scramble, inverse: bool = False) -> Column:
+def permute_characters(
+    text: Column, scramble: Scramble, inverse: bool = False, classes: tuple = ALPHANUMERIC
+) -> Column:
     """Permute the strings of one format: ASCII digits and letters stay within their class.
 
     The halves are the even and the odd places. Other characters stay, and strings that differ
@@ -75,12 +78,11 @@ def permute_characters(text: Column, scramble: Scramble, inverse: bool = False)
             return (place + round_no) % 2 == 0
 
         def moved(noise: Column) -> Column:
-            return F.transform(
-                characters,
-                lambda character, place: F.when(
-                    changes(place), _rotated(character, F.xxhash64(noise, place), inverse)
-                ).otherwise(character),
-            )
+            def at_place(character: Column, place: Column) -> Column:
+                rotated = _rotated(character, F.xxhash64(noise, place), inverse, classes)
+                return F.when(changes(place), rotated).otherwise(character)
+
+            return F.transform(characters, at_place)
 
         kept = F.filter(characters, lambda _, place: ~changes(place))
         return let(scramble(round_no, F.lower(F.array_join(kept, ""))), moved)
@@ -89,9 +91,9 @@ def permute_characters(text: Column, scramble: Scramble, inverse: bool = False)
     return F.array_join(F.aggregate(_rounds(inverse), characters, one_round), "")
 
 
-def _rotated(character: Column, noise: Column, inverse: bool) -> Column:
+def _rotated(character: Column, noise: Column, inverse: bool, classes: tuple) -> Column:
     options = []
-    for first, last in _CHARACTER_CLASSES:
+    for first, last in classes:
         radix = ord(last) - ord(first) + 1
         step = F.pmod(noise, radix) * (-1 if inverse else 1)
         code = ord(first) + F.pmod(F.ascii(character) - ord(first) + step, radix)

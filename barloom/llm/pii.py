@@ -14,21 +14,31 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barloom.llm.feistel import Scramble, permute_characters, permute_grid, permute_range
+from barloom.llm.feistel import (
+    KEEPING_HEXADECIMAL,
+    Scramble,
+    permute_characters,
+    permute_grid,
+    permute_range,
+)
 from barloom.llm.frames import boxed, div, let, unboxed
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 # The date layouts: pattern, the order of year, month and day in its groups, and Spark's format.
 _DATE_LAYOUTS = (
     (r"(\d{4})-(\d\d)-(\d\d)", "$1-$2-$3", "yyyy-MM-dd"),
     (r"(\d{4})/(\d\d)/(\d\d)", "$1-$2-$3", "yyyy/MM/dd"),
     (r"(\d\d)\.(\d\d)\.(\d{4})", "$3-$2-$1", "dd.MM.yyyy"),
     (r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2", "MM/dd/yyyy"),
+    (rf"(\d\d) ({_MONTHS}) (\d{{4}})", "$3-$2-$1", "dd MMM yyyy"),
+    (rf"({_MONTHS}) (\d\d), (\d{{4}})", "$3-$1-$2", "MMM dd, yyyy"),
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _COUNTRY_CODE = r"^(?:\+(?:[17]|\d{1,3}(?=\D)|\d\d)|1(?=\D))"
 _TOP_LEVEL_DOMAIN = r"\.[^.]+$"
+_SECRET_LABEL = r"""(?i:(?=[kpst])(?:key|password|secret|token))["']? ?[=:] ?["']?"""
 
 # A number is no match if it is part of a word or of a longer chain of numbers.
 _NUMBER_START = r"(?=[+(\dA-Z])(?<![\p{L}\p{N}_])(?<!\d[.-])"
@@ -41,6 +51,7 @@ class Kind(NamedTuple):
     pattern: str
     permute: Callable[[Column, Scramble, bool], Column]
     is_valid: Callable[[Column], Column] = lambda _: F.lit(True)
+    is_number: bool = True
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
@@ -64,8 +75,9 @@ def restore(docs: DataFrame, key: str) -> DataFrame:
 def _rewrite(docs: DataFrame, key: str, inverse: bool) -> DataFrame:
     if not key:
         raise ValueError("pseudonyms need a key")
-    numbers = "|".join(kind.pattern for name, kind in KINDS.items() if name != "email")
-    anything = f"{KINDS['email'].pattern}|{_NUMBER_START}(?:{numbers}){_NUMBER_END}"
+    words = "|".join(kind.pattern for kind in KINDS.values() if not kind.is_number)
+    numbers = "|".join(kind.pattern for kind in KINDS.values() if kind.is_number)
+    anything = f"{words}|{_NUMBER_START}(?:{numbers}){_NUMBER_END}"
     text, found = F.col("text"), F.col("found")
 
     def replaced(value: Column) -> Column:
@@ -107,6 +119,14 @@ def _email(value: Column, scramble: Scramble, inverse: bool) -> Column:
     return F.concat(body, F.regexp_extract(value, _TOP_LEVEL_DOMAIN, 0))
 
 
+def _secret(value: Column, scramble: Scramble, inverse: bool) -> Column:
+    """The label stays, and a hexadecimal secret stays hexadecimal."""
+    label = f"^{_SECRET_LABEL}"
+    secret = F.regexp_replace(value, label, "")
+    hidden = permute_characters(secret, scramble, inverse, KEEPING_HEXADECIMAL)
+    return F.concat(F.regexp_extract(value, label, 0), hidden)
+
+
 def _card(value: Column, scramble: Scramble, inverse: bool) -> Column:
     """The first digit, which names the network, stays; the last is computed anew."""
     middle = permute_characters(F.regexp_replace(value, r"^.|\D|.$", ""), scramble, inverse)
@@ -209,6 +229,8 @@ def _date(value: Column, scramble: Scramble, inverse: bool) -> Column:
 def _day_of(value: Column) -> Column:
     for pattern, order, _ in _DATE_LAYOUTS:
         value = F.regexp_replace(value, pattern, order)
+    for number, month in enumerate(_MONTHS.split("|"), start=1):
+        value = F.replace(value, F.lit(month), F.lit(str(number)))
     return value.try_cast("date")
 
 
@@ -228,7 +250,15 @@ def _woven(gaps: Column, fillings: Column) -> Column:
 # Where the patterns of two kinds fit, the earlier kind counts.
 KINDS = {
     "email": Kind(
-        r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}", _email
+        r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}",
+        _email,
+        is_number=False,
+    ),
+    # A long run with both digits and letters, which is not the start of an e-mail address.
+    "secret": Kind(
+        _SECRET_LABEL + r"(?=[\w-]*?\d)(?=[\w-]*?[A-Za-z])[\w-]{16,}+(?![\p{L}\d._%+-]*+@)",
+        _secret,
+        is_number=False,
     ),
     "card": Kind(
         r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",

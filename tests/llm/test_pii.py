@@ -1,4 +1,4 @@
-"""Pseudonyms: complete, well-formed, linked and reversible. All personal data here is made up."""
+"""Pseudonyms: complete, well-formed, linked and reversible. All values here are made up."""
 
 import re
 from datetime import date, timedelta
@@ -12,6 +12,11 @@ from tests.llm.builders import corpus, doc, odd_docs, passes_luhn, with_clashing
 KEY = "a key made up for the test"
 SAMPLES = {
     "email": ["jo.doe+7@mail.example.com", "JO.DOE+7@MAIL.EXAMPLE.COM", "rené@example.org"],
+    "secret": [
+        'token = "0123456789abcdef0123456789abcdef"',
+        "TOKEN: 0123456789ABCDEF0123456789ABCDEF",
+        '{"api_key": "made_up-For7heTest0nly"}',
+    ],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
     "iban": [
         "DE89370400440532013000",
@@ -20,12 +25,13 @@ SAMPLES = {
     ],
     "ssn": ["123-45-6789", "123-45-6789", "899-99-9999"],
     "ip_address": ["192.0.2.1", "192.0.2.1", "203.0.113.255"],
-    "date": ["2024-02-29", "2024/02/29", "29.02.2024", "12/31/1999"],
+    "date": ["2024-02-29", "2024/02/29", "29.02.2024", "12/31/1999", "29 Feb 2024", "Feb 29, 2024"],
     "phone": ["(202) 555-0143", "202.555.0143", "+1 (202) 555-0143", "+44 20 7946 0958"],
 }
 LOOK_ALIKES = (
     "4111111111111112 DE00370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 2023-02-29 0001-01-01 "
-    "version 4.0. of 1999, a4111111111111111f, 12345678 @home"
+    "version 4.0. of 1999, a4111111111111111f, 12345678 @home 30 Feb 2024 "
+    "key: internationalization, token = a1b2, commit 0123456789abcdef0123"
 )
 VALUES = [value for values in SAMPLES.values() for value in values]
 DAYS = [str(date(2099, 12, 31) - timedelta(n)) for n in range(1500)]
@@ -37,6 +43,7 @@ TEXTS = [
     " ".join(DAYS),
     " ".join(ADDRESSES),
     "(192.0.2.1).",
+    "token: 4111111111111111",
 ]
 ROWS = [doc(*row) for row in enumerate(TEXTS)] + odd_docs()
 
@@ -72,6 +79,15 @@ def test_pseudonyms_do_not_depend_on_their_surroundings(result_of):
     assert result_of["+1 (202) 555-0143"].text == f"+1 {result_of['(202) 555-0143'].text}"
 
 
+def test_a_value_keeps_its_pseudonym_in_another_layout_or_behind_a_label(result_of):
+    day = date.fromisoformat(result_of["2024-02-29"].text)
+    assert result_of["29 Feb 2024"].text == f"{day:%d %b %Y}"
+    assert result_of["Feb 29, 2024"].text == f"{day:%b %d, %Y}"
+    card = result_of["4111111111111111"].text
+    assert result_of["token: 4111111111111111"].text == f"token: {card}"
+    assert re.fullmatch('token = "[0-9a-f]{32}"', result_of[SAMPLES["secret"][0]].text)
+
+
 def test_pseudonyms_are_valid_and_never_collide(result_of):
     assert passes_luhn(result_of["4111111111111111"].text)
     iban = result_of["DE89370400440532013000"].text
