@@ -38,7 +38,7 @@ UNKNOWN = FIRST_SYMBOL
 _SYMBOLS = 1 << TRIGRAMS.bits
 _LEAST_WORD_COUNT = 3
 _LEAST_SHARDS = 7
-_GRAMS_PER_SHARD = 250_000
+_GRAMS_PER_SHARD = 1_000_000
 # The text whose n-grams meet one copy of a shard. They take about half as many bytes.
 _TEXT_BYTES_PER_GROUP = 48 << 20
 _REQUEST_BLOCK_BYTES = 4 << 20
@@ -64,6 +64,23 @@ class Fences:
     least_documents: int = 20
 
 
+@dataclass(frozen=True)
+class TrainingSample:
+    """How many trusted texts a model learns from, so that it grows with the corpus.
+
+    It takes ``share`` of them, but at least ``least_documents`` and at most ``max_documents``.
+    """
+
+    share: float = 0.05
+    least_documents: int = 2000
+    max_documents: int = 50_000
+
+    def size(self, trusted_rows: int) -> int:
+        """The most texts to take of so many."""
+        wanted = max(math.ceil(self.share * trusted_rows), self.least_documents)
+        return min(wanted, self.max_documents)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A fitted model: hashes of its words and shapes, n-gram weights, and the texts that it saw."""
@@ -73,13 +90,13 @@ class QualityModel:
     seen: DataFrame
 
     @classmethod
-    def fit(cls, trusted: DataFrame, max_documents: int = 2000) -> "QualityModel":
-        """Learn from a hash sample of at most ``max_documents`` distinct, whole trusted texts.
+    def fit(cls, trusted: DataFrame, taken: TrainingSample = TrainingSample()) -> "QualityModel":
+        """Learn all n-grams of a hash sample of distinct, whole trusted texts.
 
         Texts without a word are ignored. Without any text, all words are equally likely.
         """
         worded = trusted.where(F.col("text").rlike(r"\S")).select(F.lit(0).alias("model"), "text")
-        sample = sample_texts(worded, "model", max_documents)
+        sample = sample_texts(worded, "model", taken.size(trusted.count()))
         vocabulary = _vocabulary(sample)
         encode = partial(encode_words, vocabulary=pd.Index(vocabulary))
         weights = fit_weights(sample, encode, TRIGRAMS, alphabet=len(vocabulary) + 2)
@@ -220,9 +237,9 @@ def _requests(
         entries, counts = np.unique(_by_pair(grams) << 16 | docs, return_counts=True)
         places, shard_of = np.divmod((entries >> 32).astype(np.uint32), shards)
 
-        rows = []
-        for shard in range(shards):
-            own = np.flatnonzero(shard_of == shard)
+        by_shard = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
+        ends, rows = np.cumsum(np.bincount(shard_of, minlength=shards)), []
+        for shard, own in enumerate(np.split(by_shard, ends[:-1])):
             fields = {
                 "doc_keys": block["doc_key"].to_numpy(),
                 "steps": np.diff(places[own], prepend=np.uint32(0)),

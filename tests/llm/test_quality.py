@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from barloom.llm.quality import QualityModel, encode_words
+from barloom.llm.quality import QualityModel, TrainingSample, encode_words
 from tests.builders import tuples
 from tests.llm.builders import corpus, doc, odd_docs, prose, with_clashing_columns
 from tests.llm.kneser_ney_by_definition import PlainModel
@@ -82,6 +82,16 @@ def test_the_filter_keeps_the_same_rows_with_many_shards_and_lanes(spark, model,
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == expected
 
 
+def test_the_model_grows_with_the_trusted_texts_up_to_its_bound(spark):
+    taken = TrainingSample(share=0.5, least_documents=2, max_documents=12)
+    small, large = (
+        QualityModel.fit(corpus(spark, [doc(0, text) for text in TRUSTED[:count]]), taken)
+        for count in (10, 30)
+    )
+    assert (taken.size(1), small.seen.count(), large.seen.count()) == (2, 5, 12)
+    assert large.weights.count() > 2 * small.weights.count()
+
+
 def test_empty_tables(spark):
     untrained = QualityModel.fit(corpus(spark, []))
     assert untrained.judge(corpus(spark, [])).isEmpty()
