@@ -37,7 +37,7 @@ def jaccard_classes(
     other, and a null id names a class only if it has no other. No rows give no rows, and other
     columns are ignored.
     """
-    return _classes(docs, search, width).select("doc_id", "class_id", "links")
+    return _classes(docs, search, width, counting=True).select("doc_id", "class_id", "links")
 
 
 def drop_near_duplicates(
@@ -47,7 +47,7 @@ def drop_near_duplicates(
 
     If that row is repeated it stays once. Rows without a word are in no class, and all stay.
     """
-    linked = _classes(docs, search, width).where(F.col("links") > 0)
+    linked = _classes(docs, search, width, counting=False).where(F.col("links") > 0)
     stays = (F.col("doc_key") == F.col("leader_key")).alias("stays")
     fates = linked.groupBy("doc_key", stays).count()
     affected = lookup_table(fates.where(~F.col("stays") | (F.col("count") > 1)))
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     return unboxed(keyed.join(affected, "doc_key", "anti").unionByName(once))
 
 
-def _classes(docs: DataFrame, search: ChosenPath, width: int) -> DataFrame:
+def _classes(docs: DataFrame, search: ChosenPath, width: int, counting: bool) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long"),
         document_key().alias("doc_key"),
@@ -79,7 +79,8 @@ def _classes(docs: DataFrame, search: ChosenPath, width: int) -> DataFrame:
 
     groups = connected_components(search.candidate_links(sets)).toDF("set_id", "group")
     candidates = sets.select("set_id", "copies", "size", "leader.doc_key").join(groups, "set_id")
-    found = cut_lineage(exact_links(texts, cut_lineage(candidates), search.threshold, width))
+    candidates = cut_lineage(candidates)
+    found = cut_lineage(exact_links(texts, candidates, search.threshold, width, counting))
     roots = connected_components(found).toDF("set_id", "root")
     counts = found.groupBy(F.col("node").alias("set_id")).agg(F.sum("links").alias("links"))
 

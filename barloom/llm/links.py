@@ -4,9 +4,13 @@ A group is dealt into blocks, and two blocks meet in a tile, which returns a cou
 link per set. That alone would be quadratic in a crowd of near copies. But the Jaccard distance is a
 metric: sets within half the allowed distance of one centre are all linked with each other. This
 core of a large group is only counted, and tiles are needed just where the fringe takes part.
+
+If only the classes are wanted, the core is twice as wide: all sets that are linked with one central
+member are in its class, whether or not they are linked with each other.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,16 +31,19 @@ _COLUMNS_AT_ONCE = 4096
 _ROUNDING = 1e-9
 
 
-def exact_links(texts: DataFrame, candidates: DataFrame, threshold: float, width: int) -> DataFrame:
+def exact_links(
+    texts: DataFrame, candidates: DataFrame, threshold: float, width: int, counting: bool = True
+) -> DataFrame:
     """Rows of a linked set's id as ``node``, an ``other`` that spans, and a part of its ``links``.
 
     ``candidates`` is a stored table of ``group``, ``set_id``, ``size``, ``copies`` and the
     ``doc_key`` of one of ``texts`` that has the set. A link counts once per copy of its far end.
+    Without ``counting`` the same sets are connected, but ``links`` only tells if there are any.
     """
     blocks = candidates.groupBy("group").agg(_blocks_for(F.lit(True)).alias("blocks"))
     wanted = lookup_table(candidates.join(lookup_table(blocks), "group"))
     members = materialize(texts.join(wanted, "doc_key").dropDuplicates(["set_id"]))
-    core = lookup_table(_core(members.where(F.col("blocks") > 1), threshold, width))
+    core = lookup_table(_core(members.where(F.col("blocks") > 1), threshold, width, counting))
     members = members.join(core, "set_id", "left")
 
     in_core = F.ifnull(F.col("in_core"), F.lit(False))
@@ -78,17 +85,19 @@ def _shingled(rows: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(shingle, rows.drop("text").withColumn("shingles", F.lit(b"")).schema)
 
 
-def _core(members: DataFrame, threshold: float, width: int) -> DataFrame:
-    """The sets that lie within half the allowed distance of their group's centre.
+def _core(members: DataFrame, threshold: float, width: int, counting: bool) -> DataFrame:
+    """The sets within the allowed distance of their group's centre, or half of it for counting.
 
-    The centre holds the shingles that most sets of the first block have. Any other centre would
-    give the same links, only at a higher cost.
+    The centre holds the shingles that most sets of the first block have; without counting, it is
+    the member nearest to those. Any other would give the same result, only at a higher cost.
     """
 
     def centre_of(block: pa.Table) -> pa.Table:
-        shingles, _ = unpack_arrays(block["shingles"].combine_chunks(), np.uint64)
+        shingles, offsets = unpack_arrays(block["shingles"].combine_chunks(), np.uint64)
         distinct, counts = np.unique(shingles, return_counts=True)
         centre = distinct[2 * counts > len(block)]
+        if not counting:
+            centre = max(np.split(shingles, offsets[1:-1]), key=partial(_similarity, centre))
         return pa.table({"group": block["group"][:1], "centre": [centre.tobytes()]})
 
     def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +107,7 @@ def _core(members: DataFrame, threshold: float, width: int) -> DataFrame:
             similarities = map(_similarity, np.split(shingles, offsets[1:-1]), centres)
             yield block.select(["set_id"]).filter(np.fromiter(similarities, float) >= least)
 
-    least = (1 + threshold) / 2 + _ROUNDING
+    least = ((1 + threshold) / 2 if counting else threshold) + _ROUNDING
     first = members.where(F.pmod("set_id", F.col("blocks")) == 0).select("group", "text")
     by_group = _shingled(first, width).groupBy("group")
     centres = lookup_table(by_group.applyInArrow(centre_of, "group long, centre binary"))

@@ -74,6 +74,16 @@ def test_a_crowd_of_near_copies_is_counted_without_any_tile(spark):
     assert tuples(found) == [(n, 0, 2 * 199) for n in range(200)]
 
 
+def test_a_loose_crowd_becomes_one_class_without_any_tile(spark):
+    crowd = [(0, n, n, 296, 1, edited(prose(300, 2), 6 if n else 0, n)) for n in range(200)]
+    columns = "group long, set_id long, doc_key long, size long, copies long, text string"
+    sets = small_frame(spark, crowd, columns)
+    with mock.patch("barloom.llm.links._BLOCK_SETS", 20):
+        texts = sets.select("doc_key", "text")
+        found = exact_links(texts, sets.drop("text"), 0.8, 5, counting=False)
+    assert tuples(found, "node", "other") == [(n, 0) for n in range(200)]
+
+
 def test_pairs_on_the_threshold_reach_the_recall_and_none_below_is_linked(spark):
     def words(pair, count):
         return " ".join(f"w{pair}x{n}" for n in range(count))
@@ -86,9 +96,11 @@ def test_pairs_on_the_threshold_reach_the_recall_and_none_below_is_linked(spark)
     assert np.mean(links[:800]) >= ChosenPath.recall and not any(links[800:])
 
 
-def test_one_row_of_each_class_stays(spark, rows):
+@pytest.mark.parametrize("block_sets", [1000, 5])
+def test_one_row_of_each_class_stays(spark, rows, block_sets):
     docs = with_clashing_columns(corpus(spark, rows), "stays")
-    kept = drop_near_duplicates(docs)
+    with mock.patch("barloom.llm.links._BLOCK_SETS", block_sets):
+        kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     leaders = {class_id for _, class_id, _ in by_all_pairs(rows)}
     assert Counter(row.doc_id for row in kept.collect()) == Counter(leaders)
