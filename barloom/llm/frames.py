@@ -9,6 +9,7 @@ from barloom.session import cut_lineage, input_bytes
 
 ROW = "_row"
 MAX_BROADCAST_BYTES = 32 << 20
+BATCH_SETTING, TEXT_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _BYTES_BESIDE_A_ROW = 32
 _LEAST_INPUT_BYTES_PER_CORE = 4 << 20
@@ -54,6 +55,17 @@ def over_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have whole texts reach Python a few megabytes at a time.
+
+    A batch is held several times over, outside the heap and in the worker, so Spark's default of
+    64 MB is costly. This sets the session's limit, unless its user has chosen one.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, TEXT_BATCH_BYTES)
+    return rows
+
+
 def sample_texts(rows: DataFrame, group: str, limit: int) -> DataFrame:
     """Per group, the ``limit`` distinct texts of lowest hash, as group, ``rank`` and ``text``.
 
@@ -70,7 +82,7 @@ def sample_texts(rows: DataFrame, group: str, limit: int) -> DataFrame:
     )
     texts = keyed.join(lookup_table(chosen), [group, "text_key"]).select(group, "rank", "text")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cut_lineage(texts.distinct().repartition(cores))
+    return in_small_batches(cut_lineage(texts.distinct().repartition(cores)))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

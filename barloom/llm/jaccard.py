@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from barloom.llm.chosen_path import ChosenPath
 from barloom.llm.components import connected_components
-from barloom.llm.frames import ROW, boxed, document_key, lookup_table, over_all_cores, unboxed
+from barloom.llm.frames import (
+    ROW,
+    boxed,
+    document_key,
+    in_small_batches,
+    lookup_table,
+    over_all_cores,
+    unboxed,
+)
 from barloom.llm.links import exact_links
 from barloom.llm.shingles import SKETCH_TOKENS, minhash_sketches, set_ids, shingle_sets
 from barloom.llm.words import pack_arrays, text_blocks
@@ -118,4 +126,4 @@ def _sketched(texts: DataFrame, width: int, seed: int) -> DataFrame:
             )
 
     schema = "doc_id long, doc_key long, set_id long, size long, sketch binary"
-    return over_all_cores(texts).mapInArrow(sketch, schema)
+    return in_small_batches(over_all_cores(texts)).mapInArrow(sketch, schema)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barloom.llm.frames import (
     boxed,
     document_key,
+    in_small_batches,
     lookup_table,
     over_all_cores,
     sample_texts,
@@ -154,7 +155,7 @@ class QualityModel:
         unigrams[singles["gram"].to_numpy()] = singles["weight"].to_numpy()
 
         ask = partial(_requests, vocabulary=pd.Index(self.vocabulary), shards=shards)
-        requests = over_all_cores(texts).mapInArrow(ask, _REQUESTS)
+        requests = in_small_batches(over_all_cores(texts)).mapInArrow(ask, _REQUESTS)
         requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
         table = self.weights.where(F.col("gram") >= _SYMBOLS).select(
             "*",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from barloom.llm.frames import over_all_cores
+from barloom.llm.frames import in_small_batches, over_all_cores
 from barloom.llm.words import offsets_of, pack_arrays, spans, text_blocks, unpack_arrays
 
 TOKEN = np.dtype("<u4")
@@ -61,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return over_all_cores(texts).mapInArrow(cut, schema)
+    return in_small_batches(over_all_cores(texts)).mapInArrow(cut, schema)
 
 
 class _Encoder:
