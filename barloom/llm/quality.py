@@ -45,6 +45,7 @@ _TEXT_BYTES_PER_GROUP = 48 << 20
 _REQUEST_BLOCK_BYTES = 4 << 20
 
 _REQUESTS = "shard int, doc_keys binary, steps binary, firsts binary, docs binary, counts binary"
+_SHARDS = "shard int, steps binary, weights binary"
 _SUMS = "doc_key long, log_probability double, tokens double, kinds double, copies double"
 
 
@@ -157,11 +158,11 @@ class QualityModel:
         ask = partial(_requests, vocabulary=pd.Index(self.vocabulary), shards=shards)
         requests = in_small_batches(over_all_cores(texts)).mapInArrow(ask, _REQUESTS)
         requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
-        table = self.weights.where(F.col("gram") >= _SYMBOLS).select(
-            "*",
-            (F.col("gram").bitwiseAND(TRIGRAMS.mask(2)) % shards).cast("int").alias("shard"),
-            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-        )
+        home = (F.col("gram").bitwiseAND(TRIGRAMS.mask(2)) % shards).cast("int")
+        longer = self.weights.where(F.col("gram") >= _SYMBOLS).withColumn("shard", home)
+        packed = longer.repartition(shards, "shard").groupBy("shard").applyInArrow(_packed, _SHARDS)
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        table = cut_lineage(packed).withColumn("lane", every_lane)
         sums = (
             requests.groupBy("shard", "lane")
             .cogroup(table.groupBy("shard", "lane"))
@@ -253,11 +254,22 @@ def _requests(
         yield pa.RecordBatch.from_pylist(rows).add_column(0, "shard", numbers)
 
 
+def _packed(shard: pa.Table) -> pa.Table:
+    """A shard as one row, sorted and compressed once for all its lanes."""
+    keys = _by_pair(shard["gram"].to_numpy())
+    order = np.argsort(keys)
+    steps = _compressed(np.diff(keys[order], prepend=np.uint64(0)))
+    weights = _compressed(shard["weight"].to_numpy()[order])
+    return pa.table({"shard": shard["shard"][:1], "steps": [steps], "weights": [weights]})
+
+
 def _answers(asked: pa.Table, shard: pa.Table, unigrams: np.ndarray, shards: int) -> pa.Table:
     """Merge each request with the sorted shard, giving one row of sums per document."""
-    keys = np.append(_by_pair(shard["gram"].to_numpy()), np.uint64(1 << 63))
-    order = np.argsort(keys)
-    keys, weights = keys[order], np.append(shard["weight"].to_numpy(), 0.0)[order]
+    keys, weights = np.array([1 << 63], np.uint64), np.zeros(1)
+    if shard.num_rows:
+        (packed,) = shard.to_pylist()
+        keys = np.append(np.cumsum(_expanded(packed["steps"], np.uint64)), keys)
+        weights = np.append(_expanded(packed["weights"], np.float32), weights)
 
     def weight_of(wanted: np.ndarray) -> np.ndarray:
         found = np.searchsorted(keys, wanted)
