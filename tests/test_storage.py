@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from barloom.jobs import stores
 from barloom.jobs.stores import BarStore, FeatureStore
 from barloom.operators.cleaning import clean_panel
 from barloom.operators.features import PANEL_COLUMNS, build_features
@@ -117,6 +118,20 @@ def test_a_refresh_continues_from_the_stored_averages(spark, workspace):
     assert rows_written(store.table) - before <= 2 * 20
 
 
+def test_new_and_young_tickers_are_refreshed_without_reading_old_closes(spark, workspace):
+    walks = {"A": random_walk(700), "young": random_walk(700, 1), "new": random_walk(700, 2)}
+    bars = panel(spark, walks).where((F.col("ticker") == "A") | (F.col("bar_date") >= day(630)))
+    late = (F.col("ticker") == "new") | (F.col("bar_date") >= day(695))
+    store = FeatureStore(workspace)
+    store.refresh(bars.where(~late))
+    with mock.patch.object(stores, "_read_from", wraps=stores._read_from) as reading:
+        store.refresh(bars.where(late))
+    starts = dict(tuples(reading.call_args.args[-1], "ticker", "read_from"))
+    assert starts["young"] == starts["new"] == day(630) and starts["A"] > day(500)
+    expected = build_features(clean_panel(bars)).select(*PANEL_COLUMNS)
+    assert_same_rows(store.table.read().toArrow(), expected.toArrow())
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, workspace):
     table = workspace.table("t", F.col("key") % 2)
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c"), (5, "d")))
