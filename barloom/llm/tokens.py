@@ -19,6 +19,7 @@ from barloom.llm.words import offsets_of, pack_arrays, spans, text_blocks, unpac
 TOKEN = np.dtype("<u4")
 
 _MOST_REMEMBERED_WORDS = 1_000_000
+_MOST_CHUNKS = 64
 _WORDS_PER_CALL = 2000
 _BLOCK_BYTES = 4 << 20
 # A tokenizer that gives these words the same ids alone and in one text ignores white space.
@@ -95,7 +96,9 @@ class _Encoder:
         learned = pa.table({"word": words.take(new), "ids": self._ids(words.take(new).to_pylist())})
         both = pa.concat_tables([self._known.filter(places.is_valid()), learned])
         if len(self._known) < _MOST_REMEMBERED_WORDS:
-            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+            self._known = pa.concat_tables([self._known, learned])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
         return both["ids"].combine_chunks().take(np.argsort(np.concatenate([met, new])))
 
     def _ids(self, texts: list[str]) -> pa.Array:

@@ -17,13 +17,19 @@ _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 def text_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most ``block_bytes`` of ``text`` besides their last row's."""
+    """Slices that hold at most ``block_bytes`` of ``text`` besides their last row's.
+
+    What the work on a batch has freed is returned to the system. The allocators of Arrow and numpy
+    would each keep their own peak, and workers are reused from stage to stage.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
         sizes = np.maximum(sizes, block_bytes // _MOST_BLOCK_ROWS)
         blocks = (np.cumsum(sizes) - sizes) // block_bytes
         _, starts, counts = np.unique(blocks, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, counts)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def spaced_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
