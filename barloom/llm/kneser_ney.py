@@ -1,7 +1,8 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), estimated on Spark.
 
 An n-gram is one long that holds its symbols side by side, the newest in the lowest bits. No symbol
-is 0, so n-grams of different orders never collide, and 0 is the empty one.
+is 0, so n-grams of different orders never collide, and 0 is the empty one. Where the symbols are
+too many for that, an n-gram is a byte string instead.
 
 A model is a table of additive weights. That of an n-gram is what knowing it adds to the log
 probability of its last symbol, plus its own log back-off weight as the context of the next. The log
@@ -20,11 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.words import offsets_of, spans, text_blocks
+from barloom.llm.words import offsets_of, pack_arrays, spans, text_blocks, unpack_arrays
 from barloom.session import cut_lineage
 
 START, END, FIRST_SYMBOL = 1, 2, 3
 
+_SYMBOL_BYTES = 4
+
 # From a column of texts, all their symbols and how many each text has.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -35,31 +38,84 @@ class Grams(NamedTuple):
     order: int
     bits: int
 
+    sql_type, empty = "long", 0
+
     def mask(self, order: int) -> int:
         """The bits that hold the last ``order`` symbols of an n-gram."""
         return (1 << order * self.bits) - 1
 
+    def context(self) -> Column:
+        """``gram`` without its last symbol."""
+        return F.shiftright("gram", self.bits)
+
+    def suffix(self, order: int) -> Column:
+        """The last ``order`` symbols of ``gram``."""
+        return F.col("gram").bitwiseAND(self.mask(order))
+
     def of(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams of some texts and the offsets between the texts.
 
         Each text has one n-gram of only ``START``, one per symbol, and one for its ``END``.
         """
-        order, starts = self.order, offsets_of(lengths)[:-1]
-        border = [END, *[START] * order]
-        padded = np.insert(symbols, np.repeat(starts, order + 1), np.tile(border, len(lengths)))
-        padded = np.append(padded[1:], padded[:1])
-
-        count = len(padded) - order + 1
+        padded, across_texts = _padded(symbols, lengths, self.order)
+        count = len(padded) - self.order + 1
         grams = padded[:count].astype(np.int64)
-        for ahead in range(1, order):
+        for ahead in range(1, self.order):
             grams <<= self.bits
             grams |= padded[ahead : ahead + count]
-        ends = offsets_of(lengths + order + 1)[1:-1]
-        across_texts = spans(ends - order + 1, np.full(len(ends), order - 1))
         return np.delete(grams, across_texts), offsets_of(lengths + 2)
 
+    def to_arrow(self, grams: np.ndarray) -> pa.Array:
+        """A column of n-grams that ``of`` has made."""
+        return pa.array(grams)
+
+
+class WideGrams(NamedTuple):
+    """Like ``Grams``, but as strings of four bytes per symbol, so that every word can have one."""
+
+    order: int
+
+    sql_type, empty = "binary", b""
+
+    def context(self) -> Column:
+        """``gram`` without its last symbol."""
+        return F.substring("gram", 1, F.length("gram") - _SYMBOL_BYTES)
 
-def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int) -> DataFrame:
+    def suffix(self, order: int) -> Column:
+        """The last ``order`` symbols of ``gram``."""
+        return F.substring("gram", -order * _SYMBOL_BYTES, order * _SYMBOL_BYTES)
+
+    def size(self) -> Column:
+        """The number of symbols in ``gram``."""
+        return F.length("gram") / _SYMBOL_BYTES
+
+    def widened(self) -> Column:
+        """``gram`` with zeros in front, up to the highest order."""
+        return F.lpad("gram", self.order * _SYMBOL_BYTES, F.lit(b"\0"))
+
+    def columns(self, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """The n-grams of ``of`` as one array per place, the oldest symbols first."""
+        padded, across_texts = _padded(symbols, lengths, self.order)
+        count = len(padded) - self.order + 1
+        return [np.delete(padded[at : at + count], across_texts) for at in range(self.order)]
+
+    def of(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams of some texts and the offsets between the texts, as in ``Grams.of``."""
+        rows = np.column_stack(self.columns(symbols.astype(np.uint32), lengths))
+        return rows.view(f"V{self.order * _SYMBOL_BYTES}").ravel(), offsets_of(lengths + 2)
+
+    def to_arrow(self, grams: np.ndarray) -> pa.Array:
+        """A column of n-grams that ``of`` has made."""
+        return pack_arrays(grams.view(np.uint32), np.arange(len(grams) + 1) * self.order)
+
+    def from_arrow(self, widened: pa.ChunkedArray) -> np.ndarray:
+        """A column of ``widened`` n-grams as one array per place."""
+        return unpack_arrays(widened.combine_chunks(), np.uint32)[0].reshape(-1, self.order).T
+
+
+def fit_weights(
+    texts: DataFrame, encode: Encoder, grams: Grams | WideGrams, alphabet: int
+) -> DataFrame:
     """The ``weight`` of each ``gram`` for each ``model``, from rows of model number and text.
 
     ``alphabet`` is the number of symbols that can be predicted, ``END`` included. The empty n-gram
@@ -70,7 +126,7 @@ def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int)
     discount = F.get("discounts", F.least(count, F.lit(3)).cast("int") - 1)
     shares = cut_lineage(
         counts.join(F.broadcast(_discounts(counts)), ["model", "order"])
-        .withColumns({"discount": discount, "context": F.shiftright("gram", grams.bits)})
+        .withColumns({"discount": discount, "context": grams.context()})
         .select(
             "model",
             "gram",
@@ -80,8 +136,8 @@ def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int)
         )
     )
 
-    context = F.shiftright("gram", grams.bits)
-    uniform = F.when(F.col("gram") == 0, -math.log(alphabet)).otherwise(0.0)
+    context = grams.context()
+    uniform = F.when(F.col("gram") == grams.empty, -math.log(alphabet)).otherwise(0.0)
     contexts = shares.groupBy("model", context.alias("gram")).agg(F.max("backoff").alias("backoff"))
     parts = [contexts.select("model", "gram", (F.log("backoff") + uniform).alias("weight"))]
 
@@ -91,7 +147,7 @@ def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int)
         if below is None:
             level = level.withColumn("lower", F.lit(1 / alphabet))
         else:
-            suffix = F.col("gram").bitwiseAND(grams.mask(order - 1))
+            suffix = grams.suffix(order - 1)
             level = level.withColumn("suffix", suffix).join(below, ["model", "suffix"])
         probability = (F.col("own") + inherited).alias("lower")
         below = level.select("model", F.col("gram").alias("suffix"), probability)
@@ -105,26 +161,34 @@ def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int)
     return longest.union(summed).withColumn("weight", exact)
 
 
-def _count(texts: DataFrame, encode: Encoder, grams: Grams) -> DataFrame:
+def _padded(symbols: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts between their ``START`` and ``END``, and the places of n-grams that span two."""
+    starts, border = offsets_of(lengths)[:-1], [END, *[START] * order]
+    padded = np.insert(symbols, np.repeat(starts, order + 1), np.tile(border, len(lengths)))
+    ends = offsets_of(lengths + order + 1)[1:-1]
+    return np.append(padded[1:], padded[:1]), spans(ends - order + 1, np.full(len(ends), order - 1))
+
+
+def _count(texts: DataFrame, encode: Encoder, grams: Grams | WideGrams) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             for model in block["model"].unique():
                 own = block["text"].filter(pc.equal(block["model"], model))
                 found, offsets = grams.of(*encode(own))
                 distinct, counts = np.unique(np.delete(found, offsets[:-1]), return_counts=True)
-                models = pa.repeat(model, len(distinct))
+                models, distinct = pa.repeat(model, len(distinct)), grams.to_arrow(distinct)
                 yield pa.record_batch({"model": models, "gram": distinct, "count": counts})
 
-    schema = "model int, gram long, count long"
+    schema = f"model int, gram {grams.sql_type}, count long"
     counted = texts.select("model", "text").mapInArrow(count_blocks, schema)
     return cut_lineage(counted.groupBy("model", "gram").agg(F.sum("count").alias("count")))
 
 
-def _adjusted_counts(counts: DataFrame, grams: Grams) -> DataFrame:
+def _adjusted_counts(counts: DataFrame, grams: Grams | WideGrams) -> DataFrame:
     """Counts of all orders; below the highest, those of the distinct symbols that precede."""
     levels = [counts.withColumn("order", F.lit(grams.order))]
     for order in range(grams.order - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(grams.mask(order)).alias("gram")
+        suffix = grams.suffix(order).alias("gram")
         levels.append(levels[-1].groupBy("model", suffix).count().withColumn("order", F.lit(order)))
     return reduce(DataFrame.union, levels)
 

@@ -1,17 +1,22 @@
 """A quality classifier: perplexity under a Kneser-Ney trigram model of trusted text.
 
-Words keep their case and punctuation. A word outside the vocabulary stands for its shape ('Aa,' for
-'Hello,'), so an unusual name costs little, while a shape that trusted text never has costs much.
-
-The n-gram table is never broadcast. It is cut into shards by the last two words, which puts a
-trigram beside its bigram. Each block of documents sends every shard its sorted and compressed
-n-gram counts, at about three bytes a word, and gets back one sum per document.
+Words keep their case and punctuation, and are told apart by 64-bit hashes. Every word that the
+model has seen, however rare, has a symbol of its own. Any other word is charged as the unknown
+word, then for its shape ('Aa,' for 'Hello,'), and then for its spelling, by the mean log
+probability of its byte pairs. So it costs more than any known word, an unusual name costs less than
+garble, and no one long word can sink a text.
+
+Tasks hold the vocabulary and score single words themselves. The longer n-grams are never broadcast.
+They are cut into shards by the last two words, which puts a trigram beside its bigram. Each block
+of documents sends every shard its sorted and compressed n-gram counts, and gets back one sum per
+document.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -29,23 +34,26 @@ from barloom.llm.frames import (
     sample_texts,
     unboxed,
 )
-from barloom.llm.kneser_ney import FIRST_SYMBOL, START, Grams, fit_weights
-from barloom.llm.words import spaced_bytes, text_blocks, word_hashes
+from barloom.llm.kneser_ney import FIRST_SYMBOL, WideGrams, fit_weights
+from barloom.llm.words import mixed, spaced_bytes, text_blocks, word_hashes
 from barloom.session import cut_lineage, materialize
 
-TRIGRAMS = Grams(order=3, bits=16)
+TRIGRAMS = WideGrams(order=3)
 UNKNOWN = FIRST_SYMBOL
 
-_SYMBOLS = 1 << TRIGRAMS.bits
-_LEAST_WORD_COUNT = 3
+_BYTE_PAIRS = 1 << 16
 _LEAST_SHARDS = 7
 _GRAMS_PER_SHARD = 1_000_000
 # The text whose n-grams meet one copy of a shard. They take about half as many bytes.
 _TEXT_BYTES_PER_GROUP = 48 << 20
 _REQUEST_BLOCK_BYTES = 4 << 20
 
-_REQUESTS = "shard int, doc_keys binary, steps binary, firsts binary, docs binary, counts binary"
-_SHARDS = "shard int, steps binary, weights binary"
+_REQUESTS = (
+    "shard int, doc_keys binary, sums binary, steps binary, firsts binary, docs binary, "
+    "counts binary"
+)
+_SHARDS = "shard int, steps binary, firsts binary, weights binary"
+_LOCATED = "shard int, pair long, first long, weight float"
 _SUMS = "doc_key long, log_probability double, tokens double, kinds double, copies double"
 
 
@@ -85,25 +93,27 @@ class TrainingSample:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted model: hashes of its words and shapes, n-gram weights, and the texts that it saw."""
+    """A fitted model: word hashes, counts of shapes and byte pairs, n-gram weights, texts seen."""
 
     vocabulary: np.ndarray
+    shapes: pd.Series
+    spelling: np.ndarray
     weights: DataFrame
     seen: DataFrame
 
     @classmethod
     def fit(cls, trusted: DataFrame, taken: TrainingSample = TrainingSample()) -> "QualityModel":
-        """Learn all n-grams of a hash sample of distinct, whole trusted texts.
+        """Learn all words and n-grams of a hash sample of distinct, whole trusted texts.
 
         Texts without a word are ignored. Without any text, all words are equally likely.
         """
         worded = trusted.where(F.col("text").rlike(r"\S")).select(F.lit(0).alias("model"), "text")
         sample = sample_texts(worded, "model", taken.size(trusted.count()))
-        vocabulary = _vocabulary(sample)
+        vocabulary, shapes = _vocabulary(sample)
         encode = partial(encode_words, vocabulary=pd.Index(vocabulary))
         weights = fit_weights(sample, encode, TRIGRAMS, alphabet=len(vocabulary) + 2)
         seen = sample.select(F.xxhash64("text").alias("text_key"))
-        return cls(vocabulary, materialize(weights.drop("model")), seen)
+        return cls(vocabulary, shapes, _spelling(sample), materialize(weights.drop("model")), seen)
 
     def judge(self, docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
         """Per row: ``doc_id``, ``lang``, its figures, its language's limits, and ``keep``.
@@ -151,22 +161,22 @@ class QualityModel:
         """
         shards = _shard_count(self.weights.count())
         lanes = max(1, math.ceil(text_bytes / shards / _TEXT_BYTES_PER_GROUP))
-        singles = self.weights.where(F.col("gram") < _SYMBOLS).toArrow()
-        unigrams = np.zeros(_SYMBOLS, np.float32)
-        unigrams[singles["gram"].to_numpy()] = singles["weight"].to_numpy()
+        weights = self.weights.select(TRIGRAMS.widened().alias("symbols"), "gram", "weight")
+        singles = weights.where(TRIGRAMS.size() <= 1).drop("gram").toArrow()
+        lexicon = _Lexicon.of(self, singles)
 
-        ask = partial(_requests, vocabulary=pd.Index(self.vocabulary), shards=shards)
+        ask = partial(_requests, lexicon=lexicon, shards=shards)
         requests = in_small_batches(over_all_cores(texts)).mapInArrow(ask, _REQUESTS)
         requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
-        home = (F.col("gram").bitwiseAND(TRIGRAMS.mask(2)) % shards).cast("int")
-        longer = self.weights.where(F.col("gram") >= _SYMBOLS).withColumn("shard", home)
+        locate = partial(_located, bits=lexicon.bits, shards=shards)
+        longer = weights.where(TRIGRAMS.size() > 1).drop("gram").mapInArrow(locate, _LOCATED)
         packed = longer.repartition(shards, "shard").groupBy("shard").applyInArrow(_packed, _SHARDS)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
         table = cut_lineage(packed).withColumn("lane", every_lane)
         sums = (
             requests.groupBy("shard", "lane")
             .cogroup(table.groupBy("shard", "lane"))
-            .applyInArrow(lambda asked, shard: _answers(asked, shard, unigrams, shards), _SUMS)
+            .applyInArrow(lambda asked, shard: _answers(asked, shard, shards), _SUMS)
         )
 
         tokens, copies = F.sum("tokens"), F.sum("copies")
@@ -177,13 +187,44 @@ class QualityModel:
         )
 
 
+class _Lexicon(NamedTuple):
+    """What scores single words: weights by symbol, and log probabilities by shape and byte pair.
+
+    A shape is as likely as its share of the distinct words. One more word stands for unseen shapes,
+    whose log probability comes last. Every byte pair counts once more than it was seen.
+    """
+
+    words: pd.Index
+    unigrams: np.ndarray
+    shapes: pd.Index
+    shape_weights: np.ndarray
+    spelling_weights: np.ndarray
+
+    @classmethod
+    def of(cls, model: "QualityModel", singles: pa.Table) -> "_Lexicon":
+        words = pd.Index(model.vocabulary)
+        unigrams = np.zeros(UNKNOWN + 1 + len(words), np.float32)
+        if singles.num_rows:
+            unigrams[TRIGRAMS.from_arrow(singles["symbols"])[-1]] = singles["weight"].to_numpy()
+        by_shape = np.log(np.append(model.shapes.to_numpy(), 1) / (len(words) + 1))
+        followers = model.spelling.reshape(256, 256) + 1
+        by_pair = np.log(followers / followers.sum(axis=1, keepdims=True)).ravel()
+        return cls(words, unigrams, model.shapes.index, _exact(by_shape), _exact(by_pair))
+
+    @property
+    def bits(self) -> int:
+        """The bits that hold any symbol."""
+        return len(self.unigrams).bit_length()
+
+
 def encode_words(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The symbol of each word, of its shape or ``UNKNOWN``, and the word count of each text."""
-    words, shapes, lengths = _words_and_shapes(texts)
-    entries = vocabulary.get_indexer(words)
-    rare = entries < 0
-    entries[rare] = vocabulary.get_indexer(shapes[rare])
-    return (entries + UNKNOWN + 1).astype(np.uint16), lengths
+    """The symbol of each word or ``UNKNOWN``, and the word count of each text."""
+    words, _, lengths = _words_and_shapes(texts)
+    return _symbols(words, vocabulary), lengths
+
+
+def _symbols(words: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    return (vocabulary.get_indexer(words) + UNKNOWN + 1).astype(np.uint32)
 
 
 def _words_and_shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,24 +241,53 @@ def _words_and_shapes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return words.view(np.int64), ~shapes.view(np.int64), np.diff(np.searchsorted(starts, offsets))
 
 
-def _vocabulary(sample: DataFrame) -> np.ndarray:
-    """The hashes of the commonest words and shapes, commonest first."""
+def _byte_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The adjacent bytes of all words, each word between two spaces, and where the words start."""
+    data, _ = spaced_bytes(texts)
+    data = np.where((data >= 0x09) & (data <= 0x0D), 0x20, data).astype(np.uint16)
+    pairs = np.roll(data, 1) << 8 | data
+    pairs = pairs[pairs != 0x2020]
+    return pairs, np.flatnonzero(pairs >> 8 == 0x20)
+
+
+def _spelling(sample: DataFrame) -> np.ndarray:
+    """How often the words have each pair of bytes."""
+
+    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            counts = np.bincount(_byte_pairs(block["text"])[0])
+            yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    counted = sample.mapInArrow(count_blocks, "pair long, count long").groupBy("pair").sum("count")
+    pairs, counts = (column.to_numpy() for column in counted.toArrow().columns)
+    return np.bincount(pairs, counts, _BYTE_PAIRS)
+
+
+def _exact(weights: np.ndarray) -> np.ndarray:
+    """Round to multiples of one power of two, which add up exactly, like the n-gram weights."""
+    return np.rint(weights * 2**16) / 2**16
+
+
+def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, pd.Series]:
+    """The hashes of all words, and how many of them have each shape.
+
+    The commonest come first, since small symbols compress best.
+    """
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words, shapes, _ = _words_and_shapes(block["text"])
-            entries, counts = np.unique(np.concatenate([words, shapes]), return_counts=True)
-            yield pa.record_batch({"entry": entries, "count": counts})
-
-    commonest = (
-        sample.mapInArrow(count_blocks, "entry long, count long")
-        .groupBy("entry")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= _LEAST_WORD_COUNT)
-        .orderBy(F.desc("count"), "entry")
-        .limit(_SYMBOLS - UNKNOWN - 1)
+            words, places, counts = np.unique(words, return_index=True, return_counts=True)
+            yield pa.record_batch({"word": words, "shape": shapes[places], "count": counts})
+
+    counted = (
+        sample.mapInArrow(count_blocks, "word long, shape long, count long")
+        .groupBy("word")
+        .agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
+        .toArrow()
+        .sort_by([("count", "descending"), ("word", "ascending")])
     )
-    return commonest.toArrow()["entry"].to_numpy()
+    return counted["word"].to_numpy(), counted["shape"].to_pandas().value_counts()
 
 
 def _shard_count(grams: int) -> int:
@@ -229,77 +299,143 @@ def _shard_count(grams: int) -> int:
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], vocabulary: pd.Index, shards: int
+    batches: Iterator[pa.RecordBatch], lexicon: _Lexicon, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, how often each document has each trigram, sorted by last two words."""
+    """Per block and shard, how often each document has each trigram, sorted by last two words.
+
+    The sums that need no shard travel along, each document's with one of the requests.
+    """
     for block in text_blocks(batches, _REQUEST_BLOCK_BYTES):
-        encoded = [encode_words(part["text"], vocabulary) for part in text_blocks([block])]
-        grams, offsets = TRIGRAMS.of(*map(np.concatenate, zip(*encoded, strict=True)))
-        docs = np.repeat(np.arange(len(block), dtype=np.uint64), np.diff(offsets))
-        entries, counts = np.unique(_by_pair(grams) << 16 | docs, return_counts=True)
-        places, shard_of = np.divmod((entries >> 32).astype(np.uint32), shards)
+        scored = [_scored_words(part["text"], lexicon) for part in text_blocks([block])]
+        symbols, lengths, sums = map(np.concatenate, zip(*scored, strict=True))
+        pairs, firsts, docs, counts = _trigram_counts(symbols, lengths, lexicon.bits)
+        places, shard_of = np.divmod(pairs, np.uint64(shards))
+        shard_of = shard_of.astype(np.min_scalar_type(shards))
 
-        by_shard = np.argsort(shard_of.astype(np.min_scalar_type(shards)), kind="stable")
+        by_shard = np.argsort(shard_of, kind="stable")
         ends, rows = np.cumsum(np.bincount(shard_of, minlength=shards)), []
         for shard, own in enumerate(np.split(by_shard, ends[:-1])):
             fields = {
                 "doc_keys": block["doc_key"].to_numpy(),
-                "steps": np.diff(places[own], prepend=np.uint32(0)),
-                "firsts": (entries[own] >> 16).astype(np.uint16),
-                "docs": entries[own].astype(np.uint16),
-                "counts": counts[own].astype(np.uint32),
+                "sums": sums[shard::shards].flatten(),
+                "steps": np.diff(places[own], prepend=np.uint64(0)),
+                "firsts": firsts[own],
+                "docs": docs[own],
+                "counts": counts[own],
             }
             rows.append({name: _compressed(values) for name, values in fields.items()})
         numbers = pa.array(range(shards), pa.int32())
         yield pa.RecordBatch.from_pylist(rows).add_column(0, "shard", numbers)
 
 
+def _scored_words(texts: pa.Array, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols and word counts of texts, and each one's sums but for bigrams and trigrams."""
+    words, shapes, lengths = _words_and_shapes(texts)
+    symbols, numbers = _symbols(words, lexicon.words), np.arange(len(texts))
+    unseen = symbols == UNKNOWN
+    by_shape = lexicon.shape_weights[lexicon.shapes.get_indexer(shapes[unseen])]
+    pairs, starts = _byte_pairs(texts)
+    spelled = np.add.reduceat(lexicon.spelling_weights[pairs], starts)
+    charges = by_shape + _exact(spelled / np.diff(starts, append=len(pairs)))[unseen]
+
+    docs = np.repeat(numbers, lengths + 2)
+    log_probability = (
+        np.bincount(docs, lexicon.unigrams[TRIGRAMS.columns(symbols, lengths)[-1]])
+        + np.bincount(np.repeat(numbers, lengths)[unseen], charges, len(texts))
+        + float(lexicon.unigrams[0]) * (lengths + 1)
+    )
+
+    # Unseen words share a symbol, so trigrams are told apart by the words' hashes.
+    trigrams = docs.astype(np.uint64)
+    for column in TRIGRAMS.columns(words.view(np.uint64), lengths):
+        trigrams = mixed(trigrams) + column
+    kinds = np.bincount(docs[~pd.Index(trigrams).duplicated()], minlength=len(texts)) - 1
+    sums = np.column_stack([log_probability, lengths + 1, kinds, np.ones(len(texts))])
+    return symbols, lengths, sums
+
+
+def _trigram_counts(symbols: np.ndarray, lengths: np.ndarray, bits: int) -> list[np.ndarray]:
+    """The sorted last two words, first word, document and count of each document's trigrams.
+
+    No n-gram of the model has an unseen word, so a pair with one needn't be looked up.
+    """
+    firsts, seconds, lasts = TRIGRAMS.columns(symbols, lengths)
+    docs = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths + 2)
+    known = (seconds != UNKNOWN) & (lasts != UNKNOWN)
+    pairs, firsts = _pairs(seconds[known], lasts[known], bits), firsts[known]
+
+    order = np.lexsort((firsts, pairs))
+    columns = pairs[order], firsts[order], docs[known][order]
+    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    starts = np.flatnonzero(np.append(True, changes))
+    counts = np.diff(starts, append=len(order)).astype(np.uint32)
+    return [*(column[starts] for column in columns), counts]
+
+
+def _located(batches: Iterator[pa.RecordBatch], bits: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Each n-gram's shard, its last two words, and its first word, where a bigram has 0."""
+    for batch in batches:
+        firsts, seconds, lasts = TRIGRAMS.from_arrow(pa.chunked_array([batch["symbols"]]))
+        pairs = _pairs(seconds, lasts, bits)
+        homes = (pairs % np.uint64(shards)).astype(np.int32)
+        columns = [homes, pairs.view(np.int64), firsts.astype(np.int64), batch["weight"]]
+        yield pa.record_batch(columns, ["shard", "pair", "first", "weight"])
+
+
 def _packed(shard: pa.Table) -> pa.Table:
     """A shard as one row, sorted and compressed once for all its lanes."""
-    keys = _by_pair(shard["gram"].to_numpy())
-    order = np.argsort(keys)
-    steps = _compressed(np.diff(keys[order], prepend=np.uint64(0)))
-    weights = _compressed(shard["weight"].to_numpy()[order])
-    return pa.table({"shard": shard["shard"][:1], "steps": [steps], "weights": [weights]})
+    pairs, firsts = shard["pair"].to_numpy().view(np.uint64), shard["first"].to_numpy()
+    order = np.lexsort((firsts, pairs))
+    fields = {
+        "steps": np.diff(pairs[order], prepend=np.uint64(0)),
+        "firsts": firsts[order].astype(np.uint32),
+        "weights": shard["weight"].to_numpy()[order],
+    }
+    packed = {name: [_compressed(values)] for name, values in fields.items()}
+    return pa.table({"shard": shard["shard"][:1], **packed})
 
 
-def _answers(asked: pa.Table, shard: pa.Table, unigrams: np.ndarray, shards: int) -> pa.Table:
-    """Merge each request with the sorted shard, giving one row of sums per document."""
-    keys, weights = np.array([1 << 63], np.uint64), np.zeros(1)
+def _answers(asked: pa.Table, shard: pa.Table, shards: int) -> pa.Table:
+    """Merge each request with the sorted shard, giving one row of sums per document.
+
+    Within the shard, an n-gram's key is the place at which its pair starts, then its first word.
+    """
+    held = keys = np.array([np.iinfo(np.uint64).max], np.uint64)
+    weights = np.zeros(1)
     if shard.num_rows:
         (packed,) = shard.to_pylist()
-        keys = np.append(np.cumsum(_expanded(packed["steps"], np.uint64)), keys)
+        held = np.append(np.cumsum(_expanded(packed["steps"], np.uint64)), held)
+        starts = np.searchsorted(held, held[:-1])
+        keys = np.append(_pairs(starts, _expanded(packed["firsts"], np.uint32)), keys)
         weights = np.append(_expanded(packed["weights"], np.float32), weights)
 
     def weight_of(wanted: np.ndarray) -> np.ndarray:
         found = np.searchsorted(keys, wanted)
         return weights[found] * (keys[found] == wanted)
 
-    doc_keys, sums = [np.empty(0, np.int64)], [np.empty((4, 0))]
+    doc_keys, sums = [np.empty(0, np.int64)], [np.empty((0, 4))]
     for batch in asked.to_batches(1):
         (request,) = batch.to_pylist()
-        places = np.cumsum(_expanded(request["steps"], np.uint32), dtype=np.uint64)
+        places = np.cumsum(_expanded(request["steps"], np.uint64))
         pairs = places * np.uint64(shards) + np.uint64(request["shard"])
-        firsts, lasts = _expanded(request["firsts"], np.uint16), pairs.astype(np.uint16)
-        predicts = lasts != START
-        weight = weight_of(pairs << 16 | firsts) + weight_of(pairs << 16)
-        weight += unigrams[lasts] + unigrams[0] * predicts
+        starts, firsts = np.searchsorted(held, pairs), _expanded(request["firsts"], np.uint32)
+        weight = weight_of(_pairs(starts, firsts)) + weight_of(_pairs(starts, 0))
+        weight *= (held[starts] == pairs) * _expanded(request["counts"], np.uint32)
 
-        docs = _expanded(request["docs"], np.uint16)
-        counts = _expanded(request["counts"], np.uint32)
         doc_keys.append(_expanded(request["doc_keys"], np.int64))
-        figures = (weight * counts, predicts * counts, predicts, ~predicts)
-        sums.append([np.bincount(docs, figure, len(doc_keys[-1])) for figure in figures])
+        own = np.zeros((len(doc_keys[-1]), 4))
+        own[request["shard"] :: shards] = _expanded(request["sums"], np.float64).reshape(-1, 4)
+        own[:, 0] += np.bincount(_expanded(request["docs"], np.uint16), weight, len(own))
+        sums.append(own)
 
-    sums = np.hstack(sums)
+    sums = np.vstack(sums).T.copy()
     names = ["doc_key", "log_probability", "tokens", "kinds", "copies"]
     return pa.table([np.concatenate(doc_keys), *sums], names).filter(sums.any(axis=0))
 
 
-def _by_pair(grams: np.ndarray) -> np.ndarray:
-    """Move a trigram's first word behind the other two, where a bigram has 0."""
-    grams = grams.view(np.uint64)
-    return (grams & TRIGRAMS.mask(2)) << 16 | grams >> 32
+def _pairs(high: np.ndarray, low: np.ndarray | int, bits: int = 32) -> np.ndarray:
+    """Two numbers side by side, the second in the lowest ``bits``."""
+    return high.astype(np.uint64) << bits | low
 
 
 def _compressed(values: np.ndarray) -> bytes:

@@ -1,6 +1,11 @@
 """The quality classifier against the model's definition and on documents that it hasn't seen."""
 
 import math
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+from statistics import fmean
 from unittest import mock
 
 import pandas as pd
@@ -36,6 +41,49 @@ def verdicts(spark, model):
     return model.judge(with_clashing_columns(corpus(spark, ROWS), "keep", "tokens")).collect()
 
 
+def shape(word):
+    for run, mark in ((r"[a-z\x80-\U0010ffff]+", "a"), ("[A-Z]+", "A"), ("[0-9]+", "9")):
+        word = re.sub(run, mark, word)
+    return word
+
+
+def byte_pairs(word):
+    return pairwise(f" {word} ".encode())
+
+
+def by_definition(trusted):
+    """A function from a text to its perplexity and variety, by plain words and no hashes."""
+    words = dict.fromkeys(word for text in trusted for word in text.split())
+    numbers, shapes = {word: n for n, word in enumerate(words, 4)}, Counter(map(shape, words))
+
+    def symbols(text):
+        return [numbers.get(word, 3) for word in text.split()]
+
+    plain = PlainModel(list(map(symbols, trusted)), 3, len(words) + 2)
+    pairs = Counter(pair for text in trusted for word in text.split() for pair in byte_pairs(word))
+    leads = Counter(first for first, _ in pairs.elements())
+
+    def charge(word):
+        spelled = [math.log((pairs[a, b] + 1) / (leads[a] + 256)) for a, b in byte_pairs(word)]
+        return -math.log(shapes.get(shape(word), 1) / (len(words) + 1)) - fmean(spelled)
+
+    def figures(text):
+        own = text.split()
+        tokens, padded = len(own) + 1, [0, 0, *own, 1]
+        charges = sum(charge(word) for word in own if word not in words)
+        nats = plain.cross_entropy(symbols(text)) + charges / tokens
+        return math.exp(nats), len({tuple(padded[n : n + 3]) for n in range(tokens)}) / tokens
+
+    return figures
+
+
+def half_garbled(text, seed):
+    # Every second word becomes random consonants: corruption that is made up for the test.
+    rng, words = random.Random(seed), text.split()
+    words[::2] = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=len(word))) for word in words[::2]]
+    return " ".join(words)
+
+
 def test_perplexities_follow_the_definition(model, verdicts):
     def symbols(text):
         return encode_words(pa.array([text]), pd.Index(model.vocabulary))[0]
@@ -45,12 +93,30 @@ def test_perplexities_follow_the_definition(model, verdicts):
     total = sum(plain.probability((*context, n + 2)) for n in range(plain.alphabet))
     assert total == pytest.approx(1)
 
-    by_id = {row.doc_id: row for row in verdicts}
+    by_id, figures = {row.doc_id: row for row in verdicts}, by_definition(TRUSTED)
     for doc_id, text, *_ in CLEAN[:6] + JUNK:
-        expected, found = math.exp(plain.cross_entropy(symbols(text))), by_id[doc_id]
-        assert found.perplexity == pytest.approx(expected, rel=1e-4)
+        (perplexity, variety), found = figures(text), by_id[doc_id]
+        assert found.perplexity == pytest.approx(perplexity, rel=1e-4)
         assert found.tokens == len(text.split()) + 1
-        assert found.variety == len(set(plain.grams(symbols(text)))) / found.tokens
+        assert found.variety == variety
+
+
+def test_half_garbled_documents_are_rejected(spark, model):
+    garbled = [doc(500 + n, half_garbled(prose(200, 500 + n), n)) for n in range(5)]
+    kept = model.filter(corpus(spark, CLEAN + garbled))
+    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id, *_ in CLEAN]
+
+
+def test_every_word_is_learned_however_rare_and_however_many(spark):
+    texts = [" ".join(f"w{n}" for n in range(at, at + 700)) for at in range(0, 70_000, 700)]
+    fitted = QualityModel.fit(corpus(spark, [doc(0, text) for text in texts]))
+    assert len(fitted.vocabulary) == 70_000
+
+    asked, figures = ["w7 w8 w9 w10", "w69999 w69998 w70000"], by_definition(texts)
+    rows = [doc(n, text) for n, text in enumerate(asked + texts)]
+    found = [one for _, one in tuples(fitted.judge(corpus(spark, rows)), "doc_id", "perplexity")]
+    assert found[:2] == pytest.approx([figures(text)[0] for text in asked], rel=1e-4)
+    assert len(set(found[2:])) == 1 and found[2] < 2
 
 
 def test_junk_goes_and_clean_documents_stay_by_their_language_s_limits(verdicts):
