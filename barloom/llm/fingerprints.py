@@ -2,8 +2,9 @@
 
 Plain MinHash sees a set of k-mers. Here each k-mer is numbered by its occurrence, so repeats count,
 and the few that a hash ranks lowest are kept in text order, so moving them counts too. As in
-one-permutation hashing, a single hash deals the k-mers to the tuples and ranks them there. The cost
-is thus two sorts per text, however many tuples there are, and nothing is shuffled.
+one-permutation hashing, a single hash deals the k-mers to the tuples and ranks them there. A long
+text thus costs two sorts, however many tuples there are. A tuple that is dealt too few k-mers to
+show their order picks from all of them, by a hash of its own. Nothing is shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,8 @@ def order_minhash(
     """The fingerprint of a whole text of any length: eight hex digits for each of ``tuples``.
 
     A k-mer is ``k`` matches of the pattern ``token``, or fewer at the text's end. A tuple is the
-    hash of its ``picks`` lowest k-mers in text order, and all zeros if it was dealt none. Null
-    counts as the empty text, which has only such tuples.
+    hash of its ``picks`` lowest k-mers in text order, or of all if the text has fewer. Null counts
+    as the empty text, whose tuples are all zeros.
     """
     if min(k, picks, tuples) < 1:
         raise ValueError("k, picks and tuples must be at least 1")
@@ -58,7 +59,13 @@ def order_minhash(
         def one_tuple(number: Column) -> Column:
             floor = number.cast("long") * share
             lowest = F.slice(ranks, count_below(ranks, F.shiftleft(floor, 32)) + 1, picks)
-            own = F.filter(lowest, lambda rank: _hash_of(rank) < floor + share)
+            dealt = F.filter(lowest, lambda rank: _hash_of(rank) < floor + share)
+
+            def own_rank(rank: Column) -> Column:
+                return _tagged(F.xxhash64(number, _hash_of(rank)), _tag_of(rank))
+
+            of_all = F.slice(F.sort_array(F.transform(ranks, own_rank)), 1, picks)
+            own = let(dealt, lambda held: F.when(F.size(held) == picks, held).otherwise(of_all))
             return let(F.transform(own, lambda rank: F.get(kmers, _tag_of(rank))), _tuple_digits)
 
         return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(tuples - 1)), one_tuple), "")

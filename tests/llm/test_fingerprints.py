@@ -1,6 +1,7 @@
 """Order MinHash against a version with windows, and its reaction to edits."""
 
 import random
+from statistics import fmean
 
 import pytest
 from pyspark.sql import Window
@@ -21,22 +22,26 @@ def likenesses(spark, pairs, **settings):
 
 
 def test_tuples_are_the_lowest_numbered_kmers_in_text_order(spark):
-    docs = corpus(spark, [doc(0, prose(900)), doc(1, "ka lo " * 200), doc(2, "one")])
+    texts = [prose(900), "ka lo " * 200, "one", prose(30), prose(150)]
+    docs = corpus(spark, [doc(n, text) for n, text in enumerate(texts)])
+    numbers = spark.range(64).select(F.col("id").cast("int").alias("tuple"))
+    in_tuple, dealt = Window.partitionBy("doc_id", "tuple"), F.expr("shiftright(rank, 25) = tuple")
+    own_rank = F.when(F.count_if(dealt).over(in_tuple) >= 3, F.when(dealt, F.col("rank")))
+    own_rank = own_rank.otherwise(F.shiftrightunsigned(F.xxhash64("tuple", "rank"), 33))
     words = docs.select("doc_id", F.posexplode(F.split(F.trim("text"), " ")).alias("place", "word"))
     following = F.lead("word").over(Window.partitionBy("doc_id").orderBy("place"))
     occurrence = F.row_number().over(Window.partitionBy("doc_id", "kmer").orderBy("place")) - 1
     picked = (
         words.withColumn("kmer", F.shiftrightunsigned(F.xxhash64("word", following), 33))
         .withColumn("rank", F.shiftrightunsigned(F.xxhash64(F.lit(0), "kmer", occurrence), 33))
-        .withColumn("tuple", F.shiftright("rank", 25))
-        .withColumn(
-            "pick", F.row_number().over(Window.partitionBy("doc_id", "tuple").orderBy("rank"))
-        )
+        .crossJoin(numbers)
+        .withColumn("rank", own_rank)
+        .withColumn("pick", F.row_number().over(in_tuple.orderBy(F.asc_nulls_last("rank"))))
         .where("pick <= 3")
         .groupBy("doc_id", "tuple")
         .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("place", "kmer")))["kmer"]))
     )
-    expected = [["00000000"] * 64 for _ in range(3)]
+    expected = [["00000000"] * 64 for _ in texts]
     for doc_id, number, hashed in picked.collect():
         expected[doc_id][number] = f"{hashed % 2**64 >> 32:08X}"
     found = tuples(with_fingerprints(docs, picks=3), "doc_id", "fingerprint")
@@ -57,6 +62,15 @@ def test_order_and_repeats_count_although_the_sets_are_equal(spark):
     assert likenesses(spark, pairs, k=1, tuples=256) == pytest.approx([0, 1 / 2, 1 / 16], abs=0.08)
 
 
+def test_order_counts_in_short_texts(spark):
+    texts = [[f"t{text}w{n}" for n in range(30)] for text in range(20)]
+    backwards = [(" ".join(words), " ".join(words[::-1])) for words in texts]
+    swapped = [(" ".join(words), " ".join(words[15:] + words[:15])) for words in texts]
+    # Both picks must be among the 28 shared of 32 k-mers, and from the same half.
+    assert fmean(likenesses(spark, swapped)) == pytest.approx(28 / 32 * 13 / 31, abs=0.05)
+    assert set(likenesses(spark, backwards, k=1)) == {0}
+
+
 def test_texts_without_spaces_compare_by_characters(spark):
     text = "".join(chr(0x4E00 + n * 7 % 900) for n in range(900))
     pairs = [(text, text[:400] + "の" + text[400:]), (None, ""), ("", text)]
