@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from barloom.models.histograms import BINS, FINE_UNITS, Routes, offered_cuts
+from barloom.models.histograms import BINS, FINE_UNITS, Routes
 
 # A gain this small beside the scores that it is the difference of is only rounding.
 _LEAST_RELATIVE_GAIN = 1e-6
@@ -52,7 +52,7 @@ class GrowingTree:
     """A tree that gains one level per call of ``split`` and is then closed by ``finish``."""
 
     def __init__(self, boosting: Boosting, number: int, step: int, inputs: int, unit: float):
-        self._boosting, self._number, self._unit, self._levels = boosting, number, unit, []
+        self._boosting, self._unit, self._levels = boosting, unit, []
         random = np.random.default_rng([boosting.seed, step, number])
         drawn = random.permutation(inputs)[: max(1, int(boosting.input_share * inputs))]
         self.routes = Routes(
@@ -71,9 +71,8 @@ class GrowingTree:
 
         # The last cut leaves one side empty, so its score is that of not splitting.
         gaining = np.flatnonzero(scores.max(axis=0) > scores[-1] * (1 + _LEAST_RELATIVE_GAIN))
-        places, tested = np.divmod(scores.argmax(axis=0)[gaining], len(old["drawn"]))
-        chosen, parents = (places, tested, gaining), old["open"][gaining]
-        cuts = offered_cuts(self._number, len(self._levels))[places]
+        cuts, tested = np.divmod(scores.argmax(axis=0)[gaining], len(old["drawn"]))
+        chosen, parents = (cuts, tested, gaining), old["open"][gaining]
         child_rows = np.column_stack([rows[chosen], rows_above[chosen]]).ravel()
         child_sums = np.column_stack([sums[chosen], sums_above[chosen]]).ravel() * self._unit
 

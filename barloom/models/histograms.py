@@ -5,7 +5,6 @@ on how the rows are ordered or partitioned.
 """
 
 from collections.abc import Mapping
-from functools import cache
 from typing import NamedTuple, TypedDict
 
 import numpy as np
@@ -15,9 +14,6 @@ BLOCK_ROWS = 1 << 16
 # A unit is about this share of a target's standard deviation. Leaves need a finer one.
 UNIT, FINE_UNITS = 2.0**-8, 1 << 36
 
-# The number of nodes doubles with each level, so from this one on bins are joined in twos, and
-# then in fours. That keeps the histograms of a deep tree at a third of their size.
-_FIRST_COARSE_LEVEL, _MOST_JOINED_BINS = 6, 4
 # One double adds up both figures of a bin: its rows in the low bits, its units above them.
 _COUNT_BITS = 17
 _MOST_UNITS = 1 << 18
@@ -61,13 +57,6 @@ class Pass(NamedTuple):
     trees: Mapping[TreeKey, Routes]
 
 
-def offered_cuts(number: int, level: int) -> np.ndarray:
-    """The bins after which a tree may split on a level. Trees take turns with the deep cuts."""
-    joined = min(1 << max(level - _FIRST_COARSE_LEVEL + 1, 0), _MOST_JOINED_BINS)
-    cuts = np.arange((number + level) % joined, BINS, joined)
-    return np.append(cuts[:-1], BINS - 1)
-
-
 def advanced(block: Block, plan: Pass) -> Block:
     """The block as of a later pass: finished trees are taken off the residuals."""
     bins, count = block["bins"].ravel(), len(block["keys"])
@@ -92,12 +81,6 @@ def measured(block: Block, plan: Pass) -> Sums:
     residuals, sums = block["residuals"].copy(), {}
     highest_drawn = np.uint64(int(plan.row_share * 2**64) - 1)
 
-    @cache
-    def binned_at(*cuts: int) -> np.ndarray:
-        table = np.searchsorted(cuts, np.arange(256)).astype(np.uint8)
-        joined = block["bins"].tobytes().translate(table.tobytes())
-        return np.frombuffer(joined, np.uint8).reshape(block["bins"].shape)
-
     for (number, step), places in block["places"].items():
         tree, at = plan.trees[number, step], places.astype(np.intp)
         drawn = block["keys"] * tree["salt"] <= highest_drawn
@@ -105,8 +88,7 @@ def measured(block: Block, plan: Pass) -> Sums:
         if plan.now - number == plan.depth:
             sums[number, step] = _leaf_sums(len(tree["lefts"]), at, drawn, units)
         else:
-            cuts = offered_cuts(number, plan.now - number)
-            sums[number, step] = _histograms(binned_at(*cuts), len(cuts), tree, at, drawn, units)
+            sums[number, step] = _histograms(block["bins"], tree, at, drawn, units)
         residuals[step] -= tree["values"].take(at)
     return sums
 
@@ -115,25 +97,27 @@ def added(one: Sums, other: Sums) -> Sums:
     """The sums over the rows of both."""
 
     def add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.add(a, b, dtype=f"i{min(2 * max(a.itemsize, b.itemsize), 8)}")
+        total = np.add(a, b, dtype=f"i{min(2 * max(a.itemsize, b.itemsize), 8)}")
+        # The many cells of deep levels seldom need eight bytes.
+        return _narrowed(total) if total.ndim > 1 and total.itemsize == 8 else total
 
     return {key: list(map(add, parts, other[key])) for key, parts in one.items()}
 
 
 def _histograms(
-    bins: np.ndarray, width: int, tree: Routes, at: np.ndarray, drawn: np.ndarray, units: np.ndarray
+    bins: np.ndarray, tree: Routes, at: np.ndarray, drawn: np.ndarray, units: np.ndarray
 ) -> list[np.ndarray]:
     """Rows and units by bin, drawn input and open node. All other rows go to a spare node."""
     spare = len(tree["open"])
-    slots = np.full(len(tree["lefts"]), spare * width)
-    slots[tree["open"]] = np.arange(spare) * width
-    cells = np.where(drawn, slots.take(at), spare * width)
+    slots = np.full(len(tree["lefts"]), spare * BINS)
+    slots[tree["open"]] = np.arange(spare) * BINS
+    cells = np.where(drawn, slots.take(at), spare * BINS)
     both = np.rint(units).clip(-_MOST_UNITS, _MOST_UNITS) * (1 << _COUNT_BITS) + 1
 
-    totals = np.empty((len(tree["drawn"]), spare * width), np.int64)
+    totals = np.empty((len(tree["drawn"]), spare * BINS), np.int64)
     for line, tested in zip(totals, tree["drawn"], strict=True):
         line[:] = np.bincount(cells + bins[tested], both, len(line))[: len(line)]
-    totals = totals.reshape(len(totals), spare, width)
+    totals = totals.reshape(len(totals), spare, BINS)
     figures = (totals & ((1 << _COUNT_BITS) - 1), totals >> _COUNT_BITS)
     return [_narrowed(figure).transpose(2, 0, 1).copy() for figure in figures]
 

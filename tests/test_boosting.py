@@ -51,3 +51,19 @@ def test_the_best_split_is_found_and_a_constant_target_needs_none(rows):
         (1, 2, None, None),
         (2, 0, None, None),
     ]
+
+
+@pytest.mark.parametrize("depth", [7, 10])
+def test_the_deepest_level_finds_every_cut(spark, depth):
+    # The flags use up all levels but the last, where each group has a step at a cut of its own.
+    flags = {f"flag_{n}": F.getbit("group", F.lit(n)).cast("double") for n in range(depth - 1)}
+    groups = 2 ** len(flags)
+    train = (
+        spark.range(groups * 32)
+        .selectExpr("string(id) ticker", "date'2025-01-02' bar_date", "id div 32 group", "id")
+        .withColumns(flags | {"x": (F.col("id") % 32).cast("double")})
+        .withColumn("y_step_1", F.expr("bit_count(group) + double(x > group % 31) / 4"))
+    )
+    nodes = fit_trees(train, [*flags, "x"], replace(UNREGULARIZED, trees=1, depth=depth), steps=1)
+    found = [round(below) for (below,) in tuples(nodes.where("feature = 'x'"), "threshold")]
+    assert found == sorted(group % 31 + 1 for group in range(groups))
