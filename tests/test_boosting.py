@@ -1,9 +1,11 @@
 """The boosted trees against their own rows, walked node by node."""
 
+import pickle
 from dataclasses import replace
 from unittest import mock
 
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from barloom.models.boosting import fit_bundle, fit_trees
@@ -67,3 +69,22 @@ def test_the_deepest_level_finds_every_cut(spark, depth):
     nodes = fit_trees(train, [*flags, "x"], replace(UNREGULARIZED, trees=1, depth=depth), steps=1)
     found = [round(below) for (below,) in tuples(nodes.where("feature = 'x'"), "threshold")]
     assert found == sorted(group % 31 + 1 for group in range(groups))
+
+
+def test_the_histograms_of_many_tasks_stay_off_the_driver(rows):
+    boosting, collect, sizes = replace(UNREGULARIZED, trees=2, depth=7), RDD.collect, []
+
+    def measured_collect(rdd):
+        collected = collect(rdd)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    expected = tuples(fit_trees(rows, feature_names(), boosting, steps=2))
+    with (
+        mock.patch.multiple(
+            "barloom.models.boosting", _MOST_LOAD_PER_TASK=900, _MOST_COLLECTED_CELLS=1000
+        ),
+        mock.patch.object(RDD, "collect", measured_collect),
+    ):
+        assert tuples(fit_trees(rows, feature_names(), boosting, steps=2)) == expected
+    assert 0 < max(sizes) < 30_000
