@@ -1,8 +1,7 @@
 """Interpolated modified Kneser-Ney models (Chen and Goodman, 1998), estimated on Spark.
 
 An n-gram is one long that holds its symbols side by side, the newest in the lowest bits. No symbol
-is 0, so n-grams of different orders never collide, and 0 is the empty one. Where the symbols are
-too many for that, an n-gram is a byte string instead.
+is 0, so n-grams of different orders never collide, and 0 is the empty one.
 
 A model is a table of additive weights. That of an n-gram is what knowing it adds to the log
 probability of its last symbol, plus its own log back-off weight as the context of the next. The log
@@ -21,13 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barloom.llm.words import offsets_of, pack_arrays, spans, text_blocks, unpack_arrays
+from barloom.llm.words import offsets_of, spans, text_blocks
 from barloom.session import cut_lineage
 
 START, END, FIRST_SYMBOL = 1, 2, 3
 
-_SYMBOL_BYTES = 4
-
 # From a column of texts, all their symbols and how many each text has.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -70,52 +67,14 @@ class Grams(NamedTuple):
         return pa.array(grams)
 
 
-class WideGrams(NamedTuple):
-    """Like ``Grams``, but as strings of four bytes per symbol, so that every word can have one."""
-
-    order: int
-
-    sql_type, empty = "binary", b""
-
-    def context(self) -> Column:
-        """``gram`` without its last symbol."""
-        return F.substring("gram", 1, F.length("gram") - _SYMBOL_BYTES)
-
-    def suffix(self, order: int) -> Column:
-        """The last ``order`` symbols of ``gram``."""
-        return F.substring("gram", -order * _SYMBOL_BYTES, order * _SYMBOL_BYTES)
-
-    def size(self) -> Column:
-        """The number of symbols in ``gram``."""
-        return F.length("gram") / _SYMBOL_BYTES
-
-    def widened(self) -> Column:
-        """``gram`` with zeros in front, up to the highest order."""
-        return F.lpad("gram", self.order * _SYMBOL_BYTES, F.lit(b"\0"))
-
-    def columns(self, symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-        """The n-grams of ``of`` as one array per place, the oldest symbols first."""
-        padded, across_texts = _padded(symbols, lengths, self.order)
-        count = len(padded) - self.order + 1
-        return [np.delete(padded[at : at + count], across_texts) for at in range(self.order)]
-
-    def of(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The n-grams of some texts and the offsets between the texts, as in ``Grams.of``."""
-        rows = np.column_stack(self.columns(symbols.astype(np.uint32), lengths))
-        return rows.view(f"V{self.order * _SYMBOL_BYTES}").ravel(), offsets_of(lengths + 2)
-
-    def to_arrow(self, grams: np.ndarray) -> pa.Array:
-        """A column of n-grams that ``of`` has made."""
-        return pack_arrays(grams.view(np.uint32), np.arange(len(grams) + 1) * self.order)
-
-    def from_arrow(self, widened: pa.ChunkedArray) -> np.ndarray:
-        """A column of ``widened`` n-grams as one array per place."""
-        return unpack_arrays(widened.combine_chunks(), np.uint32)[0].reshape(-1, self.order).T
+def gram_columns(symbols: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-grams of ``Grams.of`` as one array per place, for symbols of any width."""
+    padded, across_texts = _padded(symbols, lengths, order)
+    count = len(padded) - order + 1
+    return [np.delete(padded[at : at + count], across_texts) for at in range(order)]
 
 
-def fit_weights(
-    texts: DataFrame, encode: Encoder, grams: Grams | WideGrams, alphabet: int
-) -> DataFrame:
+def fit_weights(texts: DataFrame, encode: Encoder, grams: Grams, alphabet: int) -> DataFrame:
     """The ``weight`` of each ``gram`` for each ``model``, from rows of model number and text.
 
     ``alphabet`` is the number of symbols that can be predicted, ``END`` included. The empty n-gram
@@ -169,7 +128,7 @@ def _padded(symbols: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.nd
     return np.append(padded[1:], padded[:1]), spans(ends - order + 1, np.full(len(ends), order - 1))
 
 
-def _count(texts: DataFrame, encode: Encoder, grams: Grams | WideGrams) -> DataFrame:
+def _count(texts: DataFrame, encode: Encoder, grams: Grams) -> DataFrame:
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             for model in block["model"].unique():
@@ -184,7 +143,7 @@ def _count(texts: DataFrame, encode: Encoder, grams: Grams | WideGrams) -> DataF
     return cut_lineage(counted.groupBy("model", "gram").agg(F.sum("count").alias("count")))
 
 
-def _adjusted_counts(counts: DataFrame, grams: Grams | WideGrams) -> DataFrame:
+def _adjusted_counts(counts: DataFrame, grams: Grams) -> DataFrame:
     """Counts of all orders; below the highest, those of the distinct symbols that precede."""
     levels = [counts.withColumn("order", F.lit(grams.order))]
     for order in range(grams.order - 1, 0, -1):

@@ -7,21 +7,21 @@ probability of its byte pairs. So it costs more than any known word, an unusual
 garble, and no one long word can sink a text.
 
 Tasks hold the vocabulary and score single words themselves. The longer n-grams are never broadcast.
-They are cut into shards by the last two words, which puts a trigram beside its bigram. Each block
-of documents sends every shard its sorted and compressed n-gram counts, and gets back one sum per
-document.
+Their counts are cut into shards by the middle word. Each block of documents sends every shard its
+sorted and compressed trigram counts: in a fit to be added up, in scoring for one sum per document.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from hashlib import blake2b
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,16 +29,32 @@ from barloom.llm.frames import (
     boxed,
     document_key,
     in_small_batches,
+    long_array,
     lookup_table,
     over_all_cores,
     sample_texts,
     unboxed,
 )
-from barloom.llm.kneser_ney import FIRST_SYMBOL, WideGrams, fit_weights
+from barloom.llm.kneser_ney import FIRST_SYMBOL, START, gram_columns
+from barloom.llm.trigram_shards import (
+    MANY,
+    Counted,
+    Shard,
+    Smoothing,
+    compressed,
+    counts_of_counts,
+    discounts,
+    expanded,
+    lowest,
+    merged,
+    run_starts,
+    shares,
+    side_by_side,
+)
 from barloom.llm.words import mixed, spaced_bytes, text_blocks, word_hashes
 from barloom.session import cut_lineage, materialize
 
-TRIGRAMS = WideGrams(order=3)
+ORDER = 3
 UNKNOWN = FIRST_SYMBOL
 
 _BYTE_PAIRS = 1 << 16
@@ -48,12 +64,9 @@ _GRAMS_PER_SHARD = 1_000_000
 _TEXT_BYTES_PER_GROUP = 48 << 20
 _REQUEST_BLOCK_BYTES = 4 << 20
 
-_REQUESTS = (
-    "shard int, doc_keys binary, sums binary, steps binary, firsts binary, docs binary, "
-    "counts binary"
-)
-_SHARDS = "shard int, steps binary, firsts binary, weights binary"
-_LOCATED = "shard int, pair long, first long, weight float"
+_SHARDS = "shard long, steps binary, firsts binary, counts binary"
+_REQUESTS = f"{_SHARDS}, docs binary, lane long, block long, doc_keys binary, sums binary"
+_ANSWERS = "block long, doc_keys binary, sums binary, gains binary"
 _SUMS = "doc_key long, log_probability double, tokens double, kinds double, copies double"
 
 
@@ -76,7 +89,7 @@ class Fences:
 
 @dataclass(frozen=True)
 class TrainingSample:
-    """How many trusted texts a model learns from, so that it grows with the corpus.
+    """How many trusted texts a trial model learns from, for callers who don't want all of them.
 
     It takes ``share`` of them, but at least ``least_documents`` and at most ``max_documents``.
     """
@@ -93,27 +106,55 @@ class TrainingSample:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted model: word hashes, counts of shapes and byte pairs, n-gram weights, texts seen."""
+    """A fitted model: word hashes, counts of shapes and byte pairs, trigram shards, texts seen."""
 
     vocabulary: np.ndarray
     shapes: pd.Series
     spelling: np.ndarray
-    weights: DataFrame
+    counts: DataFrame
+    # Per shard, its share of the words that were learned.
+    loads: np.ndarray
+    smoothing: Smoothing
     seen: DataFrame
 
     @classmethod
-    def fit(cls, trusted: DataFrame, taken: TrainingSample = TrainingSample()) -> "QualityModel":
-        """Learn all words and n-grams of a hash sample of distinct, whole trusted texts.
+    def fit(cls, trusted: DataFrame, taken: TrainingSample | None = None) -> "QualityModel":
+        """Learn all words and n-grams of all distinct, whole trusted texts.
 
-        Texts without a word are ignored. Without any text, all words are equally likely.
+        Only if ``taken`` is given does a hash sample stand in for them. Texts without a word are
+        ignored. Without any text, all words are equally likely.
         """
         worded = trusted.where(F.col("text").rlike(r"\S")).select(F.lit(0).alias("model"), "text")
-        sample = sample_texts(worded, "model", taken.size(trusted.count()))
-        vocabulary, shapes = _vocabulary(sample)
-        encode = partial(encode_words, vocabulary=pd.Index(vocabulary))
-        weights = fit_weights(sample, encode, TRIGRAMS, alphabet=len(vocabulary) + 2)
-        seen = sample.select(F.xxhash64("text").alias("text_key"))
-        return cls(vocabulary, shapes, _spelling(sample), materialize(weights.drop("model")), seen)
+        if taken is None:
+            texts = _distinct_texts(worded)
+        else:
+            texts = sample_texts(worded, "model", taken.size(trusted.count()))
+        vocabulary, uses, shapes = _vocabulary(texts)
+        shards = max(_LEAST_SHARDS, int(uses.sum()) // _GRAMS_PER_SHARD)
+        homes = (np.arange(len(uses)) + UNKNOWN + 1) % shards
+        loads = np.bincount(homes, uses, shards) / max(uses.sum(), 1)
+
+        count = partial(_block_counts, words=pd.Index(vocabulary), shards=shards)
+        runs = texts.mapInArrow(count, _SHARDS).repartition(shards, "shard")
+        counts = cut_lineage(runs.groupBy("shard").applyInArrow(_added, _SHARDS))
+        smoothing = _smoothing(counts, len(vocabulary))
+        seen = texts.select(F.xxhash64("text").alias("text_key"))
+        return cls(vocabulary, shapes, _spelling(texts), counts, loads, smoothing, seen)
+
+    @property
+    def weights(self) -> DataFrame:
+        """Every learned trigram's symbols, and what it adds to its last word's log probability."""
+        smoothing, bits, shards = self.smoothing, _bits(len(self.vocabulary)), len(self.loads)
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in _rows(batches):
+                own = Counted.unpacked(row)
+                symbols = own.firsts, (own.pairs >> bits) * shards + row["shard"]
+                columns = [*np.array(symbols, np.int64), lowest(own.pairs, bits)]
+                columns.append(Shard(own, smoothing, bits).gains(own))
+                yield pa.record_batch(columns, ["first", "middle", "last", "weight"])
+
+        return self.counts.mapInArrow(listed, "first long, middle long, last long, weight double")
 
     def judge(self, docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
         """Per row: ``doc_id``, ``lang``, its figures, its language's limits, and ``keep``.
@@ -156,27 +197,21 @@ class QualityModel:
     def _figures(self, texts: DataFrame, text_bytes: int) -> DataFrame:
         """Join the documents' n-gram counts to the shards, and sum up per document.
 
-        A shard is copied to as many lanes as keep its groups small. A task sends all its requests
-        down one lane, so they take the same way when the task has to be run again.
+        A shard is copied to as many lanes as keep its groups small, so that of a frequent word gets
+        more of them. The answers return packed, and are added up block by block.
         """
-        shards = _shard_count(self.weights.count())
-        lanes = max(1, math.ceil(text_bytes / shards / _TEXT_BYTES_PER_GROUP))
-        weights = self.weights.select(TRIGRAMS.widened().alias("symbols"), "gram", "weight")
-        singles = weights.where(TRIGRAMS.size() <= 1).drop("gram").toArrow()
-        lexicon = _Lexicon.of(self, singles)
-
-        ask = partial(_requests, lexicon=lexicon, shards=shards)
+        lanes = np.ceil(self.loads * text_bytes / _TEXT_BYTES_PER_GROUP).clip(1).astype(int)
+        ask = partial(_requests, lexicon=_Lexicon.of(self), lanes=lanes.tolist())
         requests = in_small_batches(over_all_cores(texts)).mapInArrow(ask, _REQUESTS)
-        requests = requests.withColumn("lane", F.spark_partition_id() % lanes)
-        locate = partial(_located, bits=lexicon.bits, shards=shards)
-        longer = weights.where(TRIGRAMS.size() > 1).drop("gram").mapInArrow(locate, _LOCATED)
-        packed = longer.repartition(shards, "shard").groupBy("shard").applyInArrow(_packed, _SHARDS)
-        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-        table = cut_lineage(packed).withColumn("lane", every_lane)
+        last_lane = F.get(long_array(lanes.tolist()), F.col("shard").cast("int")) - 1
+        table = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        smoothing, bits = self.smoothing, _bits(len(self.vocabulary))
         sums = (
             requests.groupBy("shard", "lane")
             .cogroup(table.groupBy("shard", "lane"))
-            .applyInArrow(lambda asked, shard: _answers(asked, shard, shards), _SUMS)
+            .applyInArrow(lambda asked, shard: _answers(asked, shard, smoothing, bits), _ANSWERS)
+            .groupBy("block")
+            .applyInArrow(_document_sums, _SUMS)
         )
 
         tokens, copies = F.sum("tokens"), F.sum("copies")
@@ -201,21 +236,14 @@ class _Lexicon(NamedTuple):
     spelling_weights: np.ndarray
 
     @classmethod
-    def of(cls, model: "QualityModel", singles: pa.Table) -> "_Lexicon":
-        words = pd.Index(model.vocabulary)
-        unigrams = np.zeros(UNKNOWN + 1 + len(words), np.float32)
-        if singles.num_rows:
-            unigrams[TRIGRAMS.from_arrow(singles["symbols"])[-1]] = singles["weight"].to_numpy()
+    def of(cls, model: "QualityModel") -> "_Lexicon":
+        words, unigrams = pd.Index(model.vocabulary), _exact(np.log(model.smoothing.singles))
+        unigrams[START] = 0
         by_shape = np.log(np.append(model.shapes.to_numpy(), 1) / (len(words) + 1))
         followers = model.spelling.reshape(256, 256) + 1
         by_pair = np.log(followers / followers.sum(axis=1, keepdims=True)).ravel()
         return cls(words, unigrams, model.shapes.index, _exact(by_shape), _exact(by_pair))
 
-    @property
-    def bits(self) -> int:
-        """The bits that hold any symbol."""
-        return len(self.unigrams).bit_length()
-
 
 def encode_words(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
     """The symbol of each word or ``UNKNOWN``, and the word count of each text."""
@@ -223,6 +251,19 @@ def encode_words(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.
     return _symbols(words, vocabulary), lengths
 
 
+def _bits(words: int) -> int:
+    """The bits that hold any symbol of a vocabulary."""
+    return (UNKNOWN + words).bit_length()
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Every text once. Of the texts themselves, only those that repeat are shuffled."""
+    keyed = rows.select("text", F.xxhash64("text").alias("text_key"))
+    repeated = lookup_table(keyed.groupBy("text_key").count().where("count > 1").drop("count"))
+    single, copied = (keyed.join(repeated, "text_key", how) for how in ("anti", "semi"))
+    return in_small_batches(over_all_cores(materialize(single.union(copied.distinct())[["text"]])))
+
+
 def _symbols(words: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
     return (vocabulary.get_indexer(words) + UNKNOWN + 1).astype(np.uint32)
 
@@ -250,7 +291,7 @@ def _byte_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs, np.flatnonzero(pairs >> 8 == 0x20)
 
 
-def _spelling(sample: DataFrame) -> np.ndarray:
+def _spelling(texts: DataFrame) -> np.ndarray:
     """How often the words have each pair of bytes."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +299,7 @@ def _spelling(sample: DataFrame) -> np.ndarray:
             counts = np.bincount(_byte_pairs(block["text"])[0])
             yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    counted = sample.mapInArrow(count_blocks, "pair long, count long").groupBy("pair").sum("count")
+    counted = texts.mapInArrow(count_blocks, "pair long, count long").groupBy("pair").sum("count")
     pairs, counts = (column.to_numpy() for column in counted.toArrow().columns)
     return np.bincount(pairs, counts, _BYTE_PAIRS)
 
@@ -268,8 +309,8 @@ def _exact(weights: np.ndarray) -> np.ndarray:
     return np.rint(weights * 2**16) / 2**16
 
 
-def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, pd.Series]:
-    """The hashes of all words, and how many of them have each shape.
+def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Series]:
+    """The hashes of all words, how often each is used, and how many of them have each shape.
 
     The commonest come first, since small symbols compress best.
     """
@@ -281,51 +322,81 @@ def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, pd.Series]:
             yield pa.record_batch({"word": words, "shape": shapes[places], "count": counts})
 
     counted = (
-        sample.mapInArrow(count_blocks, "word long, shape long, count long")
+        texts.mapInArrow(count_blocks, "word long, shape long, count long")
         .groupBy("word")
         .agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
         .toArrow()
         .sort_by([("count", "descending"), ("word", "ascending")])
     )
-    return counted["word"].to_numpy(), counted["shape"].to_pandas().value_counts()
+    shapes = counted["shape"].to_pandas().value_counts()
+    return counted["word"].to_numpy(), counted["count"].to_numpy(), shapes
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch.slice(n, 1).to_pylist()[0] for batch in batches for n in range(len(batch)))
+
+
+def _block_counts(
+    batches: Iterator[pa.RecordBatch], words: pd.Index, shards: int
+) -> Iterator[pa.RecordBatch]:
+    """Per block and shard, how often its texts have each trigram."""
+    for block in text_blocks(batches, _REQUEST_BLOCK_BYTES):
+        encoded = [encode_words(part["text"], words) for part in text_blocks([block])]
+        symbols, lengths = map(np.concatenate, zip(*encoded, strict=True))
+        owners = np.zeros(len(lengths), np.uint8)
+        parts = _trigram_counts(symbols, lengths, owners, _bits(len(words)), shards)
+        rows = [{"shard": shard, **counted.packed()} for shard, (counted, _) in enumerate(parts)]
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _added(runs: pa.Table) -> pa.Table:
+    """A shard as one row, sorted and compressed once for all its lanes."""
+    rows = runs.to_pylist()
+    return pa.Table.from_pylist([rows[0] | merged(rows).packed()])
+
 
+def _smoothing(counts: DataFrame, words: int) -> Smoothing:
+    """Sum over all shards how many words precede each word, and how common each count is."""
+    symbols, bits = UNKNOWN + 1 + words, _bits(words)
+    size = symbols + 2 * (MANY + 1)
 
-def _shard_count(grams: int) -> int:
-    """A prime, so that both words of a pair decide its remainder."""
-    shards = max(_LEAST_SHARDS, grams // _GRAMS_PER_SHARD)
-    while any(shards % factor == 0 for factor in range(2, math.isqrt(shards) + 1)):
-        shards += 1
-    return shards
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, np.int64)
+        for counted in map(Counted.unpacked, _rows(batches)):
+            pairs, kinds = counted.bigrams()
+            preceded = np.bincount(lowest(pairs, bits), minlength=symbols)
+            totals += np.concatenate([preceded, *map(counts_of_counts, (kinds, counted.counts))])
+        yield pa.record_batch({"place": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    tallied = counts.mapInArrow(tally, "place long, count long").groupBy("place").sum("count")
+    places, sums = (column.to_numpy() for column in tallied.toArrow().columns)
+    totals = np.bincount(places, sums, size).astype(np.int64)
+    preceded, bigrams, trigrams = np.split(totals, [symbols, symbols + MANY + 1])
+    own, passed = shares(preceded, np.zeros(symbols, int), discounts(counts_of_counts(preceded)))
+    return Smoothing(own[:-1] + passed[0] / (words + 2), discounts(bigrams), discounts(trigrams))
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], lexicon: _Lexicon, shards: int
+    batches: Iterator[pa.RecordBatch], lexicon: _Lexicon, lanes: list[int]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and shard, how often each document has each trigram, sorted by last two words.
+    """Per block and shard, how often each document has each trigram.
 
-    The sums that need no shard travel along, each document's with one of the requests.
+    A block is named by a hash of its keys. They travel with one of its requests, as do the sums
+    that need no shard.
     """
     for block in text_blocks(batches, _REQUEST_BLOCK_BYTES):
         scored = [_scored_words(part["text"], lexicon) for part in text_blocks([block])]
         symbols, lengths, sums = map(np.concatenate, zip(*scored, strict=True))
-        pairs, firsts, docs, counts = _trigram_counts(symbols, lengths, lexicon.bits)
-        places, shard_of = np.divmod(pairs, np.uint64(shards))
-        shard_of = shard_of.astype(np.min_scalar_type(shards))
-
-        by_shard = np.argsort(shard_of, kind="stable")
-        ends, rows = np.cumsum(np.bincount(shard_of, minlength=shards)), []
-        for shard, own in enumerate(np.split(by_shard, ends[:-1])):
-            fields = {
-                "doc_keys": block["doc_key"].to_numpy(),
-                "sums": sums[shard::shards].flatten(),
-                "steps": np.diff(places[own], prepend=np.uint64(0)),
-                "firsts": firsts[own],
-                "docs": docs[own],
-                "counts": counts[own],
-            }
-            rows.append({name: _compressed(values) for name, values in fields.items()})
-        numbers = pa.array(range(shards), pa.int32())
-        yield pa.RecordBatch.from_pylist(rows).add_column(0, "shard", numbers)
+        keys, owners = block["doc_key"].to_numpy(), np.arange(len(lengths), dtype=np.uint16)
+        name = int.from_bytes(blake2b(keys.tobytes(), digest_size=8).digest(), signed=True)
+        parts = _trigram_counts(symbols, lengths, owners, _bits(len(lexicon.words)), len(lanes))
+        rows = [
+            {"shard": shard, **counted.packed(), "docs": compressed(docs)}
+            | {"lane": name % lanes[shard], "block": name, "doc_keys": None, "sums": None}
+            for shard, (counted, docs) in enumerate(parts)
+        ]
+        rows[name % len(rows)] |= {"doc_keys": compressed(keys), "sums": compressed(sums.flatten())}
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _scored_words(texts: pa.Array, lexicon: _Lexicon) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -339,119 +410,62 @@ def _scored_words(texts: pa.Array, lexicon: _Lexicon) -> tuple[np.ndarray, np.nd
     charges = by_shape + _exact(spelled / np.diff(starts, append=len(pairs)))[unseen]
 
     docs = np.repeat(numbers, lengths + 2)
-    log_probability = (
-        np.bincount(docs, lexicon.unigrams[TRIGRAMS.columns(symbols, lengths)[-1]])
-        + np.bincount(np.repeat(numbers, lengths)[unseen], charges, len(texts))
-        + float(lexicon.unigrams[0]) * (lengths + 1)
-    )
+    singles = lexicon.unigrams[gram_columns(symbols, lengths, ORDER)[-1]]
+    charged = np.bincount(np.repeat(numbers, lengths)[unseen], charges, len(texts))
+    log_probability = np.bincount(docs, singles) + charged
 
     # Unseen words share a symbol, so trigrams are told apart by the words' hashes.
     trigrams = docs.astype(np.uint64)
-    for column in TRIGRAMS.columns(words.view(np.uint64), lengths):
+    for column in gram_columns(words.view(np.uint64), lengths, ORDER):
         trigrams = mixed(trigrams) + column
     kinds = np.bincount(docs[~pd.Index(trigrams).duplicated()], minlength=len(texts)) - 1
     sums = np.column_stack([log_probability, lengths + 1, kinds, np.ones(len(texts))])
     return symbols, lengths, sums
 
 
-def _trigram_counts(symbols: np.ndarray, lengths: np.ndarray, bits: int) -> list[np.ndarray]:
-    """The sorted last two words, first word, document and count of each document's trigrams.
-
-    No n-gram of the model has an unseen word, so a pair with one needn't be looked up.
-    """
-    firsts, seconds, lasts = TRIGRAMS.columns(symbols, lengths)
-    docs = np.repeat(np.arange(len(lengths), dtype=np.uint16), lengths + 2)
-    known = (seconds != UNKNOWN) & (lasts != UNKNOWN)
-    pairs, firsts = _pairs(seconds[known], lasts[known], bits), firsts[known]
-
-    order = np.lexsort((firsts, pairs))
-    columns = pairs[order], firsts[order], docs[known][order]
-    changes = np.any([column[1:] != column[:-1] for column in columns], axis=0)
-    starts = np.flatnonzero(np.append(True, changes))
-    counts = np.diff(starts, append=len(order)).astype(np.uint32)
-    return [*(column[starts] for column in columns), counts]
-
-
-def _located(batches: Iterator[pa.RecordBatch], bits: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Each n-gram's shard, its last two words, and its first word, where a bigram has 0."""
-    for batch in batches:
-        firsts, seconds, lasts = TRIGRAMS.from_arrow(pa.chunked_array([batch["symbols"]]))
-        pairs = _pairs(seconds, lasts, bits)
-        homes = (pairs % np.uint64(shards)).astype(np.int32)
-        columns = [homes, pairs.view(np.int64), firsts.astype(np.int64), batch["weight"]]
-        yield pa.record_batch(columns, ["shard", "pair", "first", "weight"])
-
-
-def _packed(shard: pa.Table) -> pa.Table:
-    """A shard as one row, sorted and compressed once for all its lanes."""
-    pairs, firsts = shard["pair"].to_numpy().view(np.uint64), shard["first"].to_numpy()
-    order = np.lexsort((firsts, pairs))
-    fields = {
-        "steps": np.diff(pairs[order], prepend=np.uint64(0)),
-        "firsts": firsts[order].astype(np.uint32),
-        "weights": shard["weight"].to_numpy()[order],
-    }
-    packed = {name: [_compressed(values)] for name, values in fields.items()}
-    return pa.table({"shard": shard["shard"][:1], **packed})
-
-
-def _answers(asked: pa.Table, shard: pa.Table, shards: int) -> pa.Table:
-    """Merge each request with the sorted shard, giving one row of sums per document.
+def _trigram_counts(
+    symbols: np.ndarray, lengths: np.ndarray, owners: np.ndarray, bits: int, shards: int
+) -> Iterator[tuple[Counted, np.ndarray]]:
+    """Shard by shard, how often each owner of texts has each trigram, and those owners.
 
-    Within the shard, an n-gram's key is the place at which its pair starts, then its first word.
+    No n-gram of the model has an unseen word, so what follows one needn't be looked up.
     """
-    held = keys = np.array([np.iinfo(np.uint64).max], np.uint64)
-    weights = np.zeros(1)
-    if shard.num_rows:
-        (packed,) = shard.to_pylist()
-        held = np.append(np.cumsum(_expanded(packed["steps"], np.uint64)), held)
-        starts = np.searchsorted(held, held[:-1])
-        keys = np.append(_pairs(starts, _expanded(packed["firsts"], np.uint32)), keys)
-        weights = np.append(_expanded(packed["weights"], np.float32), weights)
-
-    def weight_of(wanted: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(keys, wanted)
-        return weights[found] * (keys[found] == wanted)
-
-    doc_keys, sums = [np.empty(0, np.int64)], [np.empty((0, 4))]
-    for batch in asked.to_batches(1):
-        (request,) = batch.to_pylist()
-        places = np.cumsum(_expanded(request["steps"], np.uint64))
-        pairs = places * np.uint64(shards) + np.uint64(request["shard"])
-        starts, firsts = np.searchsorted(held, pairs), _expanded(request["firsts"], np.uint32)
-        weight = weight_of(_pairs(starts, firsts)) + weight_of(_pairs(starts, 0))
-        weight *= (held[starts] == pairs) * _expanded(request["counts"], np.uint32)
-
-        doc_keys.append(_expanded(request["doc_keys"], np.int64))
-        own = np.zeros((len(doc_keys[-1]), 4))
-        own[request["shard"] :: shards] = _expanded(request["sums"], np.float64).reshape(-1, 4)
-        own[:, 0] += np.bincount(_expanded(request["docs"], np.uint16), weight, len(own))
-        sums.append(own)
-
-    sums = np.vstack(sums).T.copy()
+    firsts, middles, lasts = gram_columns(symbols, lengths, ORDER)
+    known = (middles != UNKNOWN) & (lasts != START)
+    places, homes = np.divmod(middles[known], np.uint32(shards))
+    pairs, firsts = side_by_side(places, lasts[known], bits), firsts[known]
+    homes, owners = homes.astype(np.min_scalar_type(shards)), np.repeat(owners, lengths + 2)[known]
+
+    order = np.lexsort((firsts, pairs, homes))
+    columns = [column[order] for column in (homes, pairs, firsts, owners)]
+    starts = run_starts(*columns)
+    counts = np.diff(starts, append=len(order))
+    homes, pairs, firsts, owners = (column[starts] for column in columns)
+    for first, end in pairwise(homes.searchsorted(np.arange(shards + 1))):
+        yield Counted(pairs[first:end], firsts[first:end], counts[first:end]), owners[first:end]
+
+
+def _answers(asked: pa.Table, held: pa.Table, smoothing: Smoothing, bits: int) -> pa.Table:
+    """Per request, what the shard adds to the log probability of each document of its block."""
+    gains = [compressed(np.empty(0))] * asked.num_rows
+    for row in held.to_pylist():
+        shard = Shard(Counted.unpacked(row), smoothing, bits)
+        for number, request in enumerate(_rows(asked.to_batches())):
+            counted, docs = Counted.unpacked(request), expanded(request["docs"], np.uint16)
+            by_doc = np.bincount(docs, _exact(shard.gains(counted)) * counted.counts)
+            gains[number] = compressed(by_doc)
+    return asked.select(["block", "doc_keys", "sums"]).append_column("gains", [gains])
+
+
+def _document_sums(answers: pa.Table) -> pa.Table:
+    """The answers to a block as one row per document. Equal blocks add up like any copies."""
+    carriers = answers.drop_null().to_pylist()
+    sums = sum(expanded(row["sums"], np.float64) for row in carriers).reshape(-1, 4).T.copy()
+    for packed in answers["gains"].to_pylist():
+        gains = expanded(packed, np.float64)
+        sums[0, : len(gains)] += gains
     names = ["doc_key", "log_probability", "tokens", "kinds", "copies"]
-    return pa.table([np.concatenate(doc_keys), *sums], names).filter(sums.any(axis=0))
-
-
-def _pairs(high: np.ndarray, low: np.ndarray | int, bits: int = 32) -> np.ndarray:
-    """Two numbers side by side, the second in the lowest ``bits``."""
-    return high.astype(np.uint64) << bits | low
-
-
-def _compressed(values: np.ndarray) -> bytes:
-    """Bytes of equal significance are alike, so they are compressed together."""
-    planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(values.nbytes)
-    blocks = [
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for plane in planes
-    ]
-    return b"".join([*blocks, stream.flush()])
-
-
-def _expanded(data: bytes, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
+    return pa.table([expanded(carriers[0]["doc_keys"], np.int64), *sums], names)
 
 
 def _with_limits(scored: DataFrame, unseen: DataFrame, fences: Fences) -> DataFrame:
