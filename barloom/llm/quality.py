@@ -454,7 +454,8 @@ def _answers(asked: pa.Table, held: pa.Table, smoothing: Smoothing, bits: int) -
             counted, docs = Counted.unpacked(request), expanded(request["docs"], np.uint16)
             by_doc = np.bincount(docs, _exact(shard.gains(counted)) * counted.counts)
             gains[number] = compressed(by_doc)
-    return asked.select(["block", "doc_keys", "sums"]).append_column("gains", [gains])
+    carried = asked.select(["block", "doc_keys", "sums"])
+    return carried.append_column("gains", pa.array(gains, pa.binary()))
 
 
 def _document_sums(answers: pa.Table) -> pa.Table:
