@@ -41,3 +41,13 @@ def test_a_large_model_predicts_the_same_without_its_node_rows_on_the_driver(row
     ):
         scored = predict(rows, bundle, steps=2)
     assert tuples(scored) == expected
+
+
+def test_a_large_model_is_broadcast_a_few_trees_at_a_time(spark, rows):
+    bundle, context = cut_lineage(fit_bundle(rows, BOOSTING, steps=2)), spark.sparkContext
+    with (
+        mock.patch.multiple("barloom.models.scoring", _MOST_COLLECTED_NODES=10, _TREES_PER_PART=3),
+        mock.patch.object(context, "broadcast", wraps=context.broadcast) as sent,
+    ):
+        predict(rows, bundle, steps=2)
+    assert [len(call.args[0]["trees"]) for call in sent.call_args_list] == [3, 1, 3, 1]
