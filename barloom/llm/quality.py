@@ -9,12 +9,13 @@ garble, and no one long word can sink a text.
 Tasks hold the vocabulary and score single words themselves. The longer n-grams are never broadcast.
 Their counts are cut into shards by the middle word. Each block of documents sends every shard its
 sorted and compressed trigram counts: in a fit to be added up, in scoring for one sum per document.
+A large corpus is scored in turns, so that only a part of those counts lies on disk at a time.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 from itertools import pairwise
 from typing import NamedTuple
@@ -22,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ from barloom.llm.trigram_shards import (
     side_by_side,
 )
 from barloom.llm.words import mixed, spaced_bytes, text_blocks, word_hashes
-from barloom.session import cut_lineage, materialize
+from barloom.session import cut_lineage, materialize, settle
 
 ORDER = 3
 UNKNOWN = FIRST_SYMBOL
@@ -63,6 +65,8 @@ _GRAMS_PER_SHARD = 1_000_000
 # The text whose n-grams meet one copy of a shard. They take about half as many bytes.
 _TEXT_BYTES_PER_GROUP = 48 << 20
 _REQUEST_BLOCK_BYTES = 4 << 20
+# Every turn of scoring scans the corpus for its own documents, so there are only a few.
+_LEAST_TEXT_BYTES_PER_TURN, _MOST_TURNS = 32 << 20, 4
 
 _SHARDS = "shard long, steps binary, firsts binary, counts binary"
 _REQUESTS = f"{_SHARDS}, docs binary, lane long, block long, doc_keys binary, sums binary"
@@ -116,6 +120,8 @@ class QualityModel:
     loads: np.ndarray
     smoothing: Smoothing
     seen: DataFrame
+    # Sent once for all jobs: the vocabulary, and then the smoothing, shapes and spelling.
+    shared: tuple[Broadcast, Broadcast]
 
     @classmethod
     def fit(cls, trusted: DataFrame, taken: TrainingSample | None = None) -> "QualityModel":
@@ -134,12 +140,15 @@ class QualityModel:
         homes = (np.arange(len(uses)) + UNKNOWN + 1) % shards
         loads = np.bincount(homes, uses, shards) / max(uses.sum(), 1)
 
-        count = partial(_block_counts, words=pd.Index(vocabulary), shards=shards)
+        context = trusted.sparkSession.sparkContext
+        words = context.broadcast(pd.Index(vocabulary))
+        count = partial(_block_counts, words=words, shards=shards)
         runs = texts.mapInArrow(count, _SHARDS).repartition(shards, "shard")
-        counts = cut_lineage(runs.groupBy("shard").applyInArrow(_added, _SHARDS))
-        smoothing = _smoothing(counts, len(vocabulary))
+        counts = settle(runs.groupBy("shard").applyInArrow(_added, _SHARDS))
+        smoothing, spelling = _smoothing(counts, len(vocabulary)), _spelling(texts)
         seen = texts.select(F.xxhash64("text").alias("text_key"))
-        return cls(vocabulary, shapes, _spelling(texts), counts, loads, smoothing, seen)
+        shared = words, context.broadcast((smoothing, shapes, spelling))
+        return cls(vocabulary, shapes, spelling, counts, loads, smoothing, seen, shared)
 
     @property
     def weights(self) -> DataFrame:
@@ -181,7 +190,7 @@ class QualityModel:
         described = {"text_key": F.xxhash64("text"), "bytes": F.octet_length("text")}
         facts = cut_lineage(keyed.withColumns(described).drop("text"))
         (text_bytes,) = facts.agg(F.zeroifnull(F.sum("bytes"))).first()
-        figures = self._figures(keyed.select("doc_key", "text"), text_bytes)
+        figures = self._figures_in_turns(keyed.select("doc_key", "text"), text_bytes)
         language = F.xxhash64("lang").alias("language")
         scored = cut_lineage(facts.join(figures, "doc_key").select("*", language))
 
@@ -194,6 +203,13 @@ class QualityModel:
         shown = ("tokens", "perplexity", "variety", "max_perplexity", "min_variety")
         return limited.select("doc_key", "doc_id", "lang", *shown, keep.alias("keep"))
 
+    def _figures_in_turns(self, texts: DataFrame, text_bytes: int) -> DataFrame:
+        """The figures of all documents. A turn's shuffles are freed before the next one starts."""
+        turns = min(max(text_bytes // _LEAST_TEXT_BYTES_PER_TURN, 1), _MOST_TURNS)
+        parts = (texts.where(F.pmod("doc_key", turns) == turn) for turn in range(turns))
+        figures = [settle(self._figures(part, text_bytes // turns)) for part in parts]
+        return reduce(DataFrame.union, figures)
+
     def _figures(self, texts: DataFrame, text_bytes: int) -> DataFrame:
         """Join the documents' n-gram counts to the shards, and sum up per document.
 
@@ -201,15 +217,20 @@ class QualityModel:
         more of them. The answers return packed, and are added up block by block.
         """
         lanes = np.ceil(self.loads * text_bytes / _TEXT_BYTES_PER_GROUP).clip(1).astype(int)
-        ask = partial(_requests, lexicon=_Lexicon.of(self), lanes=lanes.tolist())
+        (words, weights), bits = self.shared, _bits(len(self.vocabulary))
+        ask = partial(_requests, words=words, weights=weights, lanes=lanes.tolist())
         requests = in_small_batches(over_all_cores(texts)).mapInArrow(ask, _REQUESTS)
         last_lane = F.get(long_array(lanes.tolist()), F.col("shard").cast("int")) - 1
         table = self.counts.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
-        smoothing, bits = self.smoothing, _bits(len(self.vocabulary))
+
+        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+            smoothing, *_ = weights.value
+            return _answers(asked, shard, smoothing, bits)
+
         sums = (
             requests.groupBy("shard", "lane")
             .cogroup(table.groupBy("shard", "lane"))
-            .applyInArrow(lambda asked, shard: _answers(asked, shard, smoothing, bits), _ANSWERS)
+            .applyInArrow(answer, _ANSWERS)
             .groupBy("block")
             .applyInArrow(_document_sums, _SUMS)
         )
@@ -236,13 +257,15 @@ class _Lexicon(NamedTuple):
     spelling_weights: np.ndarray
 
     @classmethod
-    def of(cls, model: "QualityModel") -> "_Lexicon":
-        words, unigrams = pd.Index(model.vocabulary), _exact(np.log(model.smoothing.singles))
+    def of(
+        cls, words: pd.Index, smoothing: Smoothing, shapes: pd.Series, spelling: np.ndarray
+    ) -> "_Lexicon":
+        unigrams = _exact(np.log(smoothing.singles))
         unigrams[START] = 0
-        by_shape = np.log(np.append(model.shapes.to_numpy(), 1) / (len(words) + 1))
-        followers = model.spelling.reshape(256, 256) + 1
+        by_shape = np.log(np.append(shapes.to_numpy(), 1) / (len(words) + 1))
+        followers = spelling.reshape(256, 256) + 1
         by_pair = np.log(followers / followers.sum(axis=1, keepdims=True)).ravel()
-        return cls(words, unigrams, model.shapes.index, _exact(by_shape), _exact(by_pair))
+        return cls(words, unigrams, shapes.index, _exact(by_shape), _exact(by_pair))
 
 
 def encode_words(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
@@ -321,13 +344,12 @@ def _vocabulary(texts: DataFrame) -> tuple[np.ndarray, np.ndarray, pd.Series]:
             words, places, counts = np.unique(words, return_index=True, return_counts=True)
             yield pa.record_batch({"word": words, "shape": shapes[places], "count": counts})
 
-    counted = (
+    by_word = (
         texts.mapInArrow(count_blocks, "word long, shape long, count long")
         .groupBy("word")
         .agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
-        .toArrow()
-        .sort_by([("count", "descending"), ("word", "ascending")])
     )
+    counted = settle(by_word).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     shapes = counted["shape"].to_pandas().value_counts()
     return counted["word"].to_numpy(), counted["count"].to_numpy(), shapes
 
@@ -337,14 +359,14 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _block_counts(
-    batches: Iterator[pa.RecordBatch], words: pd.Index, shards: int
+    batches: Iterator[pa.RecordBatch], words: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard, how often its texts have each trigram."""
     for block in text_blocks(batches, _REQUEST_BLOCK_BYTES):
-        encoded = [encode_words(part["text"], words) for part in text_blocks([block])]
+        encoded = [encode_words(part["text"], words.value) for part in text_blocks([block])]
         symbols, lengths = map(np.concatenate, zip(*encoded, strict=True))
         owners = np.zeros(len(lengths), np.uint8)
-        parts = _trigram_counts(symbols, lengths, owners, _bits(len(words)), shards)
+        parts = _trigram_counts(symbols, lengths, owners, _bits(len(words.value)), shards)
         rows = [{"shard": shard, **counted.packed()} for shard, (counted, _) in enumerate(parts)]
         yield pa.RecordBatch.from_pylist(rows)
 
@@ -377,13 +399,14 @@ def _smoothing(counts: DataFrame, words: int) -> Smoothing:
 
 
 def _requests(
-    batches: Iterator[pa.RecordBatch], lexicon: _Lexicon, lanes: list[int]
+    batches: Iterator[pa.RecordBatch], words: Broadcast, weights: Broadcast, lanes: list[int]
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard, how often each document has each trigram.
 
     A block is named by a hash of its keys. They travel with one of its requests, as do the sums
     that need no shard.
     """
+    lexicon = _Lexicon.of(words.value, *weights.value)
     for block in text_blocks(batches, _REQUEST_BLOCK_BYTES):
         scored = [_scored_words(part["text"], lexicon) for part in text_blocks([block])]
         symbols, lengths, sums = map(np.concatenate, zip(*scored, strict=True))
