@@ -33,3 +33,22 @@ def test_inputs_are_counted_in_pairs_and_give_the_plain_histograms():
                 np.add.at(expected, (own[drawn], number, slots), weights)
             assert np.array_equal(figure, expected)
         tree.split(best_splits(boosting, 1.0, *found))
+
+
+def test_trees_share_the_joint_bins_of_their_inputs():
+    random, count, reads = np.random.default_rng(2), 5000, []
+
+    class NotingBins(np.ndarray):
+        def __getitem__(self, number):
+            reads.append(number)
+            return np.asarray(self)[number]
+
+    bins = random.integers(BINS, size=(4, count), dtype=np.uint8).view(NotingBins)
+    keys = random.integers(1 << 64, size=count, dtype=np.uint64)
+    residuals = dict(enumerate(random.normal(0, 100, (3, count))))
+    block = Block(keys=keys, bins=bins, residuals=residuals, places={}, now=0)
+    boosting = replace(REGULARIZED, input_share=1)
+    trees = {(0, step): GrowingTree(boosting, 0, step, 4, 1.0).routes for step in residuals}
+    plan = Pass(0, boosting.depth, boosting.row_share, [1.0] * 3, trees)
+    assert measured(advanced(block, plan), plan).keys() == trees.keys()
+    assert sorted(reads) == [0, 1, 2, 3]
