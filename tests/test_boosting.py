@@ -88,3 +88,16 @@ def test_the_histograms_of_many_tasks_stay_off_the_driver(rows):
     ):
         assert tuples(fit_trees(rows, feature_names(), boosting, steps=2)) == expected
     assert 0 < max(sizes) < 30_000
+
+
+def test_rows_are_binned_before_they_are_shuffled(rows):
+    partition, sizes = RDD.partitionBy, []
+
+    def measured_partition(rdd, *args):
+        sizes.append(len(pickle.dumps(rdd.collect())))
+        return partition(rdd, *args)
+
+    with mock.patch.object(RDD, "partitionBy", measured_partition):
+        fit_trees(rows, feature_names(), replace(REGULARIZED, trees=1, depth=1), steps=1)
+    (size,) = sizes
+    assert size < 40 * rows.count()
