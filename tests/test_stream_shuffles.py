@@ -1,8 +1,13 @@
 """A table that a stream has revised is read back without shuffling its history."""
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from barloom.session import small_frame
+from barloom.sources.revised import RevisedTable
+from barloom.sources.store import Batch
+from barloom.streaming.features import LiveFeatures
 from tests.builders import tuples
 
 
@@ -12,3 +17,20 @@ def test_partitions_without_a_change_bypass_the_join(spark, workspace):
     table.revise(small_frame(spark, [(3, 31)], ddl))
     assert table.read()._jdf.queryExecution().optimizedPlan().children().size() == 3
     assert tuples(table.read(revision_as="revision")) == [(1, 10, 1), (2, 20, 1), (3, 31, 2)]
+
+
+def test_live_features_shuffle_nothing_derived_and_are_stored_tightly(spark, workspace, capsys):
+    figures = ("close_price", "daily_return", "ema_12", "ema_26", "macd_signal")
+    batch = spark.range(60).selectExpr(
+        *("string(id div 60) ticker", "date_from_unix_date(int(id)) bar_date", "id bar_id"),
+        *("'changed' role", "false was_known"),
+        *[f"double(id + {number}) {name}" for number, name in enumerate(figures, start=1)],
+    )
+    job, revise = LiveFeatures(workspace), RevisedTable.revise
+    with mock.patch.object(RevisedTable, "revise", autospec=True, side_effect=revise) as revised:
+        job.write_batch(batch, Batch(job.name, "query", 0))
+    revised.call_args.args[1].explain("formatted")
+    (shuffle,) = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert "ema_12#" in shuffle and "macd#" not in shuffle
+    stored = job.table.read()
+    assert stored.count() == 11 and all(".zstd." in name for name in stored.inputFiles())
