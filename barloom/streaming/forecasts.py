@@ -90,6 +90,7 @@ class ForecastOutcomes(StreamJob):
 
     A forecast is listed at once and completed when its bar comes, and either may be first by
     any length of time. A join of two streams can do neither, so both sides are kept in tables.
+    Closes are only appended; the first copy of a day is picked when a forecast asks for it.
     """
 
     name = "outcomes"
@@ -115,11 +116,12 @@ class ForecastOutcomes(StreamJob):
     def write_batch(self, batch: DataFrame, token: Batch) -> None:
         """Store the new closes, then pair the new forecasts and those that a new close concerns."""
         closes = batch.dropna(subset="bar_id").select(*self._DAY, "bar_id", "actual_close")
-        actuals = self.own_revised_table("actuals", self._DAY, quarter_of("forecast_date"))
-        actuals.merge(closes, self._first_closes, token)
+        actuals = self.own_table("actuals", quarter_of("forecast_date"))
+        actuals.append(closes, token)
 
         with cached(self._forecasts_to_pair(batch, closes)) as forecasts:
-            known = actuals.read(actuals.partitions_of(forecasts))
+            copies = actuals.read(actuals.partitions_of(forecasts))
+            known = self._first_closes(_on_dates_of(forecasts, copies))
             pairs = salted_join(forecasts, known, self._DAY, "left", row_id="response_no").select(
                 *self._FORECAST,
                 "actual_close",
@@ -142,11 +144,17 @@ class ForecastOutcomes(StreamJob):
             .dropna(subset=list(self._DAY))
         )
         stored = self.table.read_or_empty(sent.schema, self.table.partitions_of(closes))
-        days = closes.select(*self._DAY).distinct()
+        days = _on_dates_of(stored, closes).select(*self._DAY).distinct()
         concerned = salted_join(stored, days, self._DAY, "semi", row_id="response_no")
         return concerned.select(*self._FORECAST).union(sent).dropDuplicates(["response_no", "step"])
 
 
+def _on_dates_of(forecasts: DataFrame, closes: DataFrame) -> DataFrame:
+    """Keep the closes of other days out of a shuffle. The calendar bounds the dates."""
+    dates = forecasts.select("forecast_date").distinct()
+    return closes.join(F.broadcast(dates), "forecast_date", "semi")
+
+
 def _has_id() -> Column:
     return F.ifnull(F.col("request_id"), F.lit("")) != ""
 

@@ -1,14 +1,17 @@
 """A table that a stream has revised is read back without shuffling its history."""
 
+import json
 from unittest import mock
 
 from pyspark.sql import functions as F
 
+from barloom.operators.joins import salted_join
 from barloom.session import small_frame
 from barloom.sources.revised import RevisedTable
 from barloom.sources.store import Batch
 from barloom.streaming.features import LiveFeatures
-from tests.builders import tuples
+from barloom.streaming.forecasts import ForecastOutcomes
+from tests.builders import bar, day, feed, tuples
 
 
 def test_partitions_without_a_change_bypass_the_join(spark, workspace):
@@ -34,3 +37,19 @@ def test_live_features_shuffle_nothing_derived_and_are_stored_tightly(spark, wor
     assert "ema_12#" in shuffle and "macd#" not in shuffle
     stored = job.table.read()
     assert stored.count() == 11 and all(".zstd." in name for name in stored.inputFiles())
+
+
+def test_outcomes_join_only_the_closes_of_forecast_days(spark, workspace):
+    step = {"index": "Wed, 03 Jan 2024 00:00:00 GMT", "Close": 5.0}
+    body = json.dumps({"meta": {"ticker": "A"}, "forecast": [step]})
+    responses = small_frame(spark, [(1, body)], "response_no long, body string")
+    week = feed(spark, [bar(10 + n, "A", n, 10.0 + n) for n in range(5)])
+    copies = feed(spark, [bar(1, "A", 2, 7.0), bar(99, "A", 2, 8.0), bar(2, "A", 3, 9.0)])
+    job = ForecastOutcomes(workspace)
+    with mock.patch("barloom.streaming.forecasts.salted_join", wraps=salted_join) as joins:
+        job.write_batch(job.prepare(responses, week), Batch(job.name, "query", 0))
+        assert tuples(job.table.read(), "actual_close") == [(12.0,)]
+        job.write_batch(job.prepare(responses.limit(0), copies), Batch(job.name, "query", 1))
+    assert tuples(job.table.read(), "actual_close") == [(7.0,)]
+    joined = {row.forecast_date for call in joins.call_args_list for row in call.args[1].collect()}
+    assert joined == {day(2)}
