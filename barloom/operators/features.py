@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from barloom.functions.dates import seasonal_terms
 from barloom.operators.cleaning import BY_TICKER, by_day
 from barloom.operators.smoothing import with_averages
+from barloom.session import spread
 from barloom.settings import LAGS
 
 MOVING_AVERAGES = ("sma_10", "sma_50")
@@ -128,10 +129,10 @@ def build_features_since(
     """The feature panel from each series' ``first_day`` on.
 
     Only the exponential averages go through the whole history. The windows, which cost more, get
-    just the rows that can reach that day.
+    just the rows that can reach that day, and only those are sorted by date again.
     """
     reach = F.lead("bar_date", max(LONGEST_WINDOW - 1, lags)).over(by_day(by))
-    averaged = with_averages(clean, by).withColumn("_too_early", reach < first_day)
-    needed = averaged.where("_too_early IS NOT TRUE").drop("_too_early")
+    marked = spread(clean, *by).withColumn("_too_early", reach < first_day)
+    needed = with_averages(marked, by).where("_too_early IS NOT TRUE").drop("_too_early")
     features = complete_rows(with_trailing_indicators(needed, by, lags), lags)
     return features.where(F.col("bar_date") >= first_day)

@@ -35,7 +35,8 @@ def with_averages(clean: DataFrame, by: Sequence[str] = BY_TICKER) -> DataFrame:
         | {"_change": F.zeroifnull(close - F.lag(close).over(series))}
     )
     # What passes through a whole block lies 18 digits below a double's precision.
-    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    in_block_order = Window.partitionBy(*by).orderBy("_block", "_offset")
+    earlier = in_block_order.rowsBetween(Window.unboundedPreceding, -1)
     block_end = F.col("_offset") == _BLOCK_ROWS - 1
     carried = {
         f"_carry_{span}": F.last(F.when(block_end, F.col(f"_gap_{span}")), True).over(earlier)

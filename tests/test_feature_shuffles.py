@@ -3,9 +3,12 @@
 from unittest import mock
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from barloom.jobs.stores import FeatureStore
-from tests.builders import panel, random_walk
+from barloom.operators.cleaning import clean_panel
+from barloom.operators.features import build_features, build_features_since
+from tests.builders import day, panel, random_walk, tuples
 
 
 def plans_of_written_features(job) -> list[str]:
@@ -25,3 +28,13 @@ def test_a_refresh_writes_features_from_the_tasks_that_built_them(spark, workspa
     store, bars = FeatureStore(workspace), panel(spark, {"A": random_walk(60, 1)})
     (plan,) = plans_of_written_features(lambda: store.refresh(bars))
     assert "Rebalance" not in plan and store.table.read().count() == 10
+
+
+def test_the_latest_features_sort_the_whole_history_only_twice(spark):
+    clean = clean_panel(panel(spark, {"A": random_walk(1100, 1), "B": random_walk(70, 2)}))
+    latest = build_features_since(clean, F.lit(day(1020)))
+    plan = latest._jdf.queryExecution().executedPlan().toString().splitlines()
+    (thinned,) = [n for n, line in enumerate(plan) if "Filter" in line and "_too_early" in line]
+    assert sum("- Sort [" in line for line in plan[thinned:]) == 2
+    assert sum("- Exchange" in line for line in plan) == 2
+    assert tuples(latest) == tuples(build_features(clean).where(F.col("bar_date") >= day(1020)))
