@@ -27,6 +27,17 @@ def random_walk(length: int, seed: int = 0, start: float = 100.0) -> list[float]
     return np.round(start * np.cumprod(1 + returns), 2).tolist()
 
 
+def awkward_closes() -> dict[str, list[float | None]]:
+    """Series that are long, barely long enough, flat for a while, or broken by zeros and gaps."""
+    return {
+        "LONG": random_walk(2200, 1),
+        "FLAT": [*random_walk(70, 2), *[50.0] * 20, *random_walk(9, 3), *[7.0] * 18],
+        "ZERO": [*random_walk(60, 4), 0.0, 0.0, *random_walk(12, 5), None, 0.0],
+        "STILL": [3.0] * 80,
+        **{f"N{length}": random_walk(length, length) for length in (1, 50, 51, 54, 55)},
+    }
+
+
 def bar(bar_id: int, ticker: str, number: int, close: float | None, days_late: int = 0) -> tuple:
     """One row of the feed."""
     fetched_at = datetime.combine(day(number + days_late), time(22))
